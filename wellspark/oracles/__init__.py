@@ -1,0 +1,14 @@
+"""Reference SQL for some jobs, as DuckDB queries over the raw tables.
+
+Each ``.sql`` file in this folder states what one job returns, written
+independently of the Spark code; tests run both and compare.  Tables are
+registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+ORACLES = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
