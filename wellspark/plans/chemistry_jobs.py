@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellspark.operators import chemistry as ch
 from wellspark.operators import levels as lv
+from wellspark.operators.periods import filter_period
 from wellspark.plans import inputs
 from wellspark.plans.level_jobs import chosen_wells, level_daily
 from wellspark.plans.writing import write_loaded
@@ -91,3 +93,28 @@ def lab_pivot(spark: SparkSession, base_dir: str, parameters=None, samples=None,
 def detail_listing(spark: SparkSession, base_dir: str, parameters=None, samples=None, period="all") -> DataFrame:
     """Filtered lab rows with fixed columns in collection-time order."""
     return ch.detail_listing(ch.filter_lab_results(inputs.lab(spark, base_dir), parameters, samples, period))
+
+
+def well_drilldown(spark: SparkSession, base_dir: str, wells=None, parameter: str = "pH", period="all") -> DataFrame:
+    """The drill-down view of chosen wells, one row per reading time and well.
+
+    Pumped volume and levels (``well_series``), the well's own in-situ mean and
+    the plant-wide mean of ``parameter``, the depth profile, and the field events
+    of that reading as ``kind:label`` strings.
+    """
+    wells = wells if wells is not None else chosen_wells(spark, base_dir)
+    daily = level_daily(spark, base_dir).filter(F.col("well").isin(list(wells)))
+    series = lv.well_series(inputs.pumped(spark, base_dir), daily, wells)
+    own = ch.insitu_by_point(inputs.field(spark, base_dir), parameter, wells).select(
+        "ts", F.col("point").alias("well"), F.col("mean").alias("insitu_mean"))
+    plant = ch.insitu_general_mean(general(spark, base_dir), parameter).select("ts", F.col("mean").alias("general_mean"))
+    profile = lv.well_column_profile(daily).select("ts", "well", "air", "thickness", "product_top", "lower_pump")
+    events = lv.well_events(daily).groupBy("ts", "well").agg(
+        F.array_sort(F.collect_list(F.concat_ws(":", "kind", "label"))).alias("events"))
+    view = (
+        series.join(own, ["ts", "well"], "full")
+        .join(plant, "ts", "left")
+        .join(profile, ["ts", "well"], "left")
+        .join(events, ["ts", "well"], "left")
+    )
+    return filter_period(view, period)

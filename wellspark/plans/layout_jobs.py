@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.operators import ingest, layouts
+from wellspark.operators.chemistry import is_summary_measurement
+from wellspark.operators.periods import filter_period
 from wellspark.plans import inputs
 from wellspark.sources.tables import read_table, sheet_lineage, sheets, uploads
 
@@ -201,3 +203,42 @@ def unpivot_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
     flagged = detect_measurement_tables(spark, base_dir).filter("is_measurement").select("sheet_id")
     chosen = sheets_routed(spark, base_dir, ["measurements"]).unionByName(flagged).distinct()
     return ingest.unpivot_measurements(pruned(spark, base_dir), roles(spark, base_dir), chosen)
+
+
+def detailed_insitu_analysis(spark: SparkSession, base_dir: str, wells=None, parameters=None,
+                             period="12m") -> DataFrame:
+    """The detailed in-situ view over the measurement sheets held in cells.
+
+    Readings of every measurement sheet (row layout, else crosstab) without
+    summary rows, for the chosen wells and parameters (default all) inside the
+    period: per reading time, well and parameter, the mean of the numeric
+    values, how many readings there were, and how many carried a remark.
+    """
+    readings = union_measurements(spark, base_dir).filter(~is_summary_measurement("well"))
+    if wells:
+        readings = readings.filter(F.col("well").isin(list(wells)))
+    if parameters:
+        readings = readings.filter(F.lower(F.col("parameter")).isin([p.lower() for p in parameters]))
+    readings = filter_period(readings, period)
+    return readings.groupBy("ts", "well", "parameter").agg(
+        F.avg("value").alias("mean"),
+        F.count(F.lit(1)).cast("bigint").alias("readings"),
+        F.count("status").cast("bigint").alias("remarks"),
+    )
+
+
+def ingest_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One pass over every readable upload: per dataset, the sheets loaded and records read.
+
+    Sheets held as records count their records; sheets held as cells are routed
+    by name, read by their layout and counted by extracted records.
+    """
+    report = ingest_report(spark, base_dir).filter((F.col("outcome") == "loaded") & F.col("sheet_id").isNotNull())
+    recorded = recorded_sheets(spark, base_dir).select("sheet_id", F.col("dataset").alias("record_dataset"))
+    tagged = report.join(routes(spark, base_dir), "sheet_id", "left").join(recorded, "sheet_id", "left")
+    dataset = F.coalesce(F.col("record_dataset"), F.col("dataset"))
+    return tagged.groupBy(dataset.alias("dataset")).agg(
+        F.countDistinct("upload_id").cast("bigint").alias("files"),
+        F.count(F.lit(1)).cast("bigint").alias("sheets"),
+        F.sum("rows").cast("bigint").alias("records"),
+    )
