@@ -83,9 +83,12 @@ def probe_status(c) -> F.Column:
     return F.when(locale_number(c).isNotNull() | t.isNull() | (t == ""), F.lit(None)).otherwise(t)
 
 
-def load_pumped(records: DataFrame) -> Loaded:
-    """Pumped volumes: ts, well, volume and the two flow-meter readings."""
-    kept = dedupe_records(records, PUMPED_COLS)
+PUMPED_OUT = ["sheet_id", "row", "file_name", "sheet_name", "ts", "well", "volume",
+              "meter_am_val", "meter_am_status", "meter_pm_val", "meter_pm_status"]
+
+
+def pumped_columns(kept: DataFrame) -> DataFrame:
+    """Typed pumped columns and the quarantine ``reason`` of kept raw records."""
     typed = kept.select(
         "sheet_id", "row", "file_name", "sheet_name", "upload_id", "uploaded_at", *PUMPED_COLS,
         parse_date_text("data").alias("ts"),
@@ -97,9 +100,13 @@ def load_pumped(records: DataFrame) -> Loaded:
         meter_status("hidrometro_tarde").alias("meter_pm_status"),
     )
     reason = F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col("well").isNull(), F.lit("missing_well"))
-    out = ["sheet_id", "row", "file_name", "sheet_name", "ts", "well", "volume",
-           "meter_am_val", "meter_am_status", "meter_pm_val", "meter_pm_status"]
-    return _split(typed, reason, out, PUMPED_COLS)
+    return typed.withColumn("reason", reason)
+
+
+def load_pumped(records: DataFrame) -> Loaded:
+    """Pumped volumes: ts, well, volume and the two flow-meter readings."""
+    typed = pumped_columns(dedupe_records(records, PUMPED_COLS))
+    return _split(typed, F.col("reason"), PUMPED_OUT, PUMPED_COLS)
 
 
 def load_infiltrated(records: DataFrame) -> Loaded:
