@@ -109,13 +109,19 @@ def load_pumped(records: DataFrame) -> Loaded:
     return _split(typed, F.col("reason"), PUMPED_OUT, PUMPED_COLS)
 
 
-def load_infiltrated(records: DataFrame) -> Loaded:
+def outlet_by_well(records: DataFrame) -> DataFrame:
+    """``sheet_id, _by_well``: sheets whose ``saida`` is blank in every record."""
+    return records.groupBy("sheet_id").agg(F.bool_and(ident("saida").isNull()).alias("_by_well"))
+
+
+def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None) -> Loaded:
     """Infiltrated volumes keyed by outlet.
 
     The outlet is ``saida``; only in a sheet whose ``saida`` is blank in every
-    record does the injection well (``poco``) take its place.
+    record does the injection well (``poco``) take its place.  ``well_sheets``
+    (default: computed from ``records``) gives that flag per sheet.
     """
-    well_sheets = records.groupBy("sheet_id").agg(F.bool_and(ident("saida").isNull()).alias("_by_well"))
+    well_sheets = well_sheets if well_sheets is not None else outlet_by_well(records)
     kept = dedupe_records(records, INFILTRATED_COLS).join(well_sheets, "sheet_id", "left")
     typed = kept.select(
         "sheet_id", "row", "file_name", "sheet_name", "upload_id", "uploaded_at", *INFILTRATED_COLS,

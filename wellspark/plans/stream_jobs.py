@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.session import fresh_dir
 from wellspark.sources.tables import sheet_lineage
+from wellspark.streaming import incremental
 from wellspark.streaming import levels as level_stream
 from wellspark.streaming import pumped as pumped_stream
 
@@ -34,3 +35,14 @@ def stream_level_status(spark: SparkSession, base_dir: str, out_dir: str | None
                                glob="level_readings.parquet")
     query.awaitTermination()
     return level_stream.read_status(spark, out_dir)
+
+
+def append_new_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the uploads not yet loaded into the typed tables; counts per upload and dataset.
+
+    With a fresh ``out_dir`` every upload is new; with a folder used before,
+    only uploads after its last committed run are read.
+    """
+    out_dir = out_dir or fresh_dir(spark, "appended")
+    incremental.append_new_uploads(spark, base_dir, out_dir)
+    return incremental.run_stats(spark, out_dir)
