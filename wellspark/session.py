@@ -56,3 +56,28 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder, for one run's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable by Python workers (once per session).
+
+    Only jobs that run Python on executors need it.  A cluster normally has the
+    package installed on every node; for development and local sessions the
+    package folder is zipped on the driver and added with ``addPyFile``.
+    """
+    import importlib
+    import zipfile
+    from pathlib import Path
+
+    root = Path(package_dir) if package_dir else Path(importlib.import_module("wellspark").__file__).parent
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_wellspark_shipped", set())
+    if str(root) in shipped:
+        return
+    archive = Path(tempfile.mkdtemp(prefix="wellspark-code-")) / f"{root.name}.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in root.rglob("*.py"):
+            zf.write(path, path.relative_to(root.parent))
+    sc.addPyFile(str(archive))
+    shipped.add(str(root))
+    sc._wellspark_shipped = shipped
