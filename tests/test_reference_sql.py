@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from wellspark.plans import chemistry_jobs, level_jobs, overview_jobs, reading_jobs, volume_jobs
+from wellspark.plans import chemistry_jobs, level_jobs, overview_jobs, reading_jobs, series_jobs, volume_jobs
 from wellspark.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
@@ -31,6 +31,13 @@ JOBS = {
     "tag_well_type": overview_jobs.tag_well_type,
     "carry_status_forward": level_jobs.carry_status_forward,
     "exclude_summary_rows": chemistry_jobs.exclude_summary_rows,
+    "load_infiltrated": volume_jobs.load_infiltrated,
+    "infiltrated_report": volume_jobs.infiltrated_report,
+    "clip_quantiles": series_jobs.clip_quantiles,
+    "rolling_mean": series_jobs.rolling_mean,
+    "encode_states": series_jobs.encode_states,
+    "state_durations": series_jobs.state_durations,
+    "numeric_insights": series_jobs.numeric_insights,
 }
 
 TABLES = ["uploads", "sheets", "cells", "pumping_log", "infiltration_log", "level_readings", "field_readings", "lab_results"]

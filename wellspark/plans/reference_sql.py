@@ -99,26 +99,30 @@ FROM ({LOAD_PUMPED}) WHERE {fold('well')} <> 'acumulado'
 GROUP BY ts, well
 """
 
-PUMPED_REPORT = f"""
-WITH p AS ({LOAD_PUMPED}),
+def _volume_report(load_sql: str, key: str) -> str:
+    return f"""
+WITH p AS ({load_sql}),
 b AS (SELECT CAST(max(ts) AS DATE) AS l, CAST(min(ts) AS DATE) AS e FROM p),
 per AS (SELECT greatest(CAST(l - INTERVAL 1 MONTH AS DATE), e) AS s, l FROM b),
 rows AS (SELECT p.* FROM p, per WHERE p.ts >= CAST(per.s AS TIMESTAMP) AND p.ts < CAST(per.l + 1 AS TIMESTAMP)),
-wells AS (SELECT DISTINCT well FROM p WHERE {fold('well')} <> 'acumulado' ORDER BY well LIMIT 12),
-per_well AS (
-  SELECT ts, well AS series, 'well' AS source, coalesce(sum(volume), 0) AS volume
-  FROM rows WHERE well IN (SELECT well FROM wells) GROUP BY ts, well),
+chosen AS (SELECT DISTINCT {key} FROM p WHERE {fold(key)} <> 'acumulado' ORDER BY {key} LIMIT 12),
+per_key AS (
+  SELECT ts, {key} AS series, 'well' AS source, coalesce(sum(volume), 0) AS volume
+  FROM rows WHERE {key} IN (SELECT {key} FROM chosen) GROUP BY ts, {key}),
 reported AS (
   SELECT ts, 'CUMULATIVE' AS series, 'reported' AS source, coalesce(sum(volume), 0) AS volume
-  FROM rows WHERE {fold('well')} = 'acumulado' GROUP BY ts),
+  FROM rows WHERE {fold(key)} = 'acumulado' GROUP BY ts),
 computed AS (
   SELECT ts, 'CUMULATIVE' AS series, 'computed' AS source,
     sum(total) OVER (ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS volume
-  FROM (SELECT ts, sum(volume) AS total FROM per_well GROUP BY ts)
+  FROM (SELECT ts, sum(volume) AS total FROM per_key GROUP BY ts)
   WHERE NOT EXISTS (SELECT 1 FROM reported))
-SELECT * FROM per_well UNION ALL SELECT * FROM reported UNION ALL SELECT * FROM computed
+SELECT * FROM per_key UNION ALL SELECT * FROM reported UNION ALL SELECT * FROM computed
 """
 
+
+PUMPED_REPORT = _volume_report(LOAD_PUMPED, "well")
+
 SPLIT_LEVEL_READINGS = f"""
 WITH m AS (
   SELECT sheet_id, "row", 'na' AS measure, na AS text FROM level_readings
@@ -300,6 +304,81 @@ WHERE NOT ({fold('point')} LIKE 'entrada%' OR {fold('point')} LIKE 'saida%'
      ['max', 'maximo', 'maxima', 'min', 'minimo', 'minima', 'media', 'acumulado'])) > 0)
 """
 
+INFILTRATED_TYPED = f"""
+WITH r AS (
+  SELECT i.*, u.uploaded_at, u.file_name, s.sheet_name
+  FROM infiltration_log i JOIN sheets s USING (sheet_id) JOIN uploads u USING (upload_id)
+), by_well AS (
+  SELECT sheet_id, bool_and({ident('saida')} IS NULL) AS by_well FROM infiltration_log GROUP BY sheet_id
+), kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY data, saida, poco, volume_infiltrado ORDER BY uploaded_at, sheet_id, "row") AS rn
+    FROM r) WHERE rn = 1
+)
+SELECT sheet_id, "row", file_name, sheet_name, {date('data')} AS ts,
+  CASE WHEN by_well THEN {ident('poco')} ELSE {ident('saida')} END AS outlet,
+  {locale('volume_infiltrado')} AS volume
+FROM kept JOIN by_well USING (sheet_id)
+"""
+
+LOAD_INFILTRATED = f"""
+SELECT * FROM ({INFILTRATED_TYPED}) WHERE ts IS NOT NULL AND outlet IS NOT NULL
+"""
+
+INFILTRATED_REPORT = _volume_report(LOAD_INFILTRATED, "outlet")
+
+SERIES_INPUT = f"SELECT * FROM ({LOAD_FIELD_READINGS})"
+
+CLIP_QUANTILES = f"""
+WITH f AS ({SERIES_INPUT}),
+q AS (SELECT point, parameter, quantile_cont(value, 0.05) AS lo, quantile_cont(value, 0.95) AS hi
+      FROM f WHERE value IS NOT NULL GROUP BY point, parameter)
+SELECT sheet_id, "row", CASE WHEN value IS NULL THEN NULL ELSE least(greatest(value, lo), hi) END AS value_clipped
+FROM f LEFT JOIN q USING (point, parameter)
+"""
+
+ROLLING_MEAN = f"""
+SELECT sheet_id, "row", avg(value) OVER (
+  PARTITION BY point, parameter ORDER BY ts, sheet_id, "row" ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling
+FROM ({SERIES_INPUT})
+"""
+
+ENCODE_STATES = f"""
+WITH f AS ({SERIES_INPUT}),
+firsts AS (SELECT status, min((ts, sheet_id, "row")) AS first FROM f WHERE status IS NOT NULL GROUP BY status),
+codes AS (SELECT status, CAST(row_number() OVER (ORDER BY first) - 1 AS INTEGER) AS code FROM firsts)
+SELECT sheet_id, "row", status, code FROM f LEFT JOIN codes USING (status)
+"""
+
+STATE_DURATIONS = f"""
+WITH s AS (
+  SELECT point, parameter, status, ts,
+    lead(ts) OVER (PARTITION BY point, parameter ORDER BY ts, sheet_id, "row") AS nxt
+  FROM ({SERIES_INPUT}) WHERE status IS NOT NULL)
+SELECT point, parameter, status AS state, sum(epoch(nxt) - epoch(ts)) AS seconds
+FROM s WHERE nxt IS NOT NULL GROUP BY point, parameter, status
+"""
+
+NUMERIC_INSIGHTS = f"""
+WITH f AS ({SERIES_INPUT}),
+w AS (SELECT min(ts) AS s, max(ts) AS e, count(*) AS n FROM f),
+g AS (
+  SELECT point, parameter,
+    arg_min(value, (ts, sheet_id, "row")) FILTER (WHERE value IS NOT NULL) AS first,
+    arg_max(value, (ts, sheet_id, "row")) FILTER (WHERE value IS NOT NULL) AS last,
+    min(value) AS min, max(value) AS max,
+    regr_slope(value, epoch(ts) / 86400.0) FILTER (WHERE value IS NOT NULL) AS slope,
+    count(DISTINCT ts) FILTER (WHERE value IS NOT NULL) AS times,
+    count(value) AS n
+  FROM f GROUP BY point, parameter)
+SELECT point, parameter, w.s AS window_start, w.e AS window_end, CAST(w.n AS BIGINT) AS rows,
+  first, last, last - first AS change,
+  CASE WHEN first <> 0 THEN (last - first) / first * 100 END AS pct_change,
+  min, max, CASE WHEN times >= 2 THEN slope END AS slope_per_day, g.n = 0 AS is_empty
+FROM g, w
+"""
+
 REFERENCE_SQL = {
     "parse_locale_numbers": PARSE_LOCALE_NUMBERS,
     "load_pumped": LOAD_PUMPED,
@@ -321,4 +400,11 @@ REFERENCE_SQL = {
     "tag_well_type": TAG_WELL_TYPE,
     "carry_status_forward": CARRY_STATUS_FORWARD,
     "exclude_summary_rows": EXCLUDE_SUMMARY_ROWS,
+    "load_infiltrated": LOAD_INFILTRATED,
+    "infiltrated_report": INFILTRATED_REPORT,
+    "clip_quantiles": CLIP_QUANTILES,
+    "rolling_mean": ROLLING_MEAN,
+    "encode_states": ENCODE_STATES,
+    "state_durations": STATE_DURATIONS,
+    "numeric_insights": NUMERIC_INSIGHTS,
 }
