@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,13 @@ def dedupe_records(records: DataFrame, data_cols: list[str]) -> DataFrame:
 
 
 def _split(df: DataFrame, reason: F.Column, typed_cols: list, raw_cols: list[str]) -> Loaded:
-    tagged = df.withColumn("_reason", reason)
+    """Split typed rows from the quarantine.
+
+    The tagged table is persisted (memory and disk) so both outputs share one
+    parse, and the validity filter cannot be pushed below the parsing into the
+    scan, where it would parse every value a second time.
+    """
+    tagged = df.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     typed = tagged.filter(F.col("_reason").isNull()).select(*typed_cols)
     quarantine = tagged.filter(F.col("_reason").isNotNull()).select(
         "sheet_id", "row", F.col("_reason").alias("reason"), *raw_cols
@@ -177,7 +184,7 @@ def load_levels(records: DataFrame) -> Loaded:
         ident("poco").alias("well"),
     )
     reason = F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col("well").isNull(), F.lit("missing_well"))
-    tagged = kept.withColumn("_reason", reason)
+    tagged = kept.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     valid = split_level_columns(tagged.filter(F.col("_reason").isNull()))
     carried = carry_remarks(
         valid, "well",
@@ -197,10 +204,15 @@ LEVELS_OUT = ["sheet_id", "row", "ts", "well", "na_val", "na_status", "no_val",
 
 
 def load_field_readings(records: DataFrame) -> Loaded:
-    """Probe readings as long measurements; repeated records are all kept."""
-    typed = records.select(
+    """Probe readings as long measurements; repeated records are all kept.
+
+    The date is parsed into its own column first, so combining it with the
+    time of day reads that column instead of parsing again.
+    """
+    dated = records.withColumn("_date", parse_date_text("data"))
+    typed = dated.select(
         "sheet_id", "row", *FIELD_COLS,
-        combine_date_time(parse_date_text("data"), "hora").alias("ts"),
+        combine_date_time(F.col("_date"), "hora").alias("ts"),
         ident("ponto").alias("point"),
         collapse_ws("parametro").alias("parameter"),
         unit_reading("leitura").alias("value"),

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from wellspark.functions.dates import parse_date_text
 from wellspark.functions.text import ident
 from wellspark.operators import loading
-from wellspark.sources.tables import read_table, records_with_lineage
+from wellspark.sources.tables import read_table, records_with_lineage, spread
 
 
 def pumped_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:
@@ -30,12 +30,12 @@ def levels_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:
 
 def field_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:
     raw = read_table(spark, base_dir, "field_readings", ["sheet_id", "row", *loading.FIELD_COLS])
-    return loading.load_field_readings(raw)
+    return loading.load_field_readings(spread(raw))
 
 
 def lab_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:
     raw = read_table(spark, base_dir, "lab_results", ["sheet_id", "row", *loading.LAB_COLS])
-    return loading.load_lab_results(raw)
+    return loading.load_lab_results(spread(raw))
 
 
 def shared(df: DataFrame) -> DataFrame:
@@ -51,11 +51,11 @@ def shared(df: DataFrame) -> DataFrame:
 
 
 def pumped(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shared(pumped_loaded(spark, base_dir).typed)
+    return pumped_loaded(spark, base_dir).typed
 
 
 def infiltrated(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shared(infiltrated_loaded(spark, base_dir).typed)
+    return infiltrated_loaded(spark, base_dir).typed
 
 
 def levels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,11 +68,11 @@ def levels_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def field(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shared(field_loaded(spark, base_dir).typed)
+    return field_loaded(spark, base_dir).typed
 
 
 def lab(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shared(lab_loaded(spark, base_dir).typed)
+    return lab_loaded(spark, base_dir).typed
 
 
 def levels_dated(spark: SparkSession, base_dir: str) -> DataFrame:

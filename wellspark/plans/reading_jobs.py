@@ -11,7 +11,11 @@ from wellspark.functions.numbers import lab_result, locale_number, unit_reading
 from wellspark.functions.text import blank_to_null
 from wellspark.operators.loading import meter_status, probe_status
 from wellspark.operators.overview import normalize_labels as labels
-from wellspark.sources.tables import read_table
+from wellspark.sources.tables import read_table as read_raw, spread
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, columns) -> DataFrame:
+    return spread(read_raw(spark, base_dir, name, columns))
 
 
 def split_level_readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,6 +19,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A few large files (one row group each) scan as a few tasks, and typing
+    parses every value, so such inputs are first redistributed round-robin.
+    A scan of many files already has enough partitions and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
@@ -38,7 +51,7 @@ def sheet_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def records_with_lineage(spark: SparkSession, base_dir: str, name: str, columns) -> DataFrame:
     """A record table with ``upload_id``, ``uploaded_at``, ``file_name`` and ``sheet_name``."""
-    records = read_table(spark, base_dir, name, ["sheet_id", "row", *columns])
+    records = spread(read_table(spark, base_dir, name, ["sheet_id", "row", *columns]))
     return records.join(sheet_lineage(spark, base_dir), "sheet_id", "left")
 
 
