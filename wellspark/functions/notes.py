@@ -44,49 +44,67 @@ def phase_of(c) -> Column:
     return _first_stem(fold(c), PHASE_STEMS)
 
 
-def reading_value(c) -> Column:
-    """The numeric depth of a raw reading, or null."""
-    t = trim_ws(c)
+def reading_value_of(t: Column) -> Column:
+    """The numeric depth of an already trimmed reading, or null."""
     return F.when(t.isin("", "-"), F.lit(None)).otherwise(grouped_number(t))
 
 
-def reading_status(c) -> Column:
-    """The remark of a raw reading: not measured, a phase, dry, or the trimmed text."""
-    t = trim_ws(c)
-    f = fold(c)
-    stem = _first_stem(f, READING_STEMS)
+def reading_status_of(t: Column, f: Column, value: Column) -> Column:
+    """The remark of a reading from its trimmed text, folded text and value."""
     return (
         F.when(t.isNull() | t.isin("", "-"), F.lit(None))
         .when(f.isin(*NOT_MEASURED_FORMS), F.lit(NOT_MEASURED))
-        .when(grouped_number(t).isNotNull(), F.lit(None))
-        .otherwise(F.coalesce(stem, t))
+        .when(value.isNotNull(), F.lit(None))
+        .otherwise(F.coalesce(_first_stem(f, READING_STEMS), t))
     )
 
 
-def _dedupe_folded(arr: Column) -> Column:
-    """Keep the first of each folded term, in order."""
-    return F.filter(arr, lambda x, i: ~F.exists(F.slice(arr, 1, i), lambda y: fold(y) == fold(x)))
+def reading_value(c) -> Column:
+    """The numeric depth of a raw reading, or null."""
+    return reading_value_of(trim_ws(c))
 
 
-def note_terms(c) -> Column:
-    """``struct(phases, statuses, depth, phase_text, status_text)`` of a note."""
+def reading_status(c) -> Column:
+    """The remark of a raw reading: not measured, a phase, dry, or the trimmed text."""
     t = trim_ws(c)
-    empty = t.isNull() | t.isin("", "-")
-    parts = F.filter(F.split(t, NOTE_SPLIT), lambda p: trim_ws(p) != "")
+    return reading_status_of(t, fold(c), grouped_number(t))
 
-    def part_phases(p):
-        fp = fold(p)
-        return F.filter(F.array(*[F.when(fp.contains(s), F.lit(lbl)) for s, lbl in PHASE_STEMS]), lambda x: x.isNotNull())
 
-    def part_statuses(p):
-        fp = fold(p)
-        found = F.filter(F.array(*[F.when(fp.contains(s), F.lit(lbl)) for s, lbl in STATUS_STEMS]), lambda x: x.isNotNull())
-        stems = [s for s, _ in PHASE_STEMS + STATUS_STEMS]
-        any_stem = F.exists(F.array(*[F.lit(s) for s in stems]), lambda s: fp.contains(s))
-        return F.when(any_stem, found).otherwise(F.array(trim_ws(p)))
+def _first_of_each(terms: Column) -> Column:
+    """Keep the first term of each folded form; ``terms`` holds ``struct(label, key)``."""
+    keys = F.transform(terms, lambda t: t["key"])
+    return F.transform(
+        F.filter(terms, lambda t, i: F.array_position(keys, t["key"]) == i + 1), lambda t: t["label"]
+    )
+
 
-    phases = F.array_distinct(F.flatten(F.transform(parts, part_phases)))
-    statuses = _dedupe_folded(F.flatten(F.transform(parts, part_statuses)))
+def note_terms(c) -> Column:
+    """``struct(phases, statuses, depth, phase_text, status_text)`` of a note.
+
+    Each part is folded once; phases and statuses are read from the folded
+    parts, and a part without any stem keeps its own trimmed text.
+    """
+    t = trim_ws(c)
+    empty = t.isNull() | t.isin("", "-")
+    raw_parts = F.filter(F.split(t, NOTE_SPLIT), lambda p: trim_ws(p) != "")
+    parts = F.transform(raw_parts, lambda p: F.struct(trim_ws(p).alias("text"), fold(p).alias("key")))
+
+    def phases_of(p):
+        found = [F.when(p["key"].contains(stem), F.lit(label)) for stem, label in PHASE_STEMS]
+        return F.filter(F.array(*found), lambda x: x.isNotNull())
+
+    def statuses_of(p):
+        found = F.filter(
+            F.array(*[F.when(p["key"].contains(stem), F.struct(F.lit(label).alias("label"), F.lit(label.lower()).alias("key")))
+                      for stem, label in STATUS_STEMS]),
+            lambda x: x.isNotNull(),
+        )
+        any_stem = F.exists(F.array(*[F.lit(stem) for stem, _ in PHASE_STEMS + STATUS_STEMS]), lambda stem: p["key"].contains(stem))
+        own = F.array(F.struct(p["text"].alias("label"), p["key"].alias("key")))
+        return F.when(any_stem, found).otherwise(own)
+
+    phases = F.array_distinct(F.flatten(F.transform(parts, phases_of)))
+    statuses = _first_of_each(F.flatten(F.transform(parts, statuses_of)))
     depth_text = F.regexp_extract(fold(t), DEPTH, 1)
     depth = F.when(depth_text != "", F.regexp_replace(depth_text, ",", ".").try_cast("double"))
     no_list = F.array().cast("array<string>")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import combine_date_time, parse_date_text
-from wellspark.functions.notes import NOT_MEASURED, note_terms, phase_of, reading_status, reading_value
+from wellspark.functions.notes import NOT_MEASURED, note_terms, phase_of, reading_status_of, reading_value_of
 from wellspark.functions.numbers import lab_result, locale_number, unit_reading
 from wellspark.functions.text import blank_to_null, collapse_ws, fold, ident, trim_ws
 from wellspark.operators.carry import carry_remarks
@@ -43,30 +43,61 @@ class Loaded:
     quarantine: DataFrame
 
 
-def dedupe_records(records: DataFrame, data_cols: list[str]) -> DataFrame:
+# Preference key of a record copy: upload time in microseconds, then sheet_id
+# (below 10**12), then row (below 10**7; a sheet holds at most 1,048,576 rows),
+# packed into one decimal(38,0) so the minimum is a hash aggregate with a
+# fixed-width buffer instead of a sort of every raw record.
+SHEET_SLOT = 10**7
+TIME_SLOT = 10**19
+
+
+def _decimal(value) -> F.Column:
+    return F.lit(str(value)).cast("decimal(38,0)")
+
+
+def copy_preference(uploaded_at: str = "uploaded_at", sheet_id: str = "sheet_id", row: str = "row") -> F.Column:
+    micros = F.coalesce(F.unix_micros(F.col(uploaded_at).cast("timestamp")), F.lit(0)).cast("decimal(38,0)")
+    return micros * _decimal(TIME_SLOT) + F.col(sheet_id).cast("decimal(38,0)") * _decimal(SHEET_SLOT) + F.col(row).cast("decimal(38,0)")
+
+
+def dedupe_records(records: DataFrame, data_cols: list[str], parsed: dict | None = None) -> DataFrame:
     """One row per distinct raw record, keeping its preferred copy's lineage.
 
-    Adds ``copies``: how many raw records the kept one stands for.
+    The preferred copy (earliest upload, then smallest ``sheet_id``, then
+    ``row``) is one ``min`` of a packed decimal key, aggregated map-side; its
+    sheet and row are decoded from the key and the upload lineage is joined
+    back from the sheet table.  Adds ``copies``: how many raw records the kept
+    one stands for.
+
+    ``parsed`` maps output names to expressions of the data columns (such as
+    the parsed date).  They are evaluated inside the aggregation, before the
+    shuffle where the input is spread over every core, and as aggregate
+    outputs they keep validity filters from being pushed down into the scan.
     """
-    keep = F.min(F.struct("uploaded_at", "sheet_id", "row", "upload_id", "file_name", "sheet_name")).alias("_keep")
-    grouped = records.groupBy(*data_cols).agg(keep, F.count(F.lit(1)).alias("copies"))
-    return grouped.select(
-        F.col("_keep.sheet_id").alias("sheet_id"),
-        F.col("_keep.row").alias("row"),
-        *[F.col(f"_keep.{c}").alias(c) for c in LINEAGE],
-        *data_cols,
-        "copies",
+    parsed = parsed or {}
+    lineage = records.select("sheet_id", *LINEAGE).dropDuplicates(["sheet_id"])
+    grouped = records.groupBy(*data_cols).agg(
+        F.min(copy_preference()).alias("_keep"), F.count(F.lit(1)).alias("copies"),
+        *[F.first(expr).alias(name) for name, expr in parsed.items()],
+    )
+    decoded = grouped.select(
+        (F.floor(F.col("_keep") / _decimal(SHEET_SLOT)) % _decimal(TIME_SLOT // SHEET_SLOT)).cast("bigint").alias("sheet_id"),
+        (F.col("_keep") % _decimal(SHEET_SLOT)).cast("int").alias("row"),
+        *data_cols, *parsed, "copies",
     )
+    return decoded.join(lineage, "sheet_id", "left").select("sheet_id", "row", *LINEAGE, *data_cols, *parsed, "copies")
 
 
-def _split(df: DataFrame, reason: F.Column, typed_cols: list, raw_cols: list[str]) -> Loaded:
+def _split(df: DataFrame, reason: F.Column, typed_cols: list, raw_cols: list[str], keep: bool = False) -> Loaded:
     """Split typed rows from the quarantine.
 
-    The tagged table is persisted (memory and disk) so both outputs share one
-    parse, and the validity filter cannot be pushed below the parsing into the
-    scan, where it would parse every value a second time.
+    With ``keep`` the tagged table is persisted (memory and disk): both outputs
+    share one parse, and the validity filter cannot be pushed below the
+    parsing into the scan, where it would parse every value a second time.
     """
-    tagged = df.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = df.withColumn("_reason", reason)
+    if keep:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     typed = tagged.filter(F.col("_reason").isNull()).select(*typed_cols)
     quarantine = tagged.filter(F.col("_reason").isNotNull()).select(
         "sheet_id", "row", F.col("_reason").alias("reason"), *raw_cols
@@ -96,9 +127,10 @@ PUMPED_OUT = ["sheet_id", "row", "file_name", "sheet_name", "ts", "well", "volum
 
 def pumped_columns(kept: DataFrame) -> DataFrame:
     """Typed pumped columns and the quarantine ``reason`` of kept raw records."""
+    ts = F.col("ts") if "ts" in kept.columns else parse_date_text("data")
     typed = kept.select(
         "sheet_id", "row", "file_name", "sheet_name", "upload_id", "uploaded_at", *PUMPED_COLS,
-        parse_date_text("data").alias("ts"),
+        ts.alias("ts"),
         ident("poco").alias("well"),
         locale_number("volume_bombeado").alias("volume"),
         locale_number("hidrometro_manha").alias("meter_am_val"),
@@ -112,7 +144,7 @@ def pumped_columns(kept: DataFrame) -> DataFrame:
 
 def load_pumped(records: DataFrame) -> Loaded:
     """Pumped volumes: ts, well, volume and the two flow-meter readings."""
-    typed = pumped_columns(dedupe_records(records, PUMPED_COLS))
+    typed = pumped_columns(dedupe_records(records, PUMPED_COLS, {"ts": parse_date_text("data")}))
     return _split(typed, F.col("reason"), PUMPED_OUT, PUMPED_COLS)
 
 
@@ -129,10 +161,10 @@ def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None) -
     (default: computed from ``records``) gives that flag per sheet.
     """
     well_sheets = well_sheets if well_sheets is not None else outlet_by_well(records)
-    kept = dedupe_records(records, INFILTRATED_COLS).join(well_sheets, "sheet_id", "left")
+    kept = dedupe_records(records, INFILTRATED_COLS, {"ts": parse_date_text("data")}).join(well_sheets, "sheet_id", "left")
     typed = kept.select(
         "sheet_id", "row", "file_name", "sheet_name", "upload_id", "uploaded_at", *INFILTRATED_COLS,
-        parse_date_text("data").alias("ts"),
+        "ts",
         F.when(F.col("_by_well"), ident("poco")).otherwise(ident("saida")).alias("outlet"),
         locale_number("volume_infiltrado").alias("volume"),
     )
@@ -142,10 +174,18 @@ def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None) -
 
 
 def split_level_columns(df: DataFrame) -> DataFrame:
-    """Add ``{na,no,fl}_val`` and ``{na,no,fl}_remark`` from the raw readings."""
-    for m in ("na", "no", "fl"):
-        df = df.withColumn(f"{m}_val", reading_value(m)).withColumn(f"{m}_remark", reading_status(m))
-    return df
+    """Add ``{na,no,fl}_val`` and ``{na,no,fl}_remark`` from the raw readings.
+
+    Each reading is trimmed and folded once into its own column, and the
+    value and remark are read from those columns.
+    """
+    measures = ("na", "no", "fl")
+    staged = df.select("*", *[trim_ws(m).alias(f"_t_{m}") for m in measures], *[fold(m).alias(f"_f_{m}") for m in measures])
+    staged = staged.select("*", *[reading_value_of(F.col(f"_t_{m}")).alias(f"{m}_val") for m in measures])
+    staged = staged.select(
+        "*", *[reading_status_of(F.col(f"_t_{m}"), F.col(f"_f_{m}"), F.col(f"{m}_val")).alias(f"{m}_remark") for m in measures]
+    )
+    return staged.drop(*[f"_t_{m}" for m in measures], *[f"_f_{m}" for m in measures])
 
 
 def note_columns(df: DataFrame) -> DataFrame:
@@ -178,9 +218,8 @@ def dry_depth(df: DataFrame) -> DataFrame:
 
 def load_levels(records: DataFrame) -> Loaded:
     """Weekly levels: values, carried remarks, phase, note status and dry depth."""
-    kept = dedupe_records(records, LEVEL_COLS).select(
-        "sheet_id", "row", "file_name", "sheet_name", "upload_id", "uploaded_at", *LEVEL_COLS,
-        parse_date_text("data").alias("ts"),
+    kept = dedupe_records(records, LEVEL_COLS, {"ts": parse_date_text("data")}).select(
+        "sheet_id", "row", "file_name", "sheet_name", "upload_id", "uploaded_at", *LEVEL_COLS, "ts",
         ident("poco").alias("well"),
     )
     reason = F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col("well").isNull(), F.lit("missing_well"))
@@ -222,7 +261,7 @@ def load_field_readings(records: DataFrame) -> Loaded:
     )
     reason = F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col("point").isNull(), F.lit("missing_point"))
     out = ["sheet_id", "row", "ts", "point", "parameter", "value", "status"]
-    return _split(typed, reason, out, FIELD_COLS)
+    return _split(typed, reason, out, FIELD_COLS, keep=True)
 
 
 def load_lab_results(records: DataFrame) -> Loaded:
@@ -245,4 +284,4 @@ def load_lab_results(records: DataFrame) -> Loaded:
     )
     out = ["sheet_id", "row", "ts", "parameter", "result_text", "value", "sample_no", "sample_id",
            "method", "unit", F.col("cas_number").alias("cas")]
-    return _split(typed, reason, out, LAB_COLS)
+    return _split(typed, reason, out, LAB_COLS, keep=True)

@@ -7,8 +7,8 @@ use.  ``base_dir`` is the folder holding ``<table>.parquet`` files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.functions.dates import parse_date_text
 from wellspark.functions.text import ident
@@ -42,20 +42,19 @@ def shared(df: DataFrame) -> DataFrame:
     """Persist a typed table for the jobs of this session.
 
     Reports read the same typed table in several branches (bounds, default
-    selection, per-key sums, the cumulative line).  Persisting it makes the
-    parsing run once, after the de-duplication shuffle and so on every core,
-    and Spark's cache manager hands the same data to later jobs whose plans
-    read the same table.  Storage is memory and disk, so large tables spill.
+    selection, per-key sums, the cumulative line); persisting it (memory and
+    disk) computes it once, and Spark's cache manager hands the same data to
+    later jobs whose plans read the same table.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def pumped(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pumped_loaded(spark, base_dir).typed
+    return shared(pumped_loaded(spark, base_dir).typed)
 
 
 def infiltrated(spark: SparkSession, base_dir: str) -> DataFrame:
-    return infiltrated_loaded(spark, base_dir).typed
+    return shared(infiltrated_loaded(spark, base_dir).typed)
 
 
 def levels(spark: SparkSession, base_dir: str) -> DataFrame:
