@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wellspark.functions.text import col_, trim_ws
+from wellspark.functions.text import col_, memoized_by_name, trim_ws
 
 # The accepted shapes: day-first with optional time, and ISO with optional time.
 DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
@@ -24,6 +24,7 @@ def _int(c: Column) -> Column:
     return c.try_cast("int")
 
 
+@memoized_by_name
 def parse_date_text(c) -> Column:
     """Date text to ``timestamp_ntz`` under the day-first rule, else null."""
     t = trim_ws(c)

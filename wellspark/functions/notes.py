@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wellspark.functions.numbers import grouped_number
-from wellspark.functions.text import col_, fold, trim_ws
+from wellspark.functions.text import col_, fold, memoized_by_name, trim_ws
 
 NOT_MEASURED = "Não medido"
 DRY = "Seco"
@@ -78,6 +78,7 @@ def _first_of_each(terms: Column) -> Column:
     )
 
 
+@memoized_by_name
 def note_terms(c) -> Column:
     """``struct(phases, statuses, depth, phase_text, status_text)`` of a note.
 

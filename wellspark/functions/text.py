@@ -100,3 +100,29 @@ def clean_name(c) -> Column:
 def words(c) -> Column:
     """Folded text split into alphanumeric words."""
     return F.filter(F.split(fold(c), "[^a-z0-9]+"), lambda w: w != "")
+
+
+def memoized_by_name(builder):
+    """Reuse the Column a builder made for the same column names.
+
+    Column expressions are immutable and name-bound, so one built for
+    ``note_terms("observacao")`` serves every DataFrame of the session; long
+    rules then cost their Python-to-JVM building calls once per process.
+    Calls with Column arguments are built afresh.
+    """
+    from functools import wraps
+
+    from pyspark import SparkContext
+
+    cache: dict = {}
+
+    @wraps(builder)
+    def build(*args):
+        if not all(isinstance(a, str) for a in args):
+            return builder(*args)
+        key = (id(SparkContext._active_spark_context), args)
+        if key not in cache:
+            cache[key] = builder(*args)
+        return cache[key]
+
+    return build

@@ -1,7 +1,15 @@
-"""Jobs that recover tables from sheet cells and report on the ingestion."""
+"""Jobs that recover tables from sheet cells and report on the ingestion.
+
+``Workbooks`` holds the intermediate tables of one folder of uploads (cells,
+generic tables, layouts, routes).  Each is built once per job, persisted, and
+shared by the steps that need it, so a report that reads the layouts three
+times plans and computes them once.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,166 +19,227 @@ from wellspark.operators.periods import filter_period
 from wellspark.plans import inputs
 from wellspark.sources.tables import read_table, sheet_lineage, sheets, uploads
 
+RECORD_TABLES = (("pumped", "pumping_log"), ("infiltrated", "infiltration_log"), ("levels", "level_readings"),
+                 ("insitu", "field_readings"), ("lab", "lab_results"))
+
+
+class Workbooks:
+    """The sheet-level tables of one folder of uploads, each built once."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self.spark = spark
+        self.base_dir = base_dir
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return inputs.shared(read_table(self.spark, self.base_dir, "cells", ["sheet_id", "row", "col", "text", "num", "dt"]))
+
+    @cached_property
+    def sheets(self) -> DataFrame:
+        return sheets(self.spark, self.base_dir)
+
+    @cached_property
+    def uploads(self) -> DataFrame:
+        return uploads(self.spark, self.base_dir)
+
+    @cached_property
+    def lineage(self) -> DataFrame:
+        return sheet_lineage(self.spark, self.base_dir)
+
+    @cached_property
+    def table(self) -> DataFrame:
+        return inputs.shared(layouts.extract_table(self.cells))
+
+    @cached_property
+    def pruned(self) -> DataFrame:
+        return inputs.shared(layouts.prune_table(self.table))
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return layouts.headers_of(self.pruned)
+
+    @cached_property
+    def roles(self) -> DataFrame:
+        return layouts.resolve_columns(self.headers)
 
-def cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.shared(read_table(spark, base_dir, "cells", ["sheet_id", "row", "col", "text", "num", "dt"]))
+    @cached_property
+    def routes(self) -> DataFrame:
+        return ingest.route_sheets(self.sheets)
 
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return inputs.shared(layouts.level_blocks(self.cells))
 
-def table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.shared(layouts.extract_table(cells(spark, base_dir)))
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return inputs.shared(layouts.level_matrix(self.cells))
 
+    @cached_property
+    def stacked(self) -> DataFrame:
+        return inputs.shared(layouts.insitu_blocks(self.cells))
 
-def pruned(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.shared(layouts.prune_table(table(spark, base_dir)))
+    @cached_property
+    def visit_rows(self) -> DataFrame:
+        return layouts.insitu_rows(self.cells)
 
+    @cached_property
+    def crosstab(self) -> DataFrame:
+        return layouts.insitu_crosstab(self.cells)
 
-def routes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.route_sheets(sheets(spark, base_dir))
+    @cached_property
+    def profile(self) -> DataFrame:
+        return ingest.sheet_profile(self.sheets, self.cells)
 
+    @cached_property
+    def layout(self) -> DataFrame:
+        return inputs.shared(ingest.detect_layout(self.sheets, self.cells, self.blocks, self.matrix, self.stacked))
 
-def roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return layouts.resolve_columns(layouts.headers_of(pruned(spark, base_dir)))
+    @cached_property
+    def skipped(self) -> DataFrame:
+        return ingest.skip_chart_sheets(self.sheets, self.profile, self.layout)
 
+    @cached_property
+    def recorded(self) -> DataFrame:
+        tables = {name: read_table(self.spark, self.base_dir, table, ["sheet_id"]) for name, table in RECORD_TABLES}
+        return ingest.record_sheets(tables)
 
-def sheets_routed(spark: SparkSession, base_dir: str, datasets: list[str]) -> DataFrame:
-    return routes(spark, base_dir).filter(F.col("dataset").isin(datasets)).select("sheet_id")
+    def routed(self, datasets: list[str]) -> DataFrame:
+        return self.routes.filter(F.col("dataset").isin(datasets)).select("sheet_id")
+
+    @cached_property
+    def extracted(self) -> DataFrame:
+        """Records read from each sheet by its layout."""
+
+        def per(df: DataFrame, name: str) -> DataFrame:
+            return df.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("layout", F.lit(name))
+
+        counts = (
+            per(self.blocks, "level_blocks")
+            .unionByName(per(self.matrix, "level_matrix"))
+            .unionByName(per(self.matrix, "level_content"))
+            .unionByName(per(self.stacked, "insitu_blocks"))
+            .unionByName(per(self.table.select("sheet_id", "row").distinct(), "generic"))
+        )
+        return self.layout.join(counts, ["sheet_id", "layout"]).select("sheet_id", "rows")
+
+    @cached_property
+    def measurement_flags(self) -> DataFrame:
+        unrouted = self.routes.filter(~F.col("dataset").isin(ingest.ROUTED)).select("sheet_id")
+        headers = self.headers.join(unrouted, "sheet_id", "left_semi")
+        return layouts.detect_measurement_tables(headers, layouts.resolve_columns(headers))
+
+    @cached_property
+    def measurements(self) -> DataFrame:
+        with_cells = self.routed(["measurements"]).join(self.cells.select("sheet_id").distinct(), "sheet_id", "left_semi")
+        return ingest.union_measurements(self.visit_rows, self.crosstab, with_cells)
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return ingest.ingest_report(self.uploads, self.sheets, self.profile, self.recorded, self.layout,
+                                    self.skipped, self.extracted)
 
 
 def extract_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The generic table of every sheet as named body cells."""
-    return table(spark, base_dir)
+    return Workbooks(spark, base_dir).table
 
 
 def prune_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generic tables without blank cells, Unnamed or empty columns."""
-    return pruned(spark, base_dir)
+    return Workbooks(spark, base_dir).pruned
 
 
 def infer_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells of date-named columns parsed day first."""
-    return layouts.infer_dates(pruned(spark, base_dir))
+    return layouts.infer_dates(Workbooks(spark, base_dir).pruned)
 
 
 def infer_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells of mostly numeric columns as doubles."""
-    return layouts.infer_numbers(pruned(spark, base_dir))
+    return layouts.infer_numbers(Workbooks(spark, base_dir).pruned)
 
 
 def pick_date_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per table, the column that best holds dates."""
-    return layouts.pick_date_column(pruned(spark, base_dir))
+    return layouts.pick_date_column(Workbooks(spark, base_dir).pruned)
 
 
 def drop_calendar_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month and year columns made redundant by a date column."""
-    p = pruned(spark, base_dir)
-    return layouts.drop_calendar_columns(p, layouts.pick_date_column(p))
+    pruned = Workbooks(spark, base_dir).pruned
+    return layouts.drop_calendar_columns(pruned, layouts.pick_date_column(pruned))
 
 
 def resolve_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Role columns of every generic table."""
-    return roles(spark, base_dir)
+    return Workbooks(spark, base_dir).roles
 
 
 def detect_measurement_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unrouted tables that look like detailed in-situ measurement tables."""
-    unrouted = routes(spark, base_dir).filter(~F.col("dataset").isin(ingest.ROUTED)).select("sheet_id")
-    headers = layouts.headers_of(pruned(spark, base_dir)).join(unrouted, "sheet_id", "left_semi")
-    return layouts.detect_measurement_tables(headers, layouts.resolve_columns(headers))
+    return Workbooks(spark, base_dir).measurement_flags
 
 
 def extract_level_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Side-by-side weekly level campaigns as raw records."""
-    return layouts.level_blocks(cells(spark, base_dir))
+    return Workbooks(spark, base_dir).blocks
 
 
 def extract_level_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Level matrices as raw records per well and date."""
-    return layouts.level_matrix(cells(spark, base_dir))
+    return Workbooks(spark, base_dir).matrix
 
 
 def extract_insitu_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stacked in-situ blocks as readings."""
-    return layouts.insitu_blocks(cells(spark, base_dir))
+    return Workbooks(spark, base_dir).stacked
 
 
 def extract_insitu_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row-per-visit in-situ sheets as readings."""
-    return layouts.insitu_rows(cells(spark, base_dir))
+    return Workbooks(spark, base_dir).visit_rows
 
 
 def extract_insitu_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-situ crosstabs as readings."""
-    return layouts.insitu_crosstab(cells(spark, base_dir))
+    return Workbooks(spark, base_dir).crosstab
 
 
 def extract_lab_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per upload, the lab results sheet with its header flattened."""
-    return layouts.lab_table(cells(spark, base_dir), sheets(spark, base_dir))
+    wb = Workbooks(spark, base_dir)
+    return layouts.lab_table(wb.cells, wb.sheets)
 
 
 def route_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dataset each sheet's name routes it to."""
-    return routes(spark, base_dir)
+    return Workbooks(spark, base_dir).routes
 
 
 def sheet_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sampled non-blank cells and chart flag per sheet."""
-    return ingest.sheet_profile(sheets(spark, base_dir), cells(spark, base_dir))
+    return Workbooks(spark, base_dir).profile
 
 
 def detect_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """The extractor chosen for each sheet held in cells."""
-    c = cells(spark, base_dir)
-    return inputs.shared(ingest.detect_layout(
-        sheets(spark, base_dir), c, layouts.level_blocks(c), layouts.level_matrix(c), layouts.insitu_blocks(c)
-    ))
+    return Workbooks(spark, base_dir).layout
 
 
 def skip_chart_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chart sheets to skip, with the reason."""
-    return ingest.skip_chart_sheets(sheets(spark, base_dir), sheet_profile(spark, base_dir), detect_layout(spark, base_dir))
-
-
-def extracted_rows(spark: SparkSession, base_dir: str, layout: DataFrame) -> DataFrame:
-    """Records read from each sheet by its layout."""
-    c = cells(spark, base_dir)
-
-    def per(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("layout", F.lit(name))
-
-    counts = (
-        per(layouts.level_blocks(c), "level_blocks")
-        .unionByName(per(layouts.level_matrix(c), "level_matrix"))
-        .unionByName(per(layouts.level_matrix(c), "level_content"))
-        .unionByName(per(layouts.insitu_blocks(c), "insitu_blocks"))
-        .unionByName(per(table(spark, base_dir).select("sheet_id", "row").distinct(), "generic"))
-    )
-    return layout.join(counts, ["sheet_id", "layout"]).select("sheet_id", "rows")
-
-
-def recorded_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
-    tables = {
-        name: read_table(spark, base_dir, table_name, ["sheet_id"])
-        for name, table_name in (("pumped", "pumping_log"), ("infiltrated", "infiltration_log"), ("levels", "level_readings"),
-                                 ("insitu", "field_readings"), ("lab", "lab_results"))
-    }
-    return ingest.record_sheets(tables)
+    return Workbooks(spark, base_dir).skipped
 
 
 def ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file and sheet: loaded, skipped or failed, with reason and rows."""
-    layout = detect_layout(spark, base_dir)
-    return ingest.ingest_report(
-        uploads(spark, base_dir), sheets(spark, base_dir), sheet_profile(spark, base_dir),
-        recorded_sheets(spark, base_dir), layout, skip_chart_sheets(spark, base_dir),
-        extracted_rows(spark, base_dir, layout),
-    )
+    return Workbooks(spark, base_dir).report
 
 
 def merge_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct records of each routed dataset across sheets and files."""
-    return ingest.merge_datasets(pruned(spark, base_dir), routes(spark, base_dir), sheet_lineage(spark, base_dir))
+    wb = Workbooks(spark, base_dir)
+    return ingest.merge_datasets(wb.pruned, wb.routes, wb.lineage)
 
 
 def latest_file(spark: SparkSession, base_dir: str) -> str | None:
@@ -182,27 +251,27 @@ def latest_file(spark: SparkSession, base_dir: str) -> str | None:
 def prefer_source(spark: SparkSession, base_dir: str, preferred_file: str | None = None) -> DataFrame:
     """Each dataset from the preferred file when it has one, else from all files."""
     preferred_file = preferred_file if preferred_file is not None else latest_file(spark, base_dir)
-    datasets = recorded_sheets(spark, base_dir).select("dataset", "sheet_id")
-    return ingest.prefer_source(datasets, sheet_lineage(spark, base_dir), preferred_file)
+    wb = Workbooks(spark, base_dir)
+    return ingest.prefer_source(wb.recorded.select("dataset", "sheet_id"), wb.lineage, preferred_file)
 
 
 def union_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detailed in-situ readings of every measurement sheet."""
-    c = cells(spark, base_dir)
-    measurement = sheets_routed(spark, base_dir, ["measurements"]).join(c.select("sheet_id").distinct(), "sheet_id", "left_semi")
-    return ingest.union_measurements(layouts.insitu_rows(c), layouts.insitu_crosstab(c), measurement)
+    return Workbooks(spark, base_dir).measurements
 
 
 def prepare_insitu(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide in-situ tables as typed long readings."""
-    return ingest.prepare_insitu(pruned(spark, base_dir), roles(spark, base_dir), sheets_routed(spark, base_dir, ["insitu"]))
+    wb = Workbooks(spark, base_dir)
+    return ingest.prepare_insitu(wb.pruned, wb.roles, wb.routed(["insitu"]))
 
 
 def unpivot_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detailed in-situ tables as long readings of their mostly numeric columns."""
-    flagged = detect_measurement_tables(spark, base_dir).filter("is_measurement").select("sheet_id")
-    chosen = sheets_routed(spark, base_dir, ["measurements"]).unionByName(flagged).distinct()
-    return ingest.unpivot_measurements(pruned(spark, base_dir), roles(spark, base_dir), chosen)
+    wb = Workbooks(spark, base_dir)
+    flagged = wb.measurement_flags.filter("is_measurement").select("sheet_id")
+    chosen = wb.routed(["measurements"]).unionByName(flagged).distinct()
+    return ingest.unpivot_measurements(wb.pruned, wb.roles, chosen)
 
 
 def detailed_insitu_analysis(spark: SparkSession, base_dir: str, wells=None, parameters=None,
@@ -214,7 +283,7 @@ def detailed_insitu_analysis(spark: SparkSession, base_dir: str, wells=None, par
     period: per reading time, well and parameter, the mean of the numeric
     values, how many readings there were, and how many carried a remark.
     """
-    readings = union_measurements(spark, base_dir).filter(~is_summary_measurement("well"))
+    readings = Workbooks(spark, base_dir).measurements.filter(~is_summary_measurement("well"))
     if wells:
         readings = readings.filter(F.col("well").isin(list(wells)))
     if parameters:
@@ -233,9 +302,10 @@ def ingest_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     Sheets held as records count their records; sheets held as cells are routed
     by name, read by their layout and counted by extracted records.
     """
-    report = ingest_report(spark, base_dir).filter((F.col("outcome") == "loaded") & F.col("sheet_id").isNotNull())
-    recorded = recorded_sheets(spark, base_dir).select("sheet_id", F.col("dataset").alias("record_dataset"))
-    tagged = report.join(routes(spark, base_dir), "sheet_id", "left").join(recorded, "sheet_id", "left")
+    wb = Workbooks(spark, base_dir)
+    report = wb.report.filter((F.col("outcome") == "loaded") & F.col("sheet_id").isNotNull())
+    recorded = wb.recorded.select("sheet_id", F.col("dataset").alias("record_dataset"))
+    tagged = report.join(wb.routes, "sheet_id", "left").join(recorded, "sheet_id", "left")
     dataset = F.coalesce(F.col("record_dataset"), F.col("dataset"))
     return tagged.groupBy(dataset.alias("dataset")).agg(
         F.countDistinct("upload_id").cast("bigint").alias("files"),
