@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellspark.operators.carry import neighbours
+
 SERIES = ["point", "parameter"]
 ORDER = ["ts", "sheet_id", "row"]
 RULES = ("hour", "day", "week", "month")
@@ -214,13 +216,16 @@ def _state_rows(df: DataFrame, series) -> DataFrame:
 
 
 def state_insights(df: DataFrame, series=SERIES) -> DataFrame:
-    """Per series: the count of each state, the last state and the number of changes."""
+    """Per series: the count of each state, the last state and the number of changes.
+
+    The previous state of each reading comes from ``carry.neighbours``, which
+    splits a series by day, so a busy series does not land in one task.
+    """
     series = list(series)
-    w = Window.partitionBy(*series).orderBy(*ORDER)
-    s = _state_rows(df, series).withColumn("_prev", F.lag("status").over(w))
+    s = neighbours(_state_rows(df, series), series, ORDER, ["status"])
     per_series = s.groupBy(*series).agg(
         F.max_by("status", F.struct(*ORDER)).alias("last_state"),
-        F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("status"))).cast("bigint").alias("changes"),
+        F.count_if(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status"))).cast("bigint").alias("changes"),
     )
     counts = s.groupBy(*series, "status").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     found = counts.join(per_series, series).select(
@@ -237,10 +242,9 @@ def state_insights(df: DataFrame, series=SERIES) -> DataFrame:
 def state_durations(df: DataFrame, series=SERIES) -> DataFrame:
     """Seconds in each state, crediting each gap to the earlier reading's state."""
     series = list(series)
-    w = Window.partitionBy(*series).orderBy(*ORDER)
-    s = _state_rows(df, series).withColumn("_next", F.lead("ts").over(w))
-    gap = (F.unix_micros(F.col("_next").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / 1_000_000.0
-    return s.filter(F.col("_next").isNotNull()).groupBy(*series, F.col("status").alias("state")).agg(
+    s = neighbours(_state_rows(df, series), series, ORDER, ["ts"])
+    gap = (F.unix_micros(F.col("next_ts").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / 1_000_000.0
+    return s.filter(F.col("next_ts").isNotNull()).groupBy(*series, F.col("status").alias("state")).agg(
         F.sum(gap).alias("seconds")
     )
 

@@ -379,6 +379,21 @@ SELECT point, parameter, w.s AS window_start, w.e AS window_end, CAST(w.n AS BIG
 FROM g, w
 """
 
+STATE_INSIGHTS = f"""
+WITH f AS ({SERIES_INPUT}),
+s AS (SELECT point, parameter, status, ts, sheet_id, "row",
+        lag(status) OVER (PARTITION BY point, parameter ORDER BY ts, sheet_id, "row") AS prev
+      FROM f WHERE status IS NOT NULL),
+per AS (SELECT point, parameter, arg_max(status, (ts, sheet_id, "row")) AS last_state,
+          CAST(count(*) FILTER (WHERE prev IS NOT NULL AND prev <> status) AS BIGINT) AS changes
+        FROM s GROUP BY point, parameter),
+counts AS (SELECT point, parameter, status AS state, CAST(count(*) AS BIGINT) AS count FROM s GROUP BY ALL)
+SELECT point, parameter, state, count, last_state, changes, false AS is_empty FROM counts JOIN per USING (point, parameter)
+UNION ALL
+SELECT DISTINCT point, parameter, NULL, CAST(0 AS BIGINT), NULL, CAST(0 AS BIGINT), true FROM f
+WHERE (point, parameter) NOT IN (SELECT (point, parameter) FROM per)
+"""
+
 REFERENCE_SQL = {
     "parse_locale_numbers": PARSE_LOCALE_NUMBERS,
     "load_pumped": LOAD_PUMPED,
@@ -407,4 +422,5 @@ REFERENCE_SQL = {
     "encode_states": ENCODE_STATES,
     "state_durations": STATE_DURATIONS,
     "numeric_insights": NUMERIC_INSIGHTS,
+    "state_insights": STATE_INSIGHTS,
 }
