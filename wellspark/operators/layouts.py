@@ -152,7 +152,8 @@ def infer_numbers(pruned: DataFrame, threshold: float = 0.6, sample: int = 60) -
         "sheet_id", "row", "col", "name", cell_number(F.col("text"), F.col("num")).alias("value")
     )
     has_value = values.groupBy("sheet_id", "col").agg(F.count("value").alias("n")).filter(F.col("n") > 0)
-    return values.join(has_value.select("sheet_id", "col"), ["sheet_id", "col"], "left_semi")
+    kept = values.join(has_value.select("sheet_id", "col"), ["sheet_id", "col"], "left_semi")
+    return kept.select("sheet_id", "row", "col", "name", "value")
 
 
 def pick_date_column(pruned: DataFrame, choose: float = 0.5, enough: float = 0.85) -> DataFrame:
