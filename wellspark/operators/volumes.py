@@ -34,19 +34,22 @@ def default_selection(df: DataFrame, key: str, k: int = 12) -> DataFrame:
     return real_keys(df, key).orderBy(key).limit(k)
 
 
-def select_keys(df: DataFrame, key: str, keys) -> DataFrame:
-    """Rows whose key is selected.  ``keys`` is a list, or a one-column DataFrame
-    of at most a few hundred keys, which is broadcast."""
+def select_keys(df: DataFrame, key: str, keys, bounded: bool = False) -> DataFrame:
+    """Rows whose key is selected.  ``keys`` is None (all real keys), a list, or
+    a one-column DataFrame; a DataFrame is broadcast only when ``bounded`` says
+    its size is capped (the default selection of ``k`` keys), and otherwise the
+    planner picks the join by its measured size."""
     if keys is None:
         return df.filter(F.col(key).isNotNull() & ~is_accumulated(key))
     if isinstance(keys, DataFrame):
-        return df.join(F.broadcast(keys.select(F.col(keys.columns[0]).alias(key))), key, "left_semi")
+        chosen = keys.select(F.col(keys.columns[0]).alias(key))
+        return df.join(F.broadcast(chosen) if bounded else chosen, key, "left_semi")
     return df.filter(F.col(key).isin(list(keys)))
 
 
-def volume_by_point(df: DataFrame, key: str = "well", keys=None) -> DataFrame:
+def volume_by_point(df: DataFrame, key: str = "well", keys=None, bounded: bool = False) -> DataFrame:
     """Volume per (ts, key) of the selected keys, 0 when all volumes are null."""
-    chosen = select_keys(df, key, keys)
+    chosen = select_keys(df, key, keys, bounded)
     return chosen.groupBy("ts", key).agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"))
 
 
@@ -78,10 +81,11 @@ def volume_report(df: DataFrame, key: str = "well", keys=None, period="1m", k: i
     de-duplication) to spare a pass over ``df``.
     """
     whole = whole if whole is not None else df
+    bounded = keys is None
     if keys is None:
         keys = default_selection(whole, key, k)
     rows = filter_period(df, period, source=whole)
-    per_key = volume_by_point(rows, key, keys)
+    per_key = volume_by_point(rows, key, keys, bounded)
     totals = per_key.groupBy("ts").agg(F.sum("volume").alias("total"))
     reported = (
         rows.filter(is_accumulated(key))
