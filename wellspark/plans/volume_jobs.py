@@ -12,7 +12,7 @@ from wellspark.operators import volumes
 from wellspark.operators.periods import filter_period
 from wellspark.plans import inputs
 from wellspark.plans.writing import write_loaded
-from wellspark.sources.tables import read_table
+from wellspark.sources.tables import read_table, sheet_lineage
 
 
 def load_pumped(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,3 +87,26 @@ def approx_active_wells_by_month(spark: SparkSession, base_dir: str, lg_k: int =
     return rows.groupBy(month_label("ts").alias("month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("well", lg_k)).cast("bigint").alias("wells")
     )
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records set aside by the five typed loads, per upload, dataset and reason.
+
+    Tells a data team which files carry unusable dates or missing ids before the
+    reports are read.
+    """
+    loads = {
+        "pumped": inputs.pumped_loaded(spark, base_dir),
+        "infiltrated": inputs.infiltrated_loaded(spark, base_dir),
+        "levels": inputs.levels_loaded(spark, base_dir),
+        "measurements": inputs.field_loaded(spark, base_dir),
+        "lab": inputs.lab_loaded(spark, base_dir),
+    }
+    parts = [loaded.quarantine.select("sheet_id", "reason", F.lit(name).alias("dataset")) for name, loaded in loads.items()]
+    quarantined = parts[0]
+    for part in parts[1:]:
+        quarantined = quarantined.unionByName(part)
+    lineage = sheet_lineage(spark, base_dir).select("sheet_id", "upload_id", "file_name")
+    return quarantined.join(lineage, "sheet_id", "left").groupBy("upload_id", "file_name", "dataset", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records")
+    )
