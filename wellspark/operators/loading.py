@@ -212,7 +212,9 @@ def dry_depth(df: DataFrame) -> DataFrame:
     depth written in a dry water-depth cell."""
     na_terms = note_terms("na")
     from_note = F.when(fold("obs_status") == "seco", F.col("obs_depth"))
-    from_na = F.when(F.array_contains(na_terms["statuses"], "Seco"), na_terms["depth"])
+    # only a cell that mentions a dry well can list the dry status; test that first
+    mentions_dry = F.coalesce(fold("na").contains("seco"), F.lit(False))
+    from_na = F.when(mentions_dry & F.array_contains(na_terms["statuses"], "Seco"), na_terms["depth"])
     return df.withColumn("dry_depth", F.coalesce(from_note, from_na))
 
 
