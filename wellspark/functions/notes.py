@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wellspark.functions.numbers import grouped_number
-from wellspark.functions.text import col_, fold, memoized_by_name, trim_ws
+from wellspark.functions.text import fold, memoized_by_name, trim_ws
 
 NOT_MEASURED = "Não medido"
 DRY = "Seco"

@@ -92,11 +92,6 @@ def blank_to_null(c) -> Column:
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
-def clean_name(c) -> Column:
-    """A column header: trimmed, inner white-space runs as one space."""
-    return collapse_ws(c)
-
-
 def words(c) -> Column:
     """Folded text split into alphanumeric words."""
     return F.filter(F.split(fold(c), "[^a-z0-9]+"), lambda w: w != "")

@@ -118,3 +118,8 @@ def well_drilldown(spark: SparkSession, base_dir: str, wells=None, parameter: st
         .join(events, ["ts", "well"], "left")
     )
     return filter_period(view, period)
+
+
+def prepare_lab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed lab table without writing it: collection time, parameter, value beside its text."""
+    return inputs.lab(spark, base_dir)

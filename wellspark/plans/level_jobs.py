@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellspark.operators import levels as lv
 from wellspark.operators import loading
@@ -70,5 +69,6 @@ def well_series(spark: SparkSession, base_dir: str, wells=None) -> DataFrame:
     return lv.well_series(inputs.pumped(spark, base_dir), level_daily(spark, base_dir), wells)
 
 
-def well_rows(df: DataFrame, wells) -> DataFrame:
-    return df.filter(F.col("well").isin(list(wells)))
+def prepare_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed levels table (values, carried remarks, phase, note status, dry depth) without writing it."""
+    return inputs.levels(spark, base_dir)

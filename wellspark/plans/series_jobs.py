@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellspark.operators import series as se
 from wellspark.plans import inputs
@@ -70,7 +69,3 @@ def state_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 def prepare_series(spark: SparkSession, base_dir: str, n: int = 200_000, specs=None) -> DataFrame:
     """Chart series after filtering, the latest rows, clipping, resampling and rolling."""
     return se.prepare_series(series_input(spark, base_dir), n=n, specs=specs)
-
-
-def value_rows(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("value").isNotNull())

@@ -110,3 +110,13 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantined.join(lineage, "sheet_id", "left").groupBy("upload_id", "file_name", "dataset", "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("records")
     )
+
+
+def prepare_pumped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed pumped table (date, well, volume, meters) without writing it."""
+    return inputs.pumped(spark, base_dir)
+
+
+def prepare_infiltrated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed infiltrated table keyed by outlet, without writing it."""
+    return inputs.infiltrated(spark, base_dir)

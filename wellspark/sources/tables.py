@@ -10,7 +10,6 @@ only the columns a job needs, so the Parquet scan prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RECORD_TABLES = ("pumping_log", "infiltration_log", "level_readings", "field_readings", "lab_results")
 
@@ -65,11 +64,3 @@ def sheets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "uploads", ["upload_id", "file_name", "uploaded_at", "size_bytes"])
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)
