@@ -64,3 +64,11 @@ def combine_date_time(date_ts, time_text) -> Column:
 def month_label(ts) -> Column:
     """``yyyy-MM`` of a timestamp."""
     return F.date_format(col_(ts), "yyyy-MM")
+
+
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 of a zone-less timestamp, whatever the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), col_(ts).cast("timestamp_ntz"))

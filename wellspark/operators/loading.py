@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import combine_date_time, parse_date_text
+from wellspark.functions.dates import combine_date_time, epoch_micros, parse_date_text
 from wellspark.functions.notes import NOT_MEASURED, note_terms, phase_of, reading_status_of, reading_value_of
 from wellspark.functions.numbers import lab_result, locale_number, unit_reading
 from wellspark.functions.text import blank_to_null, collapse_ws, fold, ident, trim_ws
@@ -56,7 +56,7 @@ def _decimal(value) -> F.Column:
 
 
 def copy_preference(uploaded_at: str = "uploaded_at", sheet_id: str = "sheet_id", row: str = "row") -> F.Column:
-    micros = F.coalesce(F.unix_micros(F.col(uploaded_at).cast("timestamp")), F.lit(0)).cast("decimal(38,0)")
+    micros = F.coalesce(epoch_micros(uploaded_at), F.lit(0)).cast("decimal(38,0)")
     return micros * _decimal(TIME_SLOT) + F.col(sheet_id).cast("decimal(38,0)") * _decimal(SHEET_SLOT) + F.col(row).cast("decimal(38,0)")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellspark.functions.dates import epoch_micros
 from wellspark.operators.carry import neighbours
 
 SERIES = ["point", "parameter"]
@@ -228,7 +229,7 @@ def numeric_insights(df: DataFrame, series=SERIES) -> DataFrame:
     window = df.agg(F.min("ts").alias("s"), F.max("ts").alias("e"), F.count(F.lit(1)).alias("n"))
     order = F.struct(*ORDER)
     has = F.col("value").isNotNull()
-    days = F.unix_micros(F.col("ts").cast("timestamp")) / 86_400_000_000.0
+    days = epoch_micros("ts") / 86_400_000_000.0
     stats = df.groupBy(*series).agg(
         F.min_by(F.col("value"), F.when(has, order)).alias("first"),
         F.max_by(F.col("value"), F.when(has, order)).alias("last"),
@@ -286,7 +287,7 @@ def state_durations(df: DataFrame, series=SERIES) -> DataFrame:
     """Seconds in each state, crediting each gap to the earlier reading's state."""
     series = list(series)
     s = neighbours(_state_rows(df, series), series, ORDER, ["ts"])
-    gap = (F.unix_micros(F.col("next_ts").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / 1_000_000.0
+    gap = (epoch_micros("next_ts") - epoch_micros("ts")) / 1_000_000.0
     return s.filter(F.col("next_ts").isNotNull()).groupBy(*series, F.col("status").alias("state")).agg(
         F.sum(gap).alias("seconds")
     )
