@@ -142,10 +142,13 @@ def pumped_columns(kept: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def load_pumped(records: DataFrame) -> Loaded:
-    """Pumped volumes: ts, well, volume and the two flow-meter readings."""
+def load_pumped(records: DataFrame, keep: bool = False) -> Loaded:
+    """Pumped volumes: ts, well, volume and the two flow-meter readings.
+
+    ``keep`` persists the tagged rows, for callers that use both outputs.
+    """
     typed = pumped_columns(dedupe_records(records, PUMPED_COLS, {"ts": parse_date_text("data")}))
-    return _split(typed, F.col("reason"), PUMPED_OUT, PUMPED_COLS)
+    return _split(typed, F.col("reason"), PUMPED_OUT, PUMPED_COLS, keep)
 
 
 def outlet_by_well(records: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def outlet_by_well(records: DataFrame) -> DataFrame:
     return records.groupBy("sheet_id").agg(F.bool_and(ident("saida").isNull()).alias("_by_well"))
 
 
-def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None) -> Loaded:
+def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None, keep: bool = False) -> Loaded:
     """Infiltrated volumes keyed by outlet.
 
     The outlet is ``saida``; only in a sheet whose ``saida`` is blank in every
@@ -170,7 +173,7 @@ def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None) -
     )
     reason = F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col("outlet").isNull(), F.lit("missing_outlet"))
     out = ["sheet_id", "row", "file_name", "sheet_name", "ts", "outlet", "volume"]
-    return _split(typed, reason, out, INFILTRATED_COLS)
+    return _split(typed, reason, out, INFILTRATED_COLS, keep)
 
 
 def split_level_columns(df: DataFrame) -> DataFrame:

@@ -16,12 +16,13 @@ from wellspark.operators import loading
 from wellspark.sources.tables import read_table, records_with_lineage, spread
 
 
-def pumped_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:
-    return loading.load_pumped(records_with_lineage(spark, base_dir, "pumping_log", loading.PUMPED_COLS))
+def pumped_loaded(spark: SparkSession, base_dir: str, keep: bool = False) -> loading.Loaded:
+    return loading.load_pumped(records_with_lineage(spark, base_dir, "pumping_log", loading.PUMPED_COLS), keep=keep)
 
 
-def infiltrated_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:
-    return loading.load_infiltrated(records_with_lineage(spark, base_dir, "infiltration_log", loading.INFILTRATED_COLS))
+def infiltrated_loaded(spark: SparkSession, base_dir: str, keep: bool = False) -> loading.Loaded:
+    records = records_with_lineage(spark, base_dir, "infiltration_log", loading.INFILTRATED_COLS)
+    return loading.load_infiltrated(records, keep=keep)
 
 
 def levels_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:

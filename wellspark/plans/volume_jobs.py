@@ -17,12 +17,12 @@ from wellspark.sources.tables import read_table, sheet_lineage
 
 def load_pumped(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type and de-duplicate pumping records; write the table and its quarantine."""
-    return write_loaded(spark, inputs.pumped_loaded(spark, base_dir), "pumped", out_dir)
+    return write_loaded(spark, inputs.pumped_loaded(spark, base_dir, keep=True), "pumped", out_dir)
 
 
 def load_infiltrated(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type and de-duplicate infiltration records keyed by outlet; write both outputs."""
-    return write_loaded(spark, inputs.infiltrated_loaded(spark, base_dir), "infiltrated", out_dir)
+    return write_loaded(spark, inputs.infiltrated_loaded(spark, base_dir, keep=True), "infiltrated", out_dir)
 
 
 def parse_locale_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
