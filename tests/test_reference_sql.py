@@ -39,21 +39,41 @@ JOBS = {
     "state_durations": series_jobs.state_durations,
     "numeric_insights": series_jobs.numeric_insights,
     "state_insights": series_jobs.state_insights,
+    "level_vs_infiltration": volume_jobs.level_vs_infiltration,
+    "dimension_values": overview_jobs.dimension_values,
 }
 
 TABLES = ["uploads", "sheets", "cells", "pumping_log", "infiltration_log", "level_readings", "field_readings", "lab_results"]
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        if math.isnan(v):
+            return None
+        return round(v, digits) if digits is not None else v
     if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
 def _sorted(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    """Rows in a stable order (keyed on values rounded to 4 places), floats kept whole."""
+    rows = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(rows, key=lambda r: repr(tuple(_norm(x, 4) for x in r)))
+
+
+def _same(got, expected):
+    """Equal rows, floats within a relative 1e-9 (sums may add in another order)."""
+    if len(got) != len(expected):
+        return False
+    for a, b in zip(got, expected):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -75,4 +95,4 @@ def test_job_matches_reference_sql(spark, tables, name):
     expected = con.execute(REFERENCE_SQL[name]).fetchall()
     columns = [d[0] for d in con.description]
     got = JOBS[name](spark, base).select(*columns).collect()
-    assert _sorted(got) == _sorted(expected)
+    assert _same(_sorted(got), _sorted(expected))

@@ -394,6 +394,33 @@ SELECT DISTINCT point, parameter, NULL, CAST(0 AS BIGINT), NULL, CAST(0 AS BIGIN
 WHERE (point, parameter) NOT IN (SELECT (point, parameter) FROM per)
 """
 
+LEVEL_VS_INFILTRATION = f"""
+WITH l AS (SELECT ts, {grouped('na')} AS na_val FROM ({LEVELS_DATED}) WHERE {ident('poco')} IS NOT NULL),
+na AS (SELECT ts, avg(na_val) AS mean_na FROM l GROUP BY ts),
+i AS (SELECT ts, coalesce(sum(volume), 0) AS infiltrated FROM ({LOAD_INFILTRATED}) GROUP BY ts)
+SELECT coalesce(na.ts, i.ts) AS ts, mean_na, infiltrated FROM na FULL JOIN i ON na.ts = i.ts
+"""
+
+_SUMMARY_POINT = (
+    f"({fold('point')} LIKE 'entrada%' OR {fold('point')} LIKE 'saida%' "
+    f"OR len(list_intersect(string_split_regex({fold('point')}, '[^a-z0-9]+'), "
+    "['max', 'maximo', 'maxima', 'min', 'minimo', 'minima', 'media', 'acumulado'])) > 0)"
+)
+
+DIMENSION_VALUES = f"""
+WITH v AS (
+  SELECT DISTINCT 'well' AS dimension, well AS value, 12 AS k FROM ({LOAD_PUMPED}) WHERE {fold('well')} <> 'acumulado'
+  UNION ALL SELECT DISTINCT 'outlet', outlet, 12 FROM ({LOAD_INFILTRATED}) WHERE {fold('outlet')} <> 'acumulado'
+  UNION ALL SELECT DISTINCT 'point', point, 8 FROM ({LOAD_FIELD_READINGS})
+  UNION ALL SELECT DISTINCT 'detailed_well', point, 1 FROM ({LOAD_FIELD_READINGS}) WHERE NOT {_SUMMARY_POINT}
+  UNION ALL SELECT DISTINCT 'lab_parameter', parameter, 6 FROM ({LOAD_LAB_RESULTS})
+  UNION ALL SELECT DISTINCT 'sample', sample_id, 3 FROM ({LOAD_LAB_RESULTS}) WHERE sample_id IS NOT NULL
+), r AS (
+  SELECT dimension, value, k, row_number() OVER (PARTITION BY dimension ORDER BY value COLLATE "binary") AS rank
+  FROM v WHERE value IS NOT NULL)
+SELECT dimension, value, CAST(rank AS BIGINT) AS rank, rank <= k AS is_default FROM r
+"""
+
 REFERENCE_SQL = {
     "parse_locale_numbers": PARSE_LOCALE_NUMBERS,
     "load_pumped": LOAD_PUMPED,
@@ -423,4 +450,6 @@ REFERENCE_SQL = {
     "state_durations": STATE_DURATIONS,
     "numeric_insights": NUMERIC_INSIGHTS,
     "state_insights": STATE_INSIGHTS,
+    "level_vs_infiltration": LEVEL_VS_INFILTRATION,
+    "dimension_values": DIMENSION_VALUES,
 }
