@@ -421,6 +421,21 @@ WITH v AS (
 SELECT dimension, value, CAST(rank AS BIGINT) AS rank, rank <= k AS is_default FROM r
 """
 
+WELL_CATALOG = f"""
+SELECT DISTINCT well FROM (
+  SELECT well FROM ({LOAD_PUMPED})
+  UNION ALL SELECT {ident('poco')} AS well FROM ({LEVELS_DATED}))
+WHERE well IS NOT NULL AND {fold('well')} <> 'acumulado'
+"""
+
+FILTER_PERIOD = f"""
+WITH p AS ({LOAD_PUMPED}),
+b AS (SELECT CAST(max(ts) AS DATE) AS l, CAST(min(ts) AS DATE) AS e FROM p),
+per AS (SELECT greatest(CAST(l - INTERVAL 1 MONTH AS DATE), e) AS s, l FROM b)
+SELECT sheet_id, "row", ts, well, volume FROM p, per
+WHERE p.ts >= CAST(per.s AS TIMESTAMP) AND p.ts < CAST(per.l + 1 AS TIMESTAMP)
+"""
+
 REFERENCE_SQL = {
     "parse_locale_numbers": PARSE_LOCALE_NUMBERS,
     "load_pumped": LOAD_PUMPED,
@@ -452,4 +467,6 @@ REFERENCE_SQL = {
     "state_insights": STATE_INSIGHTS,
     "level_vs_infiltration": LEVEL_VS_INFILTRATION,
     "dimension_values": DIMENSION_VALUES,
+    "well_catalog": WELL_CATALOG,
+    "filter_period": FILTER_PERIOD,
 }
