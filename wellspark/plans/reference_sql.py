@@ -436,6 +436,21 @@ SELECT sheet_id, "row", ts, well, volume FROM p, per
 WHERE p.ts >= CAST(per.s AS TIMESTAMP) AND p.ts < CAST(per.l + 1 AS TIMESTAMP)
 """
 
+CUMULATIVE_VOLUME = f"""
+WITH p AS ({LOAD_PUMPED}),
+b AS (SELECT CAST(max(ts) AS DATE) AS l, CAST(min(ts) AS DATE) AS e FROM p),
+per AS (SELECT greatest(CAST(l - INTERVAL 1 MONTH AS DATE), e) AS s, l FROM b),
+rows AS (SELECT p.* FROM p, per WHERE p.ts >= CAST(per.s AS TIMESTAMP) AND p.ts < CAST(per.l + 1 AS TIMESTAMP)),
+reported AS (SELECT ts, coalesce(sum(volume), 0) AS cumulative, 'reported' AS source
+             FROM rows WHERE {fold('well')} = 'acumulado' GROUP BY ts),
+per_well AS (SELECT ts, well, coalesce(sum(volume), 0) AS v FROM rows WHERE {fold('well')} <> 'acumulado' GROUP BY ts, well),
+computed AS (
+  SELECT ts, sum(total) OVER (ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative, 'computed' AS source
+  FROM (SELECT ts, sum(v) AS total FROM per_well GROUP BY ts)
+  WHERE NOT EXISTS (SELECT 1 FROM reported))
+SELECT * FROM reported UNION ALL SELECT * FROM computed
+"""
+
 REFERENCE_SQL = {
     "parse_locale_numbers": PARSE_LOCALE_NUMBERS,
     "load_pumped": LOAD_PUMPED,
@@ -469,4 +484,5 @@ REFERENCE_SQL = {
     "dimension_values": DIMENSION_VALUES,
     "well_catalog": WELL_CATALOG,
     "filter_period": FILTER_PERIOD,
+    "cumulative_volume": CUMULATIVE_VOLUME,
 }
