@@ -6,8 +6,9 @@ Each job takes ``(spark, base_dir)``, reads a whole table and returns one DataFr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wellspark.llm import packing
+from wellspark.llm import packing, quality, sharding
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -17,3 +18,18 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document packed into sequences of at most 1,024 tokens."""
     return packing.pack_documents(_table(spark, base_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in 40 shards whose row counts differ by one at most."""
+    placed = sharding.shard_documents(_table(spark, base_dir, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's counts and whether it is kept."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return quality.judge(docs).select(*columns)
