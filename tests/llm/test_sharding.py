@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from wellspark.llm.sharding import ShardingRules, shard_documents, shard_rows
+from wellspark.llm.sharding import ShardingRules, _propagate, shard_documents, shard_rows
 
 
 def test_even_shards_with_copies_together(spark):
@@ -27,16 +27,27 @@ def test_even_shards_with_copies_together(spark):
     assert {r.size for r in found if r.doc_id == 3} == {18}
 
 
-def test_labels_move_linked_documents_together(spark):
-    """Two keys per document: few links are cut although no order of one key shows it."""
+def test_two_keys_per_document(spark):
     rows = spark.range(400).select(F.col("id").alias("row_id"))
     links = rows.select("row_id", F.explode(F.array(F.expr("row_id % 40"), F.expr("1000 + row_id % 20"))).alias("link"))
-    found = {r.row_id: r.shard for r in shard_rows(rows, links, ShardingRules(shards=4, rounds=3)).collect()}
-    groups = defaultdict(Counter)
+    found = {r.row_id: r.shard for r in shard_rows(rows, links, ShardingRules(shards=4)).collect()}
+    groups = defaultdict(set)
     for row, shard in found.items():
-        groups[row % 20][shard] += 1
-    together = sum(max(c.values()) for c in groups.values())
-    assert together >= 300 and max(Counter(found.values()).values()) == 100
+        groups[row % 20].add(shard)
+    assert all(len(shards) == 1 for shards in groups.values()) and max(Counter(found.values()).values()) == 100
+
+
+def test_propagation_moves_documents_to_their_neighbours(spark):
+    placed = spark.range(400).select(
+        F.col("id").alias("row_id"), F.lit(1).alias("links"), F.expr("id div 5").alias("link"), F.lit(0).alias("_part"),
+        F.expr("cast(IF(id % 5 = 0, id div 5 + 1, id div 5) % 4 AS int)").alias("shard"),
+    )
+    links = placed.select("row_id", "link")
+    cut = lambda df: df.groupBy("link").agg(F.count_distinct("shard").alias("n")).where("n > 1").count()
+    rules = ShardingRules(shards=4, slack=0.5)
+    moved = _propagate(placed, links, 400, rules)
+    assert cut(placed) == 80 and cut(moved) == 0
+    assert moved.groupBy("shard").count().where("count > 150").count() == 0
 
 
 def test_no_documents(spark):

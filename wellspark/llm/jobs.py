@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm import packing, quality, sharding
+from wellspark.llm import exact_dedup, mixing, packing, quality, sharding, similar
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,25 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return quality.judge(docs).select(*columns)
+
+
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, which one of its equals stays."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text").withColumn("row_id", F.monotonically_increasing_id())
+    return exact_dedup.find_copies(docs).select(
+        "doc_id", "keep_id", F.col("copies").alias("group_size"), "kept", F.col("digest").alias("text_sha256")
+    )
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's class of similar documents and its number of links."""
+    rows = _table(spark, base_dir, "documents").select("doc_id", "text").withColumn("row_id", F.monotonically_increasing_id())
+    return similar.join_similar(rows).select("doc_id", "class_id", "n_links", "stays")
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents of the training mixture, one row per epoch, with their tree path."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
+    rows = docs.withColumn("row_id", F.monotonically_increasing_id())
+    picked = mixing.choose(rows)
+    return picked.join(rows.select("row_id", "doc_id"), "row_id").select("doc_id", "epoch", "domain", "lang", "source", "tokens")

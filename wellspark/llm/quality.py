@@ -104,11 +104,10 @@ def source_limits(counted: DataFrame, rules: QualityRules) -> DataFrame:
     )
     sketches = stored(by_source, "quality-sketches")
 
-    def merged(keys: list[str], suffix: str) -> DataFrame:
-        sums = [F.sum("n").alias("n" + suffix), *[F.kll_merge_agg_double(m).alias(m + suffix) for m in MEASURES]]
-        return sketches.groupBy(*keys).agg(*sums)
-
-    every = sketches.join(merged(["_lang"], "_of_lang"), "_lang").join(merged([], "_of_all"))
+    merged = [F.kll_merge_agg_double(m) for m in MEASURES]
+    by_lang = sketches.groupBy("_lang").agg(F.sum("n").alias("n_of_lang"), *[x.alias(m + "_of_lang") for m, x in zip(MEASURES, merged)])
+    of_all = sketches.agg(*merged).first()  # one row: a sketch per measure
+    every = sketches.join(by_lang, "_lang").withColumns({m + "_of_all": F.lit(x) for m, x in zip(MEASURES, of_all) if x})
     limits = []
     for m, (_, margin, low) in MEASURES.items():
         sketch = (
@@ -146,3 +145,8 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     # A source whose documents all fail the base rules has no limits.
     kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(within, F.lit(True)))
     return counted.join(limits, ["_lang", "_source"], "left").withColumn("kept", kept).drop("_lang", "_source", *limits.columns)
+
+
+def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The documents that are kept; all columns stay."""
+    return judge(docs.select("text", "lang", "source", F.struct("*").alias("document")), rules).where("kept").select("document.*")

@@ -4,7 +4,7 @@ Documents with a link key in common are neighbours.  They start in shards cut fr
 the order of their keys.  Then, in rounds of balanced label propagation, every
 document learns in which shard most neighbours of each of its keys are, and moves to
 the best of them as far as that shard's quota allows.  At last, shards over their
-exact size give away documents without links.
+exact size give away documents without links first.
 """
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ def _sizes(placed: DataFrame, shards: int) -> list[int]:
 
 
 def _first_shards(rows: DataFrame, links: DataFrame, total: int, rules: ShardingRules) -> DataFrame:
-    """Equal ranges of the documents in the order of their smallest link key."""
+    """Equal ranges of the documents in the order of their most common link key."""
     width = max(1, total // rules.bucket_rows)
     lead = links.join(links.groupBy("link").count(), "link").groupBy("row_id").agg(
-        F.min(F.struct("link", "count")).alias("lead"), F.count(F.lit(1)).alias("links")
+        F.max(F.struct("count", "link")).alias("lead"), F.count(F.lit(1)).alias("links")
     )
     keyed = rows.join(lead, "row_id", "left").select(
         "row_id",
@@ -53,7 +53,7 @@ def _first_shards(rows: DataFrame, links: DataFrame, total: int, rules: Sharding
         F.pmod(F.xxhash64("row_id"), F.greatest("_parts", F.lit(1))).alias("_part"),
     )
     ranked = add_rank(stored(keyed, "shard-order"), "rank", [], ["_key", "_common", "_part"], ["link", "row_id"])
-    return ranked.select("row_id", "links", F.floor(F.col("rank") * rules.shards / total).cast("int").alias("shard"))
+    return ranked.select("row_id", "links", "link", "_part", F.floor(F.col("rank") * rules.shards / total).cast("int").alias("shard"))
 
 
 def _propagate(placed: DataFrame, links: DataFrame, total: int, rules: ShardingRules) -> DataFrame:
@@ -83,11 +83,12 @@ def _propagate(placed: DataFrame, links: DataFrame, total: int, rules: ShardingR
         F.pmod(F.xxhash64("link", F.lit(1)), F.lit(1 << 20)) < share[F.concat_ws(":", "to", "gain")] * (1 << 20)
     )
     moved = placed.join(accepted.select("row_id", "to"), "row_id", "left")
-    return stored(moved.select("row_id", "links", F.coalesce("to", "shard").alias("shard")), "shard-round")
+    return stored(moved.select("row_id", "links", "link", "_part", F.coalesce("to", "shard").alias("shard")), "shard-round")
 
 
 def _level(placed: DataFrame, total: int, rules: ShardingRules) -> DataFrame:
-    """Counts at most one apart: shards over their size give their least linked documents."""
+    """Counts at most one apart: shards over their size give documents
+    without links first, then whole groups of linked ones."""
     n = rules.shards
     sizes = _sizes(placed, n)
     target = [total // n + (s < total % n) for s in range(n)]
@@ -98,8 +99,8 @@ def _level(placed: DataFrame, total: int, rules: ShardingRules) -> DataFrame:
         return placed
     array = lambda values: F.array(*[F.lit(int(v)) for v in values])
     width = max(1, total // n // rules.bucket_rows)
-    order = placed.withColumn("_linked", F.least("links", F.lit(1)).cast("int")).withColumn("_part", F.pmod(F.xxhash64("row_id"), F.lit(width)))
-    ranked = add_rank(order, "rank", ["shard"], ["_linked", "_part"], ["row_id"])
+    order = placed.withColumn("_linked", F.least("links", F.lit(1)).cast("int")).withColumn("_part", F.pmod(F.xxhash64("link", "_part"), F.lit(width)))
+    ranked = add_rank(order, "rank", ["shard"], ["_linked", "_part"], ["link", "row_id"])
     before = array([0, *running(surplus)[:-1]])
     place = F.when(F.col("rank") < array(surplus)[F.col("shard")], before[F.col("shard")] + F.col("rank"))
     taker = F.size(F.filter(array(running(missing)), lambda end: end <= F.col("_place")))
