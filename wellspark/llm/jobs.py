@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm import exact_dedup, mixing, packing, quality, sharding, similar
+from wellspark.llm import (
+    exact_dedup,
+    html_text,
+    language,
+    mixing,
+    packing,
+    personal_data,
+    quality,
+    secrets,
+    sharding,
+    similar,
+    spans,
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -55,3 +67,35 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = docs.withColumn("row_id", F.monotonically_increasing_id())
     picked = mixing.choose(rows)
     return picked.join(rows.select("row_id", "doc_id"), "row_id").select("doc_id", "epoch", "domain", "lang", "source", "tokens")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, base_dir, "pages"))
+
+
+def _span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Counts per kind and a digest of the patterns' spans, and all spans written out."""
+    return found.select(
+        "doc_id", *[spans.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(spans.written(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        spans.written(F.concat("base", "added")).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return _span_report(personal_data.find_personal_data(_table(spark, base_dir, "documents")), personal_data.KINDS)
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds secrets."""
+    return _span_report(secrets.find_secrets(_table(spark, base_dir, "documents")), ["assign", "access", "hex"])
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language.train(*language.labelled_sample(docs.where(~held_out), language.LanguageRules()))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
