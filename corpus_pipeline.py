@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage takes ``(spark, docs, base_dir)`` and returns a DataFrame; its result is
-written to the shared folder and read back as the next stage's documents.
+Each stage takes ``(spark, docs, base_dir)`` and returns a DataFrame.  That has to be
+written, and read back as the next stage's documents, before the next stage begins:
+then the intermediate tables of the stage before are deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.llm.exact_dedup import drop_copies
@@ -13,29 +17,49 @@ from wellspark.llm.mixing import mix_documents
 from wellspark.llm.packing import pack_documents
 from wellspark.llm.quality import keep_good
 from wellspark.llm.similar import drop_similar
-from wellspark.llm.storage import stored
+from wellspark.llm.storage import recorded, remove, stored
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_tables_of_last_stage: list[str] = []
+
+
+def _stage(work: Stage) -> Stage:
+    @wraps(work)
+    def begin(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        remove(spark, _tables_of_last_stage)
+        with recorded() as made:
+            result = work(spark, docs, base_dir)
+        _tables_of_last_stage.extend(made)
+        return result
+
+    return begin
 
 
+@_stage
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that fail the base rules or stand out in their source go."""
     return keep_good(docs)
 
 
+@_stage
 def exact_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of equal texts, one document stays."""
     return drop_copies(docs)
 
 
+@_stage
 def near_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of texts that are linked by similar n-grams, one document stays."""
     return drop_similar(docs)
 
 
+@_stage
 def mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Sources get their target shares; scarce ones are read in several epochs."""
     return mix_documents(docs)
 
 
+@_stage
 def packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences."""
     return pack_documents(docs)
@@ -55,4 +79,5 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, base_dir), name.replace(" ", "-"))
+    remove(spark, _tables_of_last_stage)
     return docs

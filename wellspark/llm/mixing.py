@@ -47,12 +47,11 @@ def form_of(text: Column) -> Column:
 
 def split_budget(leaves: DataFrame, rules: MixingRules) -> DataFrame:
     """``leaves`` (the levels and ``tokens``) with the ``budget`` of each leaf."""
-    nodes = leaves.groupBy().agg(F.sum("tokens").alias("tokens")).select((F.col("tokens") * rules.budget).alias("budget"), F.lit(0).alias("_all"))
-    above: list[str] = ["_all"]
-    leaves = leaves.withColumn("_all", F.lit(0))
+    total = leaves.agg(F.sum("tokens")).first()[0] or 0
+    nodes, above = None, []
     for level in LEVELS:
         children = leaves.groupBy(*above, level).agg(F.sum("tokens").cast("double").alias("tokens"))
-        children = children.join(nodes, above)
+        children = children.join(nodes, above) if nodes else children.withColumn("budget", F.lit(total * rules.budget))
         children = children.withColumns({"weight": F.pow("tokens", F.lit(rules.temper)), "most": F.col("tokens") * rules.epochs})
         # Water level: siblings are full in the order of most / weight; the rest share what is left, at the level of the first that is not full.
         order = Window.partitionBy(*above).orderBy(F.expr("most / weight"), level)
@@ -67,7 +66,7 @@ def split_budget(leaves: DataFrame, rules: MixingRules) -> DataFrame:
         children = children.withColumn("share", F.max(F.when(~F.col("full"), F.col("level"))).over(whole))
         nodes = children.select(*above, level, F.when(F.col("full"), F.col("most")).otherwise(F.col("weight") * F.col("share")).alias("budget"))
         above = [*above, level]
-    return leaves.join(nodes, above).drop("_all")
+    return leaves.join(nodes, above)
 
 
 def choose(rows: DataFrame, rules: MixingRules = MixingRules()) -> DataFrame:
@@ -111,4 +110,4 @@ def mix_documents(docs: DataFrame, rules: MixingRules = MixingRules()) -> DataFr
     """The chosen documents, one row for each epoch in which one is read; all columns stay."""
     rows = numbered(docs)
     picked = choose(rows.select("row_id", "document.lang", "document.source", "document.text"), rules)
-    return rows.join(picked.select("row_id"), "row_id").select("document.*")
+    return rows.join(picked.select("row_id").hint("merge"), "row_id").select("document.*")

@@ -20,5 +20,8 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def chosen(rows: DataFrame, row_ids: DataFrame) -> DataFrame:
-    """The documents whose ``row_id`` is in ``row_ids``."""
-    return rows.join(row_ids.select("row_id"), "row_id", "left_semi").select("document.*")
+    """The documents whose ``row_id`` is in ``row_ids``.
+
+    The ids grow with the corpus, so they are never broadcast.
+    """
+    return rows.join(row_ids.select("row_id").hint("merge"), "row_id", "left_semi").select("document.*")

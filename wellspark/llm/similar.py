@@ -183,7 +183,8 @@ def join_similar(rows: DataFrame, rules: SimilarityRules = SimilarityRules()) ->
     # Blocks of a large cluster; each class goes to every task that its block is part of.
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_grams") / rules.block_ngrams).alias("blocks"))
     spread = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("row_id"), F.col("blocks")))
-    sets = rows.select("row_id", "text").join(spread, "row_id").select(
+    # The members grow with the corpus: they are never broadcast.
+    sets = rows.select("row_id", "text").join(spread.hint("merge"), "row_id").select(
         "row_id", "copies", F.col("component").alias("cluster"), "block", "blocks", F.col("text").cast("string").alias("text")
     )
     sets = sets.mapInArrow(_n_gram_sets(rules), "row_id long, copies long, cluster long, block long, blocks long, grams binary")
