@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Ordinal and superscript signs that fold to plain characters.
-_SPECIAL_FOLDS = {"º": "o", "ª": "a", "²": "2", "³": "3", "¹": "1"}
+_SPECIAL_FOLDS = {"º": "o", "ª": "a", "²": "2", "³": "3"}
 
 
 def _accent_table() -> tuple[str, str]:
@@ -22,7 +22,7 @@ def _accent_table() -> tuple[str, str]:
     base letter; combining marks sit at the end of source with no target, so
     ``translate`` deletes them."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():

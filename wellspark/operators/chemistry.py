@@ -128,13 +128,16 @@ def overlay_insitu_general(series: DataFrame, general_means: DataFrame) -> DataF
 
 
 def filter_lab_results(lab: DataFrame, parameters=None, samples=None, period="all") -> DataFrame:
-    """Lab rows with a real unit, selected by parameter, sample and period."""
+    """Lab rows with a real unit, selected by parameter, sample and period.
+
+    The period counts back from the latest of all rows, not of the selected ones.
+    """
     rows = lab.filter(F.col("unit").isNull() | (F.lower(trim_ws("unit")) != "no unit"))
     if parameters:
         rows = rows.filter(F.col("parameter").isin(list(parameters)))
     if samples:
         rows = rows.filter(F.col("sample_id").isin(list(samples)))
-    return filter_period(rows, period)
+    return filter_period(rows, period, source=lab)
 
 
 def lab_pivot(rows: DataFrame) -> DataFrame:

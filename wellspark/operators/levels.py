@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.notes import NOT_MEASURED, DRY, note_terms
 from wellspark.functions.text import fold, trim_ws
+from wellspark.operators.volumes import select_keys
 
 # Weak statuses, dropped when a stronger one exists (folded forms).
 WEAK_STATUSES = ["nd", "n d", "nao medido", "seco", "abaixar bomba", "abaixar a bomba"]
@@ -111,15 +112,15 @@ def latest_status(levels: DataFrame) -> DataFrame:
     )
 
 
-def well_series(pumped: DataFrame, daily: DataFrame, wells) -> DataFrame:
-    """Pumped volume beside base level, NA, NO and FL per (ts, well) of chosen wells."""
-    wells = list(wells)
+def well_series(pumped: DataFrame, daily: DataFrame, wells=None) -> DataFrame:
+    """Pumped volume beside base level, NA, NO and FL per (ts, well) of the chosen
+    wells, by default of every real one."""
     p = (
-        pumped.filter(F.col("well").isin(wells))
+        select_keys(pumped, "well", wells)
         .groupBy("ts", "well")
         .agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("pumped"))
     )
-    lv = daily.filter(F.col("well").isin(wells)).select("ts", "well", "base_level", "na", "no", "fl")
+    lv = select_keys(daily, "well", wells).select("ts", "well", "base_level", "na", "no", "fl")
     has_na = lv.groupBy("well").agg(F.max(F.col("na").isNotNull().cast("int")).alias("_has_na"))
     lv = lv.join(has_na, "well", "left").withColumn(
         "level_line", F.when(F.col("_has_na") == 1, F.col("na")).otherwise(F.col("base_level"))

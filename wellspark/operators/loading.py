@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import combine_date_time, epoch_micros, parse_date_text
+from wellspark.functions.dates import combine_date_time, parse_date_text
 from wellspark.functions.notes import NOT_MEASURED, note_terms, phase_of, reading_status_of, reading_value_of
 from wellspark.functions.numbers import lab_result, locale_number, unit_reading
 from wellspark.functions.text import blank_to_null, collapse_ws, fold, ident, trim_ws
@@ -43,49 +43,22 @@ class Loaded:
     quarantine: DataFrame
 
 
-# Preference key of a record copy: upload time in microseconds, then sheet_id
-# (below 10**12), then row (below 10**7; a sheet holds at most 1,048,576 rows),
-# packed into one decimal(38,0) so the minimum is a hash aggregate with a
-# fixed-width buffer instead of a sort of every raw record.
-SHEET_SLOT = 10**7
-TIME_SLOT = 10**19
-
-
-def _decimal(value) -> F.Column:
-    return F.lit(str(value)).cast("decimal(38,0)")
-
-
-def copy_preference(uploaded_at: str = "uploaded_at", sheet_id: str = "sheet_id", row: str = "row") -> F.Column:
-    micros = F.coalesce(epoch_micros(uploaded_at), F.lit(0)).cast("decimal(38,0)")
-    return micros * _decimal(TIME_SLOT) + F.col(sheet_id).cast("decimal(38,0)") * _decimal(SHEET_SLOT) + F.col(row).cast("decimal(38,0)")
-
-
 def dedupe_records(records: DataFrame, data_cols: list[str], parsed: dict | None = None) -> DataFrame:
     """One row per distinct raw record, keeping its preferred copy's lineage.
 
-    The preferred copy (earliest upload, then smallest ``sheet_id``, then
-    ``row``) is one ``min`` of a packed decimal key, aggregated map-side; its
-    sheet and row are decoded from the key and the upload lineage is joined
-    back from the sheet table.  Adds ``copies``: how many raw records the kept
-    one stands for.
+    The preferred copy (earliest upload, then smallest ``sheet_id``, then ``row``)
+    is one ``min`` over a struct that carries the copy's lineage, aggregated
+    map-side.  Adds ``copies``: how many raw records the kept one stands for.
 
-    ``parsed`` maps output names to expressions of the data columns (such as
-    the parsed date).  They are evaluated inside the aggregation, before the
-    shuffle where the input is spread over every core, and as aggregate
-    outputs they keep validity filters from being pushed down into the scan.
+    ``parsed`` maps output names to expressions of the data columns (such as the
+    parsed date).  They are evaluated after the shuffle, once per distinct record;
+    being tied to ``copies`` keeps filters on them from being pushed below it,
+    where they would be parsed once per raw record.
     """
-    parsed = parsed or {}
-    lineage = records.select("sheet_id", *LINEAGE).dropDuplicates(["sheet_id"])
-    grouped = records.groupBy(*data_cols).agg(
-        F.min(copy_preference()).alias("_keep"), F.count(F.lit(1)).alias("copies"),
-        *[F.first(expr).alias(name) for name, expr in parsed.items()],
-    )
-    decoded = grouped.select(
-        (F.floor(F.col("_keep") / _decimal(SHEET_SLOT)) % _decimal(TIME_SLOT // SHEET_SLOT)).cast("bigint").alias("sheet_id"),
-        (F.col("_keep") % _decimal(SHEET_SLOT)).cast("int").alias("row"),
-        *data_cols, *parsed, "copies",
-    )
-    return decoded.join(lineage, "sheet_id", "left").select("sheet_id", "row", *LINEAGE, *data_cols, *parsed, "copies")
+    order = ["uploaded_at", "sheet_id", "row", "upload_id", "file_name", "sheet_name"]
+    kept = records.groupBy(*data_cols).agg(F.min(F.struct(*order)).alias("_keep"), F.count(F.lit(1)).alias("copies"))
+    kept = kept.withColumns({name: F.when(F.col("copies") > 0, expr) for name, expr in (parsed or {}).items()})
+    return kept.select(*[F.col(f"_keep.{c}") for c in ["sheet_id", "row", *LINEAGE]], *data_cols, *(parsed or {}), "copies")
 
 
 def _split(df: DataFrame, reason: F.Column, typed_cols: list, raw_cols: list[str], keep: bool = False) -> Loaded:

@@ -107,7 +107,9 @@ def bucket_of(ts: Column, rule: str) -> Column:
     months by their last day, all at 00:00 for days and above."""
     d = F.to_date(ts)
     if rule == "hour":
-        return F.date_trunc("hour", ts).cast("timestamp_ntz")
+        # Counted from midnight of the zone-less time: a session zone's clock changes play no part.
+        hours = F.floor(F.timestamp_diff("SECOND", d.cast("timestamp_ntz"), ts.cast("timestamp_ntz")) / 3600)
+        return F.timestamp_add("HOUR", hours, d.cast("timestamp_ntz"))
     if rule == "day":
         return d.cast("timestamp_ntz")
     if rule == "week":
@@ -165,52 +167,26 @@ def resample(df: DataFrame, rule: str = "day", agg: str = "mean", series=SERIES)
 def rolling_mean(df: DataFrame, n: int = 3, series=SERIES, value: str = "value") -> DataFrame:
     """``rolling``: mean of the non-null values among each row and the ``n - 1`` before it.
 
-    Computed from prefix sums rather than a window over each whole series: rows
-    are numbered and summed per (series, day) chunk, chunk offsets come from a
-    per-day summary, and the mean of the last ``n`` rows is the difference of
-    the prefix sums ``n`` rows apart, found by an equi-join on (series, row
-    number).  Sums are exact decimals, so the difference loses no precision.
+    A long series is not one task: its rows are numbered day by day, and the mean runs
+    over blocks of that numbering.  The last ``n - 1`` rows of a block also go to the
+    next one, so every row sees all rows of its window.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     series = list(series)
-    chunk = "_chunk_day"
-    exact = F.col(value).cast("decimal(38,12)")
-    d = df.withColumn(chunk, F.to_date("ts"))
-    within = Window.partitionBy(*series, chunk).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    d = (
-        d.withColumn("_pos", F.row_number().over(Window.partitionBy(*series, chunk).orderBy(*ORDER)))
-        .withColumn("_sum", F.coalesce(F.sum(exact).over(within), F.lit(0).cast("decimal(38,12)")))
-        .withColumn("_cnt", F.count(exact).over(within))
-    )
-    totals = d.groupBy(*series, chunk).agg(
-        F.count(F.lit(1)).alias("_rows_in"), F.coalesce(F.sum(exact), F.lit(0).cast("decimal(38,12)")).alias("_sum_in"),
-        F.count(exact).alias("_cnt_in"),
-    )
-    before = Window.partitionBy(*series).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *series, chunk,
-        F.coalesce(F.sum("_rows_in").over(before), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("_sum_in").over(before), F.lit(0).cast("decimal(38,12)")).alias("_sum_before"),
-        F.coalesce(F.sum("_cnt_in").over(before), F.lit(0)).alias("_cnt_before"),
-    )
-    prefix = d.join(offsets, [*series, chunk], "left").select(
-        "*",
-        (F.col("_rows_before") + F.col("_pos")).alias("_idx"),
-        (F.col("_sum_before") + F.col("_sum")).alias("_prefix_sum"),
-        (F.col("_cnt_before") + F.col("_cnt")).alias("_prefix_cnt"),
-    )
-    earlier = prefix.select(
-        *series, (F.col("_idx") + n).alias("_idx"),
-        F.col("_prefix_sum").alias("_earlier_sum"), F.col("_prefix_cnt").alias("_earlier_cnt"),
-    )
-    out = prefix.join(earlier, [*series, "_idx"], "left")
-    window_sum = F.col("_prefix_sum") - F.coalesce(F.col("_earlier_sum"), F.lit(0).cast("decimal(38,12)"))
-    window_cnt = F.col("_prefix_cnt") - F.coalesce(F.col("_earlier_cnt"), F.lit(0))
-    rolling = F.when(window_cnt > 0, (window_sum / window_cnt).cast("double"))
-    helpers = [chunk, "_pos", "_sum", "_cnt", "_rows_before", "_sum_before", "_cnt_before", "_idx",
-               "_prefix_sum", "_prefix_cnt", "_earlier_sum", "_earlier_cnt"]
-    return out.withColumn("rolling", rolling).drop(*helpers)
+    day, size = "_day", max(10_000, n)
+    d = df.withColumn(day, F.to_date("ts"))
+    in_day = F.row_number().over(Window.partitionBy(*series, day).orderBy(*ORDER))
+    before = Window.partitionBy(*series).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = d.groupBy(*series, day).count().select(*series, day, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_earlier"))
+    same_day = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in [*series, day]]
+    d = d.withColumn("_in_day", in_day).alias("l").join(offsets.alias("r"), same_day, "left").select("l.*", "r._earlier")
+    d = d.withColumn("_index", F.col("_earlier") + F.col("_in_day") - 1)
+    d = d.withColumn("_own", F.floor(F.col("_index") / size))
+    d = d.withColumn("_block", F.explode(F.array_distinct(F.array("_own", F.floor((F.col("_index") + n - 1) / size)))))
+    window = Window.partitionBy(*series, "_block").orderBy("_index").rowsBetween(-(n - 1), 0)
+    out = d.withColumn("rolling", F.avg(value).over(window)).where(F.col("_block") == F.col("_own"))
+    return out.drop(day, "_in_day", "_earlier", "_index", "_own", "_block")
 
 
 def encode_states(df: DataFrame, order: list[str] | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wellspark.operators import chemistry as ch
 from wellspark.operators import levels as lv
 from wellspark.operators.periods import filter_period
+from wellspark.operators.volumes import select_keys
 from wellspark.plans import inputs
-from wellspark.plans.level_jobs import chosen_wells, level_daily
+from wellspark.plans.level_jobs import level_daily
 from wellspark.plans.writing import write_loaded
 from wellspark.sources.tables import read_table
 
@@ -64,16 +65,15 @@ def compare_parameters(spark: SparkSession, base_dir: str, a: str = "pH", b: str
 
 def overlay_insitu_points(spark: SparkSession, base_dir: str, wells=None, parameter: str = "pH") -> DataFrame:
     """The chosen wells' series beside their own in-situ means."""
-    wells = wells if wells is not None else chosen_wells(spark, base_dir)
     series = lv.well_series(inputs.pumped(spark, base_dir), level_daily(spark, base_dir), wells)
     means = ch.insitu_by_point(inputs.field(spark, base_dir), parameter, wells)
-    return ch.overlay_insitu_points(series, means)
+    of_wells = means.join(series.select(F.col("well").alias("point")).distinct(), "point", "left_semi")
+    return ch.overlay_insitu_points(series, of_wells)
 
 
 def overlay_insitu_general(spark: SparkSession, base_dir: str, wells=None, parameter: str = "pH",
                            point: str | None = None) -> DataFrame:
     """The chosen wells' series beside the plant-wide in-situ mean."""
-    wells = wells if wells is not None else chosen_wells(spark, base_dir)
     series = lv.well_series(inputs.pumped(spark, base_dir), level_daily(spark, base_dir), wells)
     means = ch.insitu_general_mean(general(spark, base_dir), parameter, point)
     return ch.overlay_insitu_general(series, means)
@@ -102,11 +102,11 @@ def well_drilldown(spark: SparkSession, base_dir: str, wells=None, parameter: st
     the plant-wide mean of ``parameter``, the depth profile, and the field events
     of that reading as ``kind:label`` strings.
     """
-    wells = wells if wells is not None else chosen_wells(spark, base_dir)
-    daily = level_daily(spark, base_dir).filter(F.col("well").isin(list(wells)))
+    daily = select_keys(level_daily(spark, base_dir), "well", wells)
     series = lv.well_series(inputs.pumped(spark, base_dir), daily, wells)
     own = ch.insitu_by_point(inputs.field(spark, base_dir), parameter, wells).select(
         "ts", F.col("point").alias("well"), F.col("mean").alias("insitu_mean"))
+    own = own.join(series.select("well").distinct(), "well", "left_semi")
     plant = ch.insitu_general_mean(general(spark, base_dir), parameter).select("ts", F.col("mean").alias("general_mean"))
     profile = lv.well_column_profile(daily).select("ts", "well", "air", "thickness", "product_top", "lower_pump")
     events = lv.well_events(daily).groupBy("ts", "well").agg(

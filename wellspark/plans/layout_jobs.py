@@ -283,12 +283,13 @@ def detailed_insitu_analysis(spark: SparkSession, base_dir: str, wells=None, par
     period: per reading time, well and parameter, the mean of the numeric
     values, how many readings there were, and how many carried a remark.
     """
-    readings = Workbooks(spark, base_dir).measurements.filter(~is_summary_measurement("well"))
+    measured = Workbooks(spark, base_dir).measurements.filter(~is_summary_measurement("well"))
+    readings = measured
     if wells:
         readings = readings.filter(F.col("well").isin(list(wells)))
     if parameters:
         readings = readings.filter(F.lower(F.col("parameter")).isin([p.lower() for p in parameters]))
-    readings = filter_period(readings, period)
+    readings = filter_period(readings, period, source=measured)
     return readings.groupBy("ts", "well", "parameter").agg(
         F.avg("value").alias("mean"),
         F.count(F.lit(1)).cast("bigint").alias("readings"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.operators import levels as lv
 from wellspark.operators import loading
-from wellspark.operators.volumes import default_selection
 from wellspark.plans import inputs
 from wellspark.plans.writing import write_loaded
 
@@ -58,14 +57,8 @@ def latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return lv.latest_status(inputs.levels(spark, base_dir))
 
 
-def chosen_wells(spark: SparkSession, base_dir: str, k: int = 12) -> list[str]:
-    """The default well selection: the first ``k`` sorted real pumping wells."""
-    return [r[0] for r in default_selection(inputs.pumped(spark, base_dir), "well", k).collect()]
-
-
 def well_series(spark: SparkSession, base_dir: str, wells=None) -> DataFrame:
-    """Pumped volume beside level series for chosen wells (default selection)."""
-    wells = wells if wells is not None else chosen_wells(spark, base_dir)
+    """Pumped volume beside level series for the chosen wells (default all)."""
     return lv.well_series(inputs.pumped(spark, base_dir), level_daily(spark, base_dir), wells)
 
 

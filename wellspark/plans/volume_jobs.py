@@ -68,8 +68,13 @@ def level_vs_infiltration(spark: SparkSession, base_dir: str) -> DataFrame:
     return volumes.level_vs_infiltration(inputs.levels(spark, base_dir), inputs.infiltrated(spark, base_dir))
 
 
-def pumped_report_wide(spark: SparkSession, base_dir: str, wells: list[str], period="1m") -> DataFrame:
-    """The report as one column per well plus the cumulative column."""
+def pumped_report_wide(spark: SparkSession, base_dir: str, wells: list[str] | None = None, period="1m") -> DataFrame:
+    """The report as one column per well, in selection order, plus the cumulative column.
+
+    The default selection is that of ``pumped_report``: the first 12 wells by name.
+    """
+    if wells is None:
+        wells = [r.well for r in volumes.default_selection(inputs.pumped(spark, base_dir), "well").collect()]
     long = pumped_report(spark, base_dir, wells, period)
     return volumes.pivot_wide(long, "ts", "series", "volume", list(wells) + [volumes.CUMULATIVE]).select(
         "ts", *[F.col(f"`{w}`") for w in list(wells) + [volumes.CUMULATIVE]]

@@ -19,16 +19,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Deal the rows of a table that is read as a single split to all cores.
 
-    A few large files (one row group each) scan as a few tasks, and typing
-    parses every value, so such inputs are first redistributed round-robin.
-    A scan of many files already has enough partitions and is left alone.
+    Typing parses every value, which one task would do alone.  A single split is at
+    most ``spark.sql.files.maxPartitionBytes`` of file, so this never moves a large
+    table; tables of several splits are read as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() > 1:
         return df
-    return df.repartition(cores)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:

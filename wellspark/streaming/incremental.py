@@ -22,10 +22,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import parse_date_text
+from wellspark.functions.dates import epoch_micros, parse_date_text
 from wellspark.functions.text import ident
 from wellspark.operators import loading
 from wellspark.sources.tables import read_table, sheet_lineage
@@ -35,6 +36,8 @@ DATASETS = {
     "infiltrated": ("infiltration_log", loading.INFILTRATED_COLS),
     "levels": ("level_readings", loading.LEVEL_COLS),
 }
+# The watermark is kept in microseconds since 1970: text formats cut times to milliseconds.
+MARKER = "run_id string, last_uploaded_micros bigint, last_upload_id bigint"
 STATS = ["upload_id", "dataset", "read", "added", "duplicates", "quarantined"]
 
 
@@ -44,10 +47,15 @@ def content_key(cols: list[str]) -> F.Column:
 
 
 def committed_runs(spark: SparkSession, out_dir: str) -> list[dict]:
-    """The commit markers of finished runs (a handful of rows, one per run)."""
+    """The commit markers of finished runs (a handful of rows, one per run).
+
+    Only a missing folder means that nothing was loaded yet; other errors are raised.
+    """
     try:
-        marks = spark.read.json(f"{out_dir}/_commits")
-    except Exception:
+        marks = spark.read.schema(MARKER).json(f"{out_dir}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [r.asDict() for r in marks.collect()]
 
@@ -76,9 +84,8 @@ def _validity(dataset: str, records: DataFrame) -> DataFrame:
 def _new_uploads(spark: SparkSession, base_dir: str, runs: list[dict], until=None) -> DataFrame:
     uploads = read_table(spark, base_dir, "uploads", ["upload_id", "uploaded_at"])
     if runs:
-        last = max((r["last_uploaded_at"], r["last_upload_id"]) for r in runs)
-        after = F.struct("uploaded_at", "upload_id") > F.struct(
-            F.lit(last[0]).cast("timestamp_ntz"), F.lit(last[1]).cast("bigint"))
+        last = max((r["last_uploaded_micros"], r["last_upload_id"]) for r in runs)
+        after = F.struct(epoch_micros("uploaded_at"), "upload_id") > F.struct(*[F.lit(x).cast("bigint") for x in last])
         uploads = uploads.filter(after)
     if until is not None:
         uploads = uploads.filter(F.col("uploaded_at") <= F.lit(until).cast("timestamp_ntz"))
@@ -89,7 +96,7 @@ def append_new_uploads(spark: SparkSession, base_dir: str, out_dir: str, until=N
     """Run once: merge the uploads after the last commit (up to ``until``); return this run's counts."""
     runs = committed_runs(spark, out_dir)
     new = _new_uploads(spark, base_dir, runs, until).persist()
-    bound = new.agg(F.max(F.struct("uploaded_at", "upload_id")).alias("m")).first()["m"]
+    bound = new.agg(F.max(F.struct(epoch_micros("uploaded_at").alias("micros"), "upload_id")).alias("m")).first()["m"]
     if bound is None:
         new.unpersist()
         return spark.createDataFrame([], "upload_id bigint, dataset string, read bigint, added bigint, duplicates bigint, quarantined bigint")
@@ -121,9 +128,7 @@ def append_new_uploads(spark: SparkSession, base_dir: str, out_dir: str, until=N
         )
         stats.write.mode("overwrite").parquet(f"{out_dir}/_stats/run={run_id}/dataset={dataset}")
         tagged.unpersist()
-    marker = spark.createDataFrame(
-        [(run_id, bound["uploaded_at"], bound["upload_id"])], "run_id string, last_uploaded_at timestamp_ntz, last_upload_id bigint"
-    )
+    marker = spark.createDataFrame([(run_id, bound["micros"], bound["upload_id"])], MARKER)
     marker.coalesce(1).write.mode("overwrite").json(f"{out_dir}/_commits/run={run_id}")
     new.unpersist()
     return spark.read.parquet(f"{out_dir}/_stats/run={run_id}").select(*STATS)
