@@ -21,6 +21,7 @@ from wellspark.llm import (
     similar,
     spans,
 )
+from wellspark.llm.rows import numbered
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -57,14 +58,14 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's class of similar documents and its number of links."""
-    rows = _table(spark, base_dir, "documents").select("doc_id", "text").withColumn("row_id", F.monotonically_increasing_id())
+    rows = numbered(_table(spark, base_dir, "documents").select("doc_id", "text")).select("row_id", "document.*")
     return similar.join_similar(rows).select("doc_id", "class_id", "n_links", "stays")
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents of the training mixture, one row per epoch, with their tree path."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
-    rows = docs.withColumn("row_id", F.monotonically_increasing_id())
+    rows = numbered(docs).select("row_id", "document.*")
     picked = mixing.choose(rows)
     return picked.join(rows.select("row_id", "doc_id"), "row_id").select("doc_id", "epoch", "domain", "lang", "source", "tokens")
 

@@ -15,7 +15,11 @@ def text_of(docs: DataFrame) -> Column:
 
 def numbered(docs: DataFrame) -> DataFrame:
     """``row_id``, unique also among repeated rows and null ids, and the row itself as
-    ``document``, so that columns of any name pass through."""
+    ``document``, so that columns of any name pass through.
+
+    The numbers are written down with the rows: a later scan of the same files may be
+    split otherwise, and would number them anew.
+    """
     return stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")), "numbered-documents")
 
 
