@@ -144,11 +144,15 @@ def numeric_share(pruned: DataFrame, sample: int) -> DataFrame:
     )
 
 
+def numeric_columns(pruned: DataFrame, threshold: float = 0.6, sample: int = 60) -> DataFrame:
+    """``sheet_id, col`` of the mostly numeric columns, date columns excepted."""
+    candidates = pruned.filter(~is_date_name(F.col("name")))
+    return numeric_share(candidates, sample).filter(F.col("share") >= threshold).select("sheet_id", "col")
+
+
 def infer_numbers(pruned: DataFrame, threshold: float = 0.6, sample: int = 60) -> DataFrame:
     """Cells of mostly numeric columns (date columns excepted) as doubles."""
-    candidates = pruned.filter(~is_date_name(F.col("name")))
-    share = numeric_share(candidates, sample).filter(F.col("share") >= threshold)
-    values = candidates.join(share.select("sheet_id", "col"), ["sheet_id", "col"], "left_semi").select(
+    values = pruned.join(numeric_columns(pruned, threshold, sample), ["sheet_id", "col"], "left_semi").select(
         "sheet_id", "row", "col", "name", cell_number(F.col("text"), F.col("num")).alias("value")
     )
     has_value = values.groupBy("sheet_id", "col").agg(F.count("value").alias("n")).filter(F.col("n") > 0)
@@ -203,6 +207,31 @@ def without_calendar_columns(pruned: DataFrame, calendar: DataFrame) -> DataFram
     return pruned.join(calendar.select("sheet_id", "col"), ["sheet_id", "col"], "left_anti")
 
 
+def clean_table(pruned: DataFrame) -> DataFrame:
+    """Typed cells of generic tables, without the calendar columns of dated tables.
+
+    Date columns (by name, or chosen by ``pick_date_column``) hold ``ts``, mostly
+    numeric columns hold ``num``, and other columns keep what their cells hold.  Cells
+    that their column's type can't read are left out.
+    """
+    chosen = pick_date_column(pruned)
+    typed = (
+        without_calendar_columns(pruned, drop_calendar_columns(pruned, chosen))
+        .join(chosen.select("sheet_id", F.col("col").alias("date_col")), "sheet_id", "left")
+        .join(numeric_columns(pruned).withColumn("numeric", F.lit(True)), ["sheet_id", "col"], "left")
+    )
+    is_date = is_date_name(F.col("name")) | F.coalesce(F.col("col") == F.col("date_col"), F.lit(False))
+    kind = F.when(is_date, F.lit("date")).when(F.col("numeric"), F.lit("number")).otherwise(F.lit("as is"))
+    typed = typed.withColumn("kind", kind)
+    kept = F.col("kind") == "as is"
+    return typed.select(
+        "sheet_id", "row", "col", "name",
+        F.when(kept, F.col("text")).alias("text"),
+        F.when(kept, F.col("num")).when(F.col("kind") == "number", cell_number(F.col("text"), F.col("num"))).alias("num"),
+        F.when(kept, F.col("dt")).when(F.col("kind") == "date", cell_date(F.col("text"), F.col("dt"))).alias("ts"),
+    ).filter(F.coalesce(F.col("text").isNotNull() | F.col("num").isNotNull() | F.col("ts").isNotNull(), F.lit(False)))
+
+
 # Column roles: each role tries its token lists in order; a list matches a
 # column whose key (folded, letters and digits only) contains all its tokens.
 ROLE_RULES = [

@@ -98,21 +98,27 @@ PUMPED_OUT = ["sheet_id", "row", "file_name", "sheet_name", "ts", "well", "volum
               "meter_am_val", "meter_am_status", "meter_pm_val", "meter_pm_status"]
 
 
-def pumped_columns(kept: DataFrame) -> DataFrame:
-    """Typed pumped columns and the quarantine ``reason`` of kept raw records."""
-    ts = F.col("ts") if "ts" in kept.columns else parse_date_text("data")
-    typed = kept.select(
-        "sheet_id", "row", "file_name", "sheet_name", "upload_id", "uploaded_at", *PUMPED_COLS,
-        ts.alias("ts"),
+def _dated(records: DataFrame, date_text: str) -> DataFrame:
+    """Records with their date as ``ts``, unless they have it already."""
+    return records if "ts" in records.columns else records.select("*", parse_date_text(date_text).alias("ts"))
+
+
+def _reason(id_column: str, missing: str) -> F.Column:
+    """Why a record is set aside, or null."""
+    return F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col(id_column).isNull(), F.lit(missing))
+
+
+def pumped_columns(records: DataFrame) -> DataFrame:
+    """Raw records with their typed pumped columns and the quarantine ``reason``."""
+    return _dated(records, "data").select(
+        "*",
         ident("poco").alias("well"),
         locale_number("volume_bombeado").alias("volume"),
         locale_number("hidrometro_manha").alias("meter_am_val"),
         meter_status("hidrometro_manha").alias("meter_am_status"),
         locale_number("hidrometro_tarde").alias("meter_pm_val"),
         meter_status("hidrometro_tarde").alias("meter_pm_status"),
-    )
-    reason = F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col("well").isNull(), F.lit("missing_well"))
-    return typed.withColumn("reason", reason)
+    ).withColumn("reason", _reason("well", "missing_well"))
 
 
 def load_pumped(records: DataFrame, keep: bool = False) -> Loaded:
@@ -129,6 +135,18 @@ def outlet_by_well(records: DataFrame) -> DataFrame:
     return records.groupBy("sheet_id").agg(F.bool_and(ident("saida").isNull()).alias("_by_well"))
 
 
+def infiltrated_columns(records: DataFrame) -> DataFrame:
+    """Raw records with their outlet, volume and quarantine ``reason``.
+
+    ``records`` has the ``_by_well`` flag of ``outlet_by_well``.
+    """
+    return _dated(records, "data").select(
+        "*",
+        F.when(F.col("_by_well"), ident("poco")).otherwise(ident("saida")).alias("outlet"),
+        locale_number("volume_infiltrado").alias("volume"),
+    ).withColumn("reason", _reason("outlet", "missing_outlet"))
+
+
 def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None, keep: bool = False) -> Loaded:
     """Infiltrated volumes keyed by outlet.
 
@@ -138,15 +156,8 @@ def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None, k
     """
     well_sheets = well_sheets if well_sheets is not None else outlet_by_well(records)
     kept = dedupe_records(records, INFILTRATED_COLS, {"ts": parse_date_text("data")}).join(well_sheets, "sheet_id", "left")
-    typed = kept.select(
-        "sheet_id", "row", "file_name", "sheet_name", "upload_id", "uploaded_at", *INFILTRATED_COLS,
-        "ts",
-        F.when(F.col("_by_well"), ident("poco")).otherwise(ident("saida")).alias("outlet"),
-        locale_number("volume_infiltrado").alias("volume"),
-    )
-    reason = F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col("outlet").isNull(), F.lit("missing_outlet"))
     out = ["sheet_id", "row", "file_name", "sheet_name", "ts", "outlet", "volume"]
-    return _split(typed, reason, out, INFILTRATED_COLS, keep)
+    return _split(infiltrated_columns(kept), F.col("reason"), out, INFILTRATED_COLS, keep)
 
 
 def split_level_columns(df: DataFrame) -> DataFrame:
@@ -194,15 +205,17 @@ def dry_depth(df: DataFrame) -> DataFrame:
     return df.withColumn("dry_depth", F.coalesce(from_note, from_na))
 
 
+def level_keys(records: DataFrame) -> DataFrame:
+    """Raw level records with their time, well and quarantine ``reason``."""
+    keyed = _dated(records, "data").select("*", ident("poco").alias("well"))
+    return keyed.withColumn("reason", _reason("well", "missing_well"))
+
+
 def load_levels(records: DataFrame) -> Loaded:
     """Weekly levels: values, carried remarks, phase, note status and dry depth."""
-    kept = dedupe_records(records, LEVEL_COLS, {"ts": parse_date_text("data")}).select(
-        "sheet_id", "row", "file_name", "sheet_name", "upload_id", "uploaded_at", *LEVEL_COLS, "ts",
-        ident("poco").alias("well"),
-    )
-    reason = F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col("well").isNull(), F.lit("missing_well"))
-    tagged = kept.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = split_level_columns(tagged.filter(F.col("_reason").isNull()))
+    kept = dedupe_records(records, LEVEL_COLS, {"ts": parse_date_text("data")}).drop("copies")
+    tagged = level_keys(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = split_level_columns(tagged.filter(F.col("reason").isNull()).drop("reason"))
     carried = carry_remarks(
         valid, "well",
         ["na_remark", "no_remark", "fl_remark"],
@@ -210,42 +223,46 @@ def load_levels(records: DataFrame) -> Loaded:
         ["na_val", "no_val", "fl_val"],
     )
     typed = dry_depth(free_phase(note_columns(carried)))
-    quarantine = tagged.filter(F.col("_reason").isNotNull()).select(
-        "sheet_id", "row", F.col("_reason").alias("reason"), *LEVEL_COLS
-    )
+    quarantine = tagged.filter(F.col("reason").isNotNull()).select("sheet_id", "row", "reason", *LEVEL_COLS)
     return Loaded(typed, quarantine)
 
 
 LEVELS_OUT = ["sheet_id", "row", "ts", "well", "na_val", "na_status", "no_val", "no_status",
               "fl_val", "fl_status", "fl_phase", "obs_status", "dry_depth"]
+FIELD_OUT = ["sheet_id", "row", "ts", "point", "parameter", "value", "status"]
+LAB_OUT = ["sheet_id", "row", "ts", "parameter", "result_text", "value", "sample_no", "sample_id", "method", "unit", "cas"]
 
 
-def load_field_readings(records: DataFrame) -> Loaded:
-    """Probe readings as long measurements; repeated records are all kept.
+def field_columns(records: DataFrame) -> DataFrame:
+    """Raw probe records with their typed columns and the quarantine ``reason``.
 
     The date is parsed into its own column first, so combining it with the
     time of day reads that column instead of parsing again.
     """
-    dated = records.withColumn("_date", parse_date_text("data"))
-    typed = dated.select(
-        "sheet_id", "row", *FIELD_COLS,
-        combine_date_time(F.col("_date"), "hora").alias("ts"),
-        ident("ponto").alias("point"),
-        collapse_ws("parametro").alias("parameter"),
-        unit_reading("leitura").alias("value"),
-    ).withColumn(
-        "status",
-        F.when(F.col("value").isNotNull(), F.lit(None)).otherwise(blank_to_null("leitura")),
+    return (
+        records.withColumn("_date", parse_date_text("data"))
+        .select(
+            "*",
+            combine_date_time(F.col("_date"), "hora").alias("ts"),
+            ident("ponto").alias("point"),
+            collapse_ws("parametro").alias("parameter"),
+            unit_reading("leitura").alias("value"),
+        )
+        .drop("_date")
+        .withColumn("status", F.when(F.col("value").isNull(), blank_to_null("leitura")))
+        .withColumn("reason", _reason("point", "missing_point"))
     )
-    reason = F.when(F.col("ts").isNull(), F.lit("invalid_date")).when(F.col("point").isNull(), F.lit("missing_point"))
-    out = ["sheet_id", "row", "ts", "point", "parameter", "value", "status"]
-    return _split(typed, reason, out, FIELD_COLS, keep=True)
 
 
-def load_lab_results(records: DataFrame) -> Loaded:
-    """Laboratory results with the numeric value beside the raw text."""
-    typed = records.select(
-        "sheet_id", "row", *LAB_COLS,
+def load_field_readings(records: DataFrame) -> Loaded:
+    """Probe readings as long measurements; repeated records are all kept."""
+    return _split(field_columns(records), F.col("reason"), FIELD_OUT, FIELD_COLS, keep=True)
+
+
+def lab_columns(records: DataFrame) -> DataFrame:
+    """Raw laboratory records with their typed columns and the quarantine ``reason``."""
+    return records.select(
+        "*",
         parse_date_text("data_coleta").alias("ts"),
         trim_ws("parametro").alias("parameter"),
         blank_to_null("resultado").alias("result_text"),
@@ -255,11 +272,14 @@ def load_lab_results(records: DataFrame) -> Loaded:
         blank_to_null("metodo").alias("method"),
         blank_to_null("unidade").alias("unit"),
         blank_to_null("cas").alias("cas_number"),
-    )
-    reason = (
+    ).withColumn(
+        "reason",
         F.when(F.col("ts").isNull(), F.lit("invalid_date"))
-        .when(F.col("parameter").isNull() | (F.col("parameter") == ""), F.lit("missing_parameter"))
+        .when(F.col("parameter").isNull() | (F.col("parameter") == ""), F.lit("missing_parameter")),
     )
-    out = ["sheet_id", "row", "ts", "parameter", "result_text", "value", "sample_no", "sample_id",
-           "method", "unit", F.col("cas_number").alias("cas")]
-    return _split(typed, reason, out, LAB_COLS, keep=True)
+
+
+def load_lab_results(records: DataFrame) -> Loaded:
+    """Laboratory results with the numeric value beside the raw text."""
+    out = [F.col("cas_number").alias("cas") if c == "cas" else c for c in LAB_OUT]
+    return _split(lab_columns(records), F.col("reason"), out, LAB_COLS, keep=True)

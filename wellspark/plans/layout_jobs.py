@@ -13,10 +13,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspark.functions.text import fold
 from wellspark.operators import ingest, layouts
 from wellspark.operators.chemistry import is_summary_measurement
 from wellspark.operators.periods import filter_period
 from wellspark.plans import inputs
+from wellspark.plans.writing import write_table
+from wellspark.session import fresh_dir
 from wellspark.sources.tables import read_table, sheet_lineage, sheets, uploads
 
 RECORD_TABLES = (("pumped", "pumping_log"), ("infiltrated", "infiltration_log"), ("levels", "level_readings"),
@@ -30,6 +33,15 @@ class Workbooks:
         self.spark = spark
         self.base_dir = base_dir
 
+    def stage(self, *names: str) -> None:
+        """Write these tables and read the written ones from here on.
+
+        For jobs whose later steps read them many times: each step then has a short plan.
+        """
+        folder = fresh_dir(self.spark, "workbook-tables")
+        for name in names:
+            setattr(self, name, write_table(self.spark, getattr(self, name), name, folder))
+
     @cached_property
     def cells(self) -> DataFrame:
         return inputs.shared(read_table(self.spark, self.base_dir, "cells", ["sheet_id", "row", "col", "text", "num", "dt"]))
@@ -90,9 +102,42 @@ class Workbooks:
     def profile(self) -> DataFrame:
         return ingest.sheet_profile(self.sheets, self.cells)
 
+    def cells_named(self, name: str) -> DataFrame:
+        """The cells of sheets with this folded name."""
+        named = self.sheets.filter(fold("sheet_name") == name)
+        return self.cells.join(named.select("sheet_id"), "sheet_id", "left_semi")
+
+    @cached_property
+    def named_blocks(self) -> DataFrame:
+        """Level blocks of the sheets that are named as level sheets."""
+        return inputs.shared(layouts.level_blocks(self.cells_named(ingest.LEVEL_SHEET)))
+
+    @cached_property
+    def named_matrix(self) -> DataFrame:
+        """Level matrices of the sheets that are named as level sheets or start like one."""
+        by_content = self.cells.join(ingest.level_content_sheets(self.cells), "sheet_id", "left_semi")
+        other = self.sheets.filter(fold("sheet_name") != ingest.LEVEL_SHEET).select("sheet_id")
+        chosen = self.cells_named(ingest.LEVEL_SHEET).unionByName(by_content.join(other, "sheet_id", "left_semi"))
+        return inputs.shared(layouts.level_matrix(chosen))
+
+    @cached_property
+    def named_stacked(self) -> DataFrame:
+        """Stacked blocks of the sheets that are named as in-situ sheets."""
+        return inputs.shared(layouts.insitu_blocks(self.cells_named(ingest.INSITU_SHEET)))
+
     @cached_property
     def layout(self) -> DataFrame:
-        return inputs.shared(ingest.detect_layout(self.sheets, self.cells, self.blocks, self.matrix, self.stacked))
+        return inputs.shared(ingest.detect_layout(self.sheets, self.cells, self.named_blocks, self.named_matrix,
+                                                  self.named_stacked))
+
+    @cached_property
+    def data_sheets(self) -> DataFrame:
+        """The layout of the sheets that are no charts."""
+        return inputs.shared(self.layout.join(self.skipped.select("sheet_id"), "sheet_id", "left_anti"))
+
+    def readable(self, *names: str) -> DataFrame:
+        """``sheet_id`` of the data sheets with one of these layouts."""
+        return self.data_sheets.filter(F.col("layout").isin(*names)).select("sheet_id")
 
     @cached_property
     def skipped(self) -> DataFrame:
@@ -114,10 +159,10 @@ class Workbooks:
             return df.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("layout", F.lit(name))
 
         counts = (
-            per(self.blocks, "level_blocks")
-            .unionByName(per(self.matrix, "level_matrix"))
-            .unionByName(per(self.matrix, "level_content"))
-            .unionByName(per(self.stacked, "insitu_blocks"))
+            per(self.named_blocks, "level_blocks")
+            .unionByName(per(self.named_matrix, "level_matrix"))
+            .unionByName(per(self.named_matrix, "level_content"))
+            .unionByName(per(self.named_stacked, "insitu_blocks"))
             .unionByName(per(self.table.select("sheet_id", "row").distinct(), "generic"))
         )
         return self.layout.join(counts, ["sheet_id", "layout"]).select("sheet_id", "rows")
@@ -295,21 +340,3 @@ def detailed_insitu_analysis(spark: SparkSession, base_dir: str, wells=None, par
         F.count(F.lit(1)).cast("bigint").alias("readings"),
         F.count("status").cast("bigint").alias("remarks"),
     )
-
-
-def ingest_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One pass over every readable upload: per dataset, the sheets loaded and records read.
-
-    Sheets held as records count their records; sheets held as cells are routed
-    by name, read by their layout and counted by extracted records.
-    """
-    wb = Workbooks(spark, base_dir)
-    report = wb.report.filter((F.col("outcome") == "loaded") & F.col("sheet_id").isNotNull())
-    recorded = wb.recorded.select("sheet_id", F.col("dataset").alias("record_dataset"))
-    tagged = report.join(wb.routes, "sheet_id", "left").join(recorded, "sheet_id", "left")
-    dataset = F.coalesce(F.col("record_dataset"), F.col("dataset"))
-    return tagged.groupBy(dataset.alias("dataset")).agg(
-        F.countDistinct("upload_id").cast("bigint").alias("files"),
-        F.count(F.lit(1)).cast("bigint").alias("sheets"),
-        F.sum("rows").cast("bigint").alias("records"),
-    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.operators import levels as lv
-from wellspark.operators import loading
+from wellspark.operators import drawdown, loading
 from wellspark.plans import inputs
 from wellspark.plans.writing import write_loaded
 
@@ -62,6 +62,11 @@ def well_series(spark: SparkSession, base_dir: str, wells=None) -> DataFrame:
     return lv.well_series(inputs.pumped(spark, base_dir), level_daily(spark, base_dir), wells)
 
 
+def pumping_between_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per well and depth reading, the previous reading and the volume pumped in between."""
+    return drawdown.pumping_between_levels(level_daily(spark, base_dir), inputs.pumped(spark, base_dir))
+
+
 def prepare_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed levels table (values, carried remarks, phase, note status, dry depth) without writing it."""
     return inputs.levels(spark, base_dir)

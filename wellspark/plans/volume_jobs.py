@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import month_label
 from wellspark.functions.numbers import locale_number
 from wellspark.operators.chemistry import is_summary_volume
-from wellspark.operators import volumes
+from wellspark.operators import loading, volumes
 from wellspark.operators.periods import filter_period
 from wellspark.plans import inputs
 from wellspark.plans.writing import write_loaded
-from wellspark.sources.tables import read_table, sheet_lineage
+from wellspark.sources.tables import read_table, records_with_lineage
 
 
 def load_pumped(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,26 +97,31 @@ def approx_active_wells_by_month(spark: SparkSession, base_dir: str, lg_k: int =
 
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records set aside by the five typed loads, per upload, dataset and reason.
+    """Raw records that the five typed loads can't use, per upload, dataset and reason.
 
     Tells a data team which files carry unusable dates or missing ids before the
-    reports are read.
+    reports are read.  A record repeated in a later file counts for that file too.
     """
-    loads = {
-        "pumped": inputs.pumped_loaded(spark, base_dir),
-        "infiltrated": inputs.infiltrated_loaded(spark, base_dir),
-        "levels": inputs.levels_loaded(spark, base_dir),
-        "measurements": inputs.field_loaded(spark, base_dir),
-        "lab": inputs.lab_loaded(spark, base_dir),
+
+    def raw(table: str, columns: list[str]) -> DataFrame:
+        return records_with_lineage(spark, base_dir, table, columns)
+
+    infiltration = raw("infiltration_log", loading.INFILTRATED_COLS)
+    tagged = {
+        "pumped": loading.pumped_columns(raw("pumping_log", loading.PUMPED_COLS)),
+        "infiltrated": loading.infiltrated_columns(
+            infiltration.join(loading.outlet_by_well(infiltration), "sheet_id", "left")),
+        "levels": loading.level_keys(raw("level_readings", loading.LEVEL_COLS)),
+        "measurements": loading.field_columns(raw("field_readings", loading.FIELD_COLS)),
+        "lab": loading.lab_columns(raw("lab_results", loading.LAB_COLS)),
     }
-    parts = [loaded.quarantine.select("sheet_id", "reason", F.lit(name).alias("dataset")) for name, loaded in loads.items()]
-    quarantined = parts[0]
-    for part in parts[1:]:
-        quarantined = quarantined.unionByName(part)
-    lineage = sheet_lineage(spark, base_dir).select("sheet_id", "upload_id", "file_name")
-    return quarantined.join(lineage, "sheet_id", "left").groupBy("upload_id", "file_name", "dataset", "reason").agg(
-        F.count(F.lit(1)).cast("bigint").alias("records")
-    )
+    counts = [
+        records.filter(F.col("reason").isNotNull())
+        .groupBy("upload_id", "file_name", F.lit(name).alias("dataset"), "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+        for name, records in tagged.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def prepare_pumped(spark: SparkSession, base_dir: str) -> DataFrame:
