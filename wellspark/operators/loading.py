@@ -41,6 +41,12 @@ class Loaded:
 
     typed: DataFrame
     quarantine: DataFrame
+    kept: DataFrame | None = None
+
+    def release(self) -> None:
+        """Free the rows kept for both tables, once they are written."""
+        if self.kept is not None:
+            self.kept.unpersist()
 
 
 def dedupe_records(records: DataFrame, data_cols: list[str], parsed: dict | None = None) -> DataFrame:
@@ -75,7 +81,7 @@ def _split(df: DataFrame, reason: F.Column, typed_cols: list, raw_cols: list[str
     quarantine = tagged.filter(F.col("_reason").isNotNull()).select(
         "sheet_id", "row", F.col("_reason").alias("reason"), *raw_cols
     )
-    return Loaded(typed, quarantine)
+    return Loaded(typed, quarantine, tagged if keep else None)
 
 
 def meter_status(c) -> F.Column:
@@ -156,8 +162,7 @@ def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None, k
     """
     well_sheets = well_sheets if well_sheets is not None else outlet_by_well(records)
     kept = dedupe_records(records, INFILTRATED_COLS, {"ts": parse_date_text("data")}).join(well_sheets, "sheet_id", "left")
-    out = ["sheet_id", "row", "file_name", "sheet_name", "ts", "outlet", "volume"]
-    return _split(infiltrated_columns(kept), F.col("reason"), out, INFILTRATED_COLS, keep)
+    return _split(infiltrated_columns(kept), F.col("reason"), INFILTRATED_OUT, INFILTRATED_COLS, keep)
 
 
 def split_level_columns(df: DataFrame) -> DataFrame:
@@ -211,22 +216,34 @@ def level_keys(records: DataFrame) -> DataFrame:
     return keyed.withColumn("reason", _reason("well", "missing_well"))
 
 
-def load_levels(records: DataFrame) -> Loaded:
-    """Weekly levels: values, carried remarks, phase, note status and dry depth."""
-    kept = dedupe_records(records, LEVEL_COLS, {"ts": parse_date_text("data")}).drop("copies")
-    tagged = level_keys(kept).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = split_level_columns(tagged.filter(F.col("reason").isNull()).drop("reason"))
+def level_columns(records: DataFrame) -> DataFrame:
+    """What a level record says by itself: values, remarks, note terms and dry depth."""
+    return dry_depth(note_columns(split_level_columns(records)))
+
+
+def carried_levels(records: DataFrame) -> DataFrame:
+    """Level records with the remarks carried along their well, and the phase these give."""
     carried = carry_remarks(
-        valid, "well",
+        records, "well",
         ["na_remark", "no_remark", "fl_remark"],
         ["na_status", "no_status", "fl_status"],
         ["na_val", "no_val", "fl_val"],
     )
-    typed = dry_depth(free_phase(note_columns(carried)))
+    return free_phase(carried)
+
+
+def load_levels(records: DataFrame, keep: bool = False) -> Loaded:
+    """Weekly levels: values, carried remarks, phase, note status and dry depth."""
+    kept = dedupe_records(records, LEVEL_COLS, {"ts": parse_date_text("data")}).drop("copies")
+    tagged = level_keys(kept)
+    if keep:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    typed = carried_levels(level_columns(tagged.filter(F.col("reason").isNull()).drop("reason")))
     quarantine = tagged.filter(F.col("reason").isNotNull()).select("sheet_id", "row", "reason", *LEVEL_COLS)
-    return Loaded(typed, quarantine)
+    return Loaded(typed, quarantine, tagged if keep else None)
 
 
+INFILTRATED_OUT = ["sheet_id", "row", "file_name", "sheet_name", "ts", "outlet", "volume"]
 LEVELS_OUT = ["sheet_id", "row", "ts", "well", "na_val", "na_status", "no_val", "no_status",
               "fl_val", "fl_status", "fl_phase", "obs_status", "dry_depth"]
 FIELD_OUT = ["sheet_id", "row", "ts", "point", "parameter", "value", "status"]
@@ -254,9 +271,9 @@ def field_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def load_field_readings(records: DataFrame) -> Loaded:
+def load_field_readings(records: DataFrame, keep: bool = False) -> Loaded:
     """Probe readings as long measurements; repeated records are all kept."""
-    return _split(field_columns(records), F.col("reason"), FIELD_OUT, FIELD_COLS, keep=True)
+    return _split(field_columns(records), F.col("reason"), FIELD_OUT, FIELD_COLS, keep)
 
 
 def lab_columns(records: DataFrame) -> DataFrame:
@@ -279,7 +296,7 @@ def lab_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def load_lab_results(records: DataFrame) -> Loaded:
+def load_lab_results(records: DataFrame, keep: bool = False) -> Loaded:
     """Laboratory results with the numeric value beside the raw text."""
     out = [F.col("cas_number").alias("cas") if c == "cas" else c for c in LAB_OUT]
-    return _split(lab_columns(records), F.col("reason"), out, LAB_COLS, keep=True)
+    return _split(lab_columns(records), F.col("reason"), out, LAB_COLS, keep)

@@ -17,12 +17,12 @@ from wellspark.sources.tables import read_table
 
 def load_field_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type probe readings into long measurements; write them and their quarantine."""
-    return write_loaded(spark, inputs.field_loaded(spark, base_dir), "measurements", out_dir)
+    return write_loaded(spark, inputs.field_loaded(spark, base_dir, keep=True), "measurements", out_dir)
 
 
 def load_lab_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type laboratory results; write them and the rows set aside."""
-    return write_loaded(spark, inputs.lab_loaded(spark, base_dir), "lab", out_dir)
+    return write_loaded(spark, inputs.lab_loaded(spark, base_dir, keep=True), "lab", out_dir)
 
 
 def scopes(spark: SparkSession, base_dir: str) -> DataFrame:

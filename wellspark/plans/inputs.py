@@ -25,18 +25,18 @@ def infiltrated_loaded(spark: SparkSession, base_dir: str, keep: bool = False) -
     return loading.load_infiltrated(records, keep=keep)
 
 
-def levels_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:
-    return loading.load_levels(records_with_lineage(spark, base_dir, "level_readings", loading.LEVEL_COLS))
+def levels_loaded(spark: SparkSession, base_dir: str, keep: bool = False) -> loading.Loaded:
+    return loading.load_levels(records_with_lineage(spark, base_dir, "level_readings", loading.LEVEL_COLS), keep)
 
 
-def field_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:
+def field_loaded(spark: SparkSession, base_dir: str, keep: bool = False) -> loading.Loaded:
     raw = read_table(spark, base_dir, "field_readings", ["sheet_id", "row", *loading.FIELD_COLS])
-    return loading.load_field_readings(spread(raw))
+    return loading.load_field_readings(spread(raw), keep)
 
 
-def lab_loaded(spark: SparkSession, base_dir: str) -> loading.Loaded:
+def lab_loaded(spark: SparkSession, base_dir: str, keep: bool = False) -> loading.Loaded:
     raw = read_table(spark, base_dir, "lab_results", ["sheet_id", "row", *loading.LAB_COLS])
-    return loading.load_lab_results(spread(raw))
+    return loading.load_lab_results(spread(raw), keep)
 
 
 def shared(df: DataFrame) -> DataFrame:

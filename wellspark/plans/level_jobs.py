@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.operators import levels as lv
@@ -12,9 +14,8 @@ from wellspark.plans.writing import write_loaded
 
 def load_levels(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type, de-duplicate and enrich level readings; write the table and its quarantine."""
-    loaded = inputs.levels_loaded(spark, base_dir)
-    loaded = loading.Loaded(loaded.typed.select(*loading.LEVELS_OUT), loaded.quarantine)
-    return write_loaded(spark, loaded, "levels", out_dir)
+    loaded = inputs.levels_loaded(spark, base_dir, keep=True)
+    return write_loaded(spark, replace(loaded, typed=loaded.typed.select(*loading.LEVELS_OUT)), "levels", out_dir)
 
 
 def carry_status_forward(spark: SparkSession, base_dir: str) -> DataFrame:

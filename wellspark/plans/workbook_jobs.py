@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,14 +82,13 @@ def ingest_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     pumped = records("pumping_log", loading.PUMPED_COLS, sheet_records.pumped_records(of("pumped"), wb.roles))
     infiltrated = records("infiltration_log", loading.INFILTRATED_COLS,
                           sheet_records.infiltrated_records(of("infiltrated"), wb.roles))
-    levels = loading.load_levels(records("level_readings", loading.LEVEL_COLS, depths))
+    levels = loading.load_levels(records("level_readings", loading.LEVEL_COLS, depths), keep=True)
     lab_cells = layouts.lab_table(wb.cells, wb.sheets)
 
     written = {
         "pumped": write_loaded(spark, loading.load_pumped(pumped, keep=True), "pumped", out_dir),
         "infiltrated": write_loaded(spark, loading.load_infiltrated(infiltrated, keep=True), "infiltrated", out_dir),
-        "levels": write_loaded(
-            spark, loading.Loaded(levels.typed.select(*loading.LEVELS_OUT), levels.quarantine), "levels", out_dir),
+        "levels": write_loaded(spark, replace(levels, typed=levels.typed.select(*loading.LEVELS_OUT)), "levels", out_dir),
         "insitu": write_table(
             spark, inputs.field(spark, base_dir).unionByName(_measurements(wb)), "measurements", out_dir),
         "lab": write_table(

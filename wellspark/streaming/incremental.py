@@ -3,19 +3,22 @@
 Each run takes the uploads after the last committed one, in
 ``(uploaded_at, upload_id)`` order, and for every dataset:
 
-* tags each raw record with a content key (a SHA-256 of its raw text, nulls
-  included) and its validity under the load rules;
-* counts as duplicates the valid records whose content was already kept by a
-  committed run, or that repeat an earlier copy of the same run;
-* writes the first valid copy of each new content to ``<dataset>/run=<id>``,
-  the invalid records to ``<dataset>_quarantine/run=<id>``, and the counts per
-  upload to ``_stats/run=<id>``.
+* types each raw record by the load rules and tags it with a content key (a
+  SHA-256 of its raw text, nulls included);
+* counts as duplicates the valid records whose content came before, in a committed
+  run or in an earlier copy of the same run.  A copy that was set aside counts
+  too: as in the load jobs, the first copy decides what becomes of a record;
+* writes the typed rows of new records to ``<dataset>/run=<id>``, the invalid
+  records to ``<dataset>_quarantine/run=<id>``, and the counts per upload to
+  ``_stats/run=<id>``.
 
 Only after all writes succeed does the run write its commit marker
 ``_commits/run=<id>`` holding the new watermark.  Readers see committed runs
 only, so a failed run leaves nothing visible and a rerun starts from the last
-commit.  The typed tables are the load rules applied to the kept records of all
-committed runs, so any split of the uploads into runs gives the same tables.
+commit.  Any split of the uploads into runs gives the load jobs' tables.
+
+Level remarks are carried along a well when the table is read: a late reading
+changes the remarks of the well's later ones, whichever run brought them.
 """
 
 from __future__ import annotations
@@ -26,8 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import epoch_micros, parse_date_text
-from wellspark.functions.text import ident
+from wellspark.functions.dates import epoch_micros
 from wellspark.operators import loading
 from wellspark.sources.tables import read_table, sheet_lineage
 
@@ -38,6 +40,9 @@ DATASETS = {
 }
 # The watermark is kept in microseconds since 1970: text formats cut times to milliseconds.
 MARKER = "run_id string, last_uploaded_micros bigint, last_upload_id bigint"
+# A level record before remarks are carried along its well.
+LEVEL_RECORD = ["sheet_id", "row", "ts", "well", "na_val", "na_remark", "no_val", "no_remark", "fl_val", "fl_remark",
+                "obs_phase", "obs_status", "dry_depth"]
 STATS = ["upload_id", "dataset", "read", "added", "duplicates", "quarantined"]
 
 
@@ -64,21 +69,24 @@ def _paths(out_dir: str, folder: str, runs: list[dict]) -> list[str]:
     return [f"{out_dir}/{folder}/run={r['run_id']}" for r in runs]
 
 
-def _read_runs(spark: SparkSession, out_dir: str, folder: str, runs: list[dict]) -> DataFrame | None:
-    paths = _paths(out_dir, folder, runs)
-    return spark.read.parquet(*paths) if paths else None
+def _read_runs(spark: SparkSession, out_dir: str, folder: str, runs: list[dict]) -> DataFrame:
+    return spark.read.parquet(*_paths(out_dir, folder, runs))
 
 
-def _validity(dataset: str, records: DataFrame) -> DataFrame:
-    """Add ``valid`` (the load rules' date and key checks) and ``_by_well`` for outlets."""
-    ts = parse_date_text("data")
+def _tagged(dataset: str, records: DataFrame) -> DataFrame:
+    """Records with the load rules' quarantine ``reason`` and what it is judged by."""
+    if dataset == "pumped":
+        return loading.pumped_columns(records)
     if dataset == "infiltrated":
-        records = records.join(loading.outlet_by_well(records), "sheet_id", "left")
-        key = F.when(F.col("_by_well"), ident("poco")).otherwise(ident("saida"))
-    else:
-        records = records.withColumn("_by_well", F.lit(None).cast("boolean"))
-        key = ident("poco")
-    return records.withColumn("valid", ts.isNotNull() & key.isNotNull())
+        return loading.infiltrated_columns(records.join(loading.outlet_by_well(records), "sheet_id", "left"))
+    return loading.level_keys(records)
+
+
+def _typed(dataset: str, records: DataFrame) -> DataFrame:
+    """The columns to store of valid tagged records."""
+    if dataset == "levels":
+        return loading.level_columns(records).select(*LEVEL_RECORD, "record_key")
+    return records.select(*(loading.PUMPED_OUT if dataset == "pumped" else loading.INFILTRATED_OUT), "record_key")
 
 
 def _new_uploads(spark: SparkSession, base_dir: str, runs: list[dict], until=None) -> DataFrame:
@@ -104,27 +112,23 @@ def append_new_uploads(spark: SparkSession, base_dir: str, out_dir: str, until=N
     lineage = sheet_lineage(spark, base_dir).join(new.select("upload_id"), "upload_id", "left_semi")
     for dataset, (table, cols) in DATASETS.items():
         raw = read_table(spark, base_dir, table, ["sheet_id", "row", *cols]).join(lineage, "sheet_id")
-        tagged = _validity(dataset, raw).withColumn("record_key", content_key(cols))
+        tagged = _tagged(dataset, raw).withColumn("record_key", content_key(cols))
         order = F.struct("uploaded_at", "upload_id", "sheet_id", "row")
-        first = tagged.filter("valid").groupBy("record_key").agg(F.min(order).alias("_first"))
-        kept_before = _read_runs(spark, out_dir, dataset, runs)
-        tagged = tagged.join(first, "record_key", "left").withColumn("_is_first", F.col("_first") == order)
-        if kept_before is not None:
-            seen = kept_before.select("record_key").distinct().withColumn("_seen", F.lit(True))
-            tagged = tagged.join(seen, "record_key", "left")
-        else:
-            tagged = tagged.withColumn("_seen", F.lit(None).cast("boolean"))
-        added = F.col("valid") & F.coalesce(F.col("_is_first"), F.lit(False)) & F.col("_seen").isNull()
-        tagged = tagged.withColumn("_added", added).persist()
-        keep_cols = ["sheet_id", "row", "upload_id", "uploaded_at", "file_name", "sheet_name", *cols, "record_key", "_by_well"]
-        tagged.filter("_added").select(*keep_cols).write.mode("overwrite").parquet(f"{out_dir}/{dataset}/run={run_id}")
-        tagged.filter(~F.col("valid")).select("sheet_id", "row", "upload_id", *cols).write.mode("overwrite").parquet(
-            f"{out_dir}/{dataset}_quarantine/run={run_id}")
+        first = tagged.groupBy("record_key").agg(F.min(order).alias("_first"))
+        if runs:
+            before = [_read_runs(spark, out_dir, name, runs).select("record_key") for name in (dataset, f"{dataset}_quarantine")]
+            first = first.join(before[0].unionByName(before[1]), "record_key", "left_anti")
+        tagged = tagged.join(first, "record_key", "left")
+        valid, new_content = F.col("reason").isNull(), F.coalesce(F.col("_first") == order, F.lit(False))
+        tagged = tagged.withColumn("_added", valid & new_content).persist()
+        _typed(dataset, tagged.filter("_added")).write.parquet(f"{out_dir}/{dataset}/run={run_id}")
+        aside = tagged.filter(~valid).select("sheet_id", "row", "upload_id", "reason", *cols, "record_key")
+        aside.write.parquet(f"{out_dir}/{dataset}_quarantine/run={run_id}")
         stats = tagged.groupBy("upload_id").agg(
             F.count(F.lit(1)).alias("read"),
             F.count_if("_added").alias("added"),
-            F.count_if(F.col("valid") & ~F.col("_added")).alias("duplicates"),
-            F.count_if(~F.col("valid")).alias("quarantined"),
+            F.count_if(valid & ~F.col("_added")).alias("duplicates"),
+            F.count_if(~valid).alias("quarantined"),
         )
         stats.write.mode("overwrite").parquet(f"{out_dir}/_stats/run={run_id}/dataset={dataset}")
         tagged.unpersist()
@@ -141,15 +145,7 @@ def run_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.option("basePath", f"{out_dir}/_stats").parquet(*paths).select(*STATS)
 
 
-def kept_records(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
-    return _read_runs(spark, out_dir, dataset, committed_runs(spark, out_dir))
-
-
 def read_typed(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
-    """The typed table of a dataset from the kept records of all committed runs."""
-    kept = kept_records(spark, out_dir, dataset)
-    if dataset == "pumped":
-        return loading.load_pumped(kept).typed
-    if dataset == "infiltrated":
-        return loading.load_infiltrated(kept, kept.select("sheet_id", "_by_well").distinct()).typed
-    return loading.load_levels(kept).typed.select(*loading.LEVELS_OUT)
+    """The typed table of a dataset as of the last committed run."""
+    typed = _read_runs(spark, out_dir, dataset, committed_runs(spark, out_dir)).drop("record_key")
+    return loading.carried_levels(typed).select(*loading.LEVELS_OUT) if dataset == "levels" else typed

@@ -1,13 +1,15 @@
 """Continuous load of pumping records.
 
-Records arrive as Parquet files in any order and batch size.  The stream keeps,
-per distinct raw record, its preferred copy (earliest upload, then smallest
-``sheet_id``, then ``row``) in Structured Streaming state; a copy that arrives
-later but is preferred replaces the earlier one.  Each micro-batch writes the
-records whose preferred copy changed into its own folder of an append-only log
-(``updates/batch_id=N``), overwriting that folder if the batch is replayed, so
-every batch lands exactly once.  The typed table is the newest log entry per
-record; invalid records go to a quarantine log the same way.
+Records arrive as Parquet files in any order and batch size.  Each micro-batch
+types its distinct records and writes them into its own folder of an append-only
+log (``updates/batch_id=N``), overwriting that folder if the batch is replayed, so
+every batch lands exactly once.  Invalid records go to a quarantine log the same
+way.
+
+The typed table is the preferred copy (earliest upload, then smallest ``sheet_id``,
+then ``row``) of each record in the log, chosen when the table is read: a preferred
+copy may arrive long after another.  So the stream keeps no state between batches,
+and its memory doesn't grow with the history.
 """
 
 from __future__ import annotations
@@ -18,27 +20,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wellspark.operators import loading
 
+
 def raw_schema(spark: SparkSession, source_dir: str, glob: str):
     """The record table's schema, fixed when the stream starts."""
     return spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
 
 
-def _typed_batch(batch: DataFrame) -> DataFrame:
-    """Typed columns and the quarantine reason of the preferred copies in a batch."""
-    kept = batch.select(
-        *loading.PUMPED_COLS,
-        F.col("_keep.sheet_id").alias("sheet_id"), F.col("_keep.row").alias("row"),
-        F.col("_keep.upload_id").alias("upload_id"), F.col("_keep.uploaded_at").alias("uploaded_at"),
-        F.col("_keep.file_name").alias("file_name"), F.col("_keep.sheet_name").alias("sheet_name"),
-    )
-    return loading.pumped_columns(kept)
-
-
 def write_batch(out_dir: str):
     """The foreachBatch writer: one idempotent folder per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = _typed_batch(batch).persist()
+        typed = loading.pumped_columns(loading.dedupe_records(batch, loading.PUMPED_COLS)).persist()
         valid = typed.filter(F.col("reason").isNull()).drop("reason")
         invalid = typed.filter(F.col("reason").isNotNull())
         valid.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
@@ -55,31 +47,28 @@ def start(spark: SparkSession, source_dir: str, lineage: DataFrame, out_dir: str
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     records = reader.parquet(source_dir).select("sheet_id", "row", *loading.PUMPED_COLS)
-    with_lineage = records.join(lineage, "sheet_id", "left")
-    preferred = with_lineage.groupBy(*loading.PUMPED_COLS).agg(
-        F.min(F.struct("uploaded_at", "sheet_id", "row", "upload_id", "file_name", "sheet_name")).alias("_keep")
-    )
     writer = (
-        preferred.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        records.join(lineage, "sheet_id", "left")
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch(out_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _latest(log: DataFrame) -> DataFrame:
-    """The newest log entry of each record."""
-    other = [c for c in log.columns if c not in loading.PUMPED_COLS and c != "batch_id"]
-    newest = log.groupBy(*loading.PUMPED_COLS).agg(F.max_by(F.struct(*other), F.col("batch_id")).alias("r"))
-    return newest.select(*loading.PUMPED_COLS, "r.*")
+def _preferred(log: DataFrame) -> DataFrame:
+    """The preferred copy of each record."""
+    order = ["uploaded_at", "sheet_id", "row"]
+    other = [c for c in log.columns if c not in [*loading.PUMPED_COLS, "batch_id", *order]]
+    copies = log.groupBy(*loading.PUMPED_COLS).agg(F.min(F.struct(*order, *other)).alias("r"))
+    return copies.select(*loading.PUMPED_COLS, "r.*")
 
 
 def read_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed pumped table as of the last completed batch."""
-    return _latest(spark.read.parquet(f"{out_dir}/updates")).select(*loading.PUMPED_OUT)
+    return _preferred(spark.read.parquet(f"{out_dir}/updates")).select(*loading.PUMPED_OUT)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each quarantined record once, with its reason."""
-    return _latest(spark.read.parquet(f"{out_dir}/quarantine")).select("sheet_id", "row", "reason", *loading.PUMPED_COLS)
+    return _preferred(spark.read.parquet(f"{out_dir}/quarantine")).select("sheet_id", "row", "reason", *loading.PUMPED_COLS)
