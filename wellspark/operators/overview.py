@@ -6,11 +6,12 @@ own small aggregate and nothing is joined row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import month_label
 from wellspark.functions.text import column_form, fold, ident, key, slug, trim_ws
+from wellspark.operators.ranks import add_rank
 from wellspark.operators.volumes import ACUMULADO
 
 # Strict well-id rule: two letters, an optional separator, then a digit.
@@ -125,17 +126,16 @@ def well_catalog(pumped: DataFrame, levels: DataFrame, prefix: str | None = None
 def dimension_values(dimensions: dict[str, tuple[DataFrame, int]]) -> DataFrame:
     """Sorted distinct values per dimension, the first ``k`` marked as default.
 
-    ``dimensions`` maps a name to (one-column DataFrame of values, k).  The rank
-    window is partitioned by dimension and runs over distinct values only, a
-    catalogue far smaller than the readings.
+    ``dimensions`` maps a name to (one-column DataFrame of values, k).  Values are
+    ranked among those that begin alike, so no task sorts a whole dimension.
     """
     parts = None
     for name, (values, k) in dimensions.items():
         v = values.select(F.col(values.columns[0]).alias("value")).filter(F.col("value").isNotNull()).distinct()
         v = v.select(F.lit(name).alias("dimension"), "value", F.lit(k).alias("_k"))
         parts = v if parts is None else parts.unionByName(v)
-    w = Window.partitionBy("dimension").orderBy("value")
-    ranked = parts.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    parts = parts.withColumn("_start", F.left("value", F.lit(6)))
+    ranked = add_rank(parts, "rank", ["dimension"], ["_start"], ["value"]).withColumn("rank", F.col("rank") + 1)
     return ranked.select("dimension", "value", "rank", (F.col("rank") <= F.col("_k")).alias("is_default"))
 
 

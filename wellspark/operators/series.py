@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.dates import epoch_micros
 from wellspark.operators.carry import neighbours
+from wellspark.operators.ranks import add_rank
 
 SERIES = ["point", "parameter"]
 ORDER = ["ts", "sheet_id", "row"]
@@ -49,16 +50,20 @@ def latest_points(df: DataFrame, n: int = 200_000) -> DataFrame:
 def _quantile_bounds(df: DataFrame, probs: list[float], series=SERIES) -> DataFrame:
     """Exact, linearly interpolated quantiles per series, from a value histogram.
 
-    Values are counted per (series, value) with map-side partial aggregation;
-    the running count then walks the distinct values of each series, whose
-    number is bounded by the readings' precision rather than their volume.
+    Values are counted per (series, value) with map-side partial aggregation.  The
+    running count then walks the distinct values of one band of a series at a time, and
+    the counts of the bands give what lies below it, so a long series isn't one task.
     """
     hist = df.filter(F.col("value").isNotNull()).groupBy(*series, "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*series).orderBy("value")
+    # Logarithmic bands: each spans about 1.5% of a value's size, whatever its unit.
+    hist = hist.withColumn("_band", F.floor(F.signum("value") * F.log1p(F.abs("value")) * 64))
     whole = Window.partitionBy(*series)
-    hist = hist.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "n", F.sum("c").over(whole)
-    )
+    below = whole.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = hist.groupBy(*series, "_band").agg(F.sum("c").alias("_c")).select(
+        *series, "_band", F.coalesce(F.sum("_c").over(below), F.lit(0)).alias("_below"), F.sum("_c").over(whole).alias("n"))
+    inside = Window.partitionBy(*series, "_band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_inside", F.sum("c").over(inside)).join(bands, [*series, "_band"])
+    hist = hist.withColumn("cum", F.col("_below") + F.col("_inside"))
     aggs = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("n") - 1)
@@ -95,11 +100,24 @@ def clip_quantiles(df: DataFrame, lo: float = 0.05, hi: float = 0.95, series=SER
 
 def approx_clip_quantiles(df: DataFrame, lo: float = 0.05, hi: float = 0.95, series=SERIES,
                           accuracy: int = 10_000) -> DataFrame:
-    """As ``clip_quantiles`` with mergeable quantile sketches (rank error 1/accuracy)."""
-    bounds = df.groupBy(*series).agg(F.percentile_approx("value", [lo, hi], accuracy).alias("_q"))
+    """As ``clip_quantiles``, each bound being the value nearest to its rank.
+
+    Ranks come from mergeable quantile sketches (rank error 1/accuracy).  A sketch
+    answers only for fixed shares of a series, and which share the nearest rank is
+    depends on the series' length; so it is asked for a grid of shares.
+    """
+    steps = 1000
+    grid = F.percentile_approx("value", [i / steps for i in range(steps + 1)], accuracy)
+    bounds = df.groupBy(*series).agg(grid.alias("_q"), F.count("value").alias("_n"))
+
+    def nearest(share: float) -> Column:
+        rank = F.round(F.lit(share) * (F.col("_n") - 1))
+        return F.get("_q", F.round((rank + 0.5) / F.col("_n") * steps).cast("int"))
+
+    bounds = bounds.filter("_n > 0").select(*series, nearest(lo).alias("_lo"), nearest(hi).alias("_hi"))
     return df.join(bounds, list(series), "left").withColumn(
-        "value_clipped", _clip(F.col("value"), F.col("_q")[0], F.col("_q")[1])
-    ).drop("_q")
+        "value_clipped", _clip(F.col("value"), F.col("_lo"), F.col("_hi"))
+    ).drop("_lo", "_hi")
 
 
 def bucket_of(ts: Column, rule: str) -> Column:
@@ -190,12 +208,16 @@ def rolling_mean(df: DataFrame, n: int = 3, series=SERIES, value: str = "value")
 
 
 def encode_states(df: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """``code``: a state's position in ``order``, or its rank of first appearance."""
+    """``code``: a state's position in ``order``, or its rank of first appearance.
+
+    States are free text, so their number has no bound; they are ranked day by day.
+    """
     if order is not None:
         pos = F.array_position(F.array(*[F.lit(s) for s in order]), F.col("status"))
         return df.withColumn("code", F.when(pos > 0, (pos - 1).cast("int")))
     first = df.filter(F.col("status").isNotNull()).groupBy("status").agg(F.min(F.struct(*ORDER)).alias("_first"))
-    codes = first.select("status", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("code"))
+    first = first.withColumn("_day", F.coalesce(F.to_date("_first.ts"), F.lit("0001-01-01").cast("date")))
+    codes = add_rank(first, "code", [], ["_day"], ["_first"]).select("status", F.col("code").cast("int"))
     return df.join(codes, "status", "left")
 
 
