@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -44,3 +45,38 @@ def test_split_runs_match_batch_loads(spark, data_root):
     infiltrated = loading.load_infiltrated(records_with_lineage(spark, base, "infiltration_log", loading.INFILTRATED_COLS)).typed
     got = incremental.read_typed(spark, split_dir, "infiltrated")
     assert _rows(got) == _rows(infiltrated.select(*got.columns))
+
+
+def test_the_first_copy_decides_what_becomes_of_a_record(spark, tmp_path):
+    """A record without an outlet in its first file stays set aside when a later file repeats it.
+
+    The rows are made up: only the second file's sheet has no outlets at all, so only there
+    the well takes the outlet's place.
+    """
+    may, june = dt.datetime(2024, 5, 1), dt.datetime(2024, 6, 1)
+    text = {"data": "01/02/2024", "saida": None, "poco": "PB-01", "volume_infiltrado": "3"}
+    records = [(1, 1, *text.values()), (1, 2, "02/02/2024", "Saída 1", None, "4"),
+               (2, 1, *text.values()), (2, 2, "03/02/2024", None, "PB-01", "5")]
+    tables = {
+        "uploads": ([(1, "a.xlsx", may, 1), (2, "b.xlsx", june, 1)],
+                    "upload_id long, file_name string, uploaded_at timestamp_ntz, size_bytes long"),
+        "sheets": ([(1, 1, 0, "V", False), (2, 2, 0, "V", False)],
+                   "sheet_id long, upload_id long, sheet_idx int, sheet_name string, has_charts boolean"),
+        "pumping_log": ([], "sheet_id long, row int, " + ", ".join(f"{c} string" for c in loading.PUMPED_COLS)),
+        "infiltration_log": (records, "sheet_id long, row int, " + ", ".join(f"{c} string" for c in loading.INFILTRATED_COLS)),
+        "level_readings": ([], "sheet_id long, row int, " + ", ".join(f"{c} string" for c in loading.LEVEL_COLS)),
+    }
+    base = str(tmp_path / "tables")
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/{name}.parquet")
+    whole = loading.load_infiltrated(records_with_lineage(spark, base, "infiltration_log", loading.INFILTRATED_COLS)).typed
+    expected = [("PB-01", 5.0), ("SAÍDA 1", 4.0)]
+    assert sorted((r.outlet, r.volume) for r in whole.collect()) == expected
+    for runs in ([None], [may, None]):
+        out = str(tmp_path / f"out-{len(runs)}")
+        for until in runs:
+            incremental.append_new_uploads(spark, base, out, until)
+        typed = incremental.read_typed(spark, out, "infiltrated")
+        assert sorted((r.outlet, r.volume) for r in typed.collect()) == expected
+        counts = {r.upload_id: (r.read, r.added, r.duplicates, r.quarantined) for r in incremental.run_stats(spark, out).collect()}
+        assert counts == {1: (2, 1, 0, 1), 2: (2, 1, 1, 0)}

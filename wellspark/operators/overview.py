@@ -79,26 +79,25 @@ def is_dry_row() -> Column:
     )
 
 
-def latest_dry_flags(levels_raw: DataFrame) -> DataFrame:
+def latest_dry_flags(dated: DataFrame) -> DataFrame:
     """Per well, whether its latest record mentions a dry well."""
     order = F.struct("ts", "sheet_id", "row")
-    return levels_raw.groupBy("well").agg(F.max_by(is_dry_row(), order).alias("dry"))
+    return dated.filter(F.col("well").isNotNull()).groupBy("well").agg(F.max_by(is_dry_row(), order).alias("dry"))
 
 
-def dry_well_counts(levels_raw: DataFrame) -> DataFrame:
-    flags = latest_dry_flags(levels_raw)
+def dry_well_counts(dated: DataFrame) -> DataFrame:
+    flags = latest_dry_flags(dated)
     return flags.agg(
         F.count_if(F.col("dry")).cast("bigint").alias("dry_wells"),
         F.count_if(~F.col("dry")).cast("bigint").alias("normal_wells"),
     )
 
 
-def dataset_overview(spark: SparkSession, uploads: DataFrame, sheets: DataFrame, dated: DataFrame,
-                     levels_raw: DataFrame) -> DataFrame:
+def dataset_overview(spark: SparkSession, uploads: DataFrame, sheets: DataFrame, dated: DataFrame) -> DataFrame:
     """Files, sheets, level span, samples, wells and dry wells, as one row."""
     unreadable = uploads.join(sheets.select("upload_id"), "upload_id", "left_anti")
     summary = campaign_summary(dated)
-    dry = dry_well_counts(levels_raw)
+    dry = dry_well_counts(dated)
     wells = dated.filter(F.col("well").isNotNull()).select("well").distinct()
     return spark.range(1).select(
         uploads.select(F.count(F.lit(1))).scalar().cast("bigint").alias("files"),

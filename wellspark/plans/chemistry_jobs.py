@@ -10,7 +10,7 @@ from wellspark.operators import levels as lv
 from wellspark.operators.periods import filter_period
 from wellspark.operators.volumes import select_keys
 from wellspark.plans import inputs
-from wellspark.plans.level_jobs import level_daily
+from wellspark.plans.level_jobs import daily_once, well_series
 from wellspark.plans.writing import write_loaded
 from wellspark.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def compare_parameters(spark: SparkSession, base_dir: str, a: str = "pH", b: str
 
 def overlay_insitu_points(spark: SparkSession, base_dir: str, wells=None, parameter: str = "pH") -> DataFrame:
     """The chosen wells' series beside their own in-situ means."""
-    series = lv.well_series(inputs.pumped(spark, base_dir), level_daily(spark, base_dir), wells)
+    series = inputs.once(well_series(spark, base_dir, wells), "well-series")
     means = ch.insitu_by_point(inputs.field(spark, base_dir), parameter, wells)
     of_wells = means.join(series.select(F.col("well").alias("point")).distinct(), "point", "left_semi")
     return ch.overlay_insitu_points(series, of_wells)
@@ -74,7 +74,7 @@ def overlay_insitu_points(spark: SparkSession, base_dir: str, wells=None, parame
 def overlay_insitu_general(spark: SparkSession, base_dir: str, wells=None, parameter: str = "pH",
                            point: str | None = None) -> DataFrame:
     """The chosen wells' series beside the plant-wide in-situ mean."""
-    series = lv.well_series(inputs.pumped(spark, base_dir), level_daily(spark, base_dir), wells)
+    series = well_series(spark, base_dir, wells)
     means = ch.insitu_general_mean(general(spark, base_dir), parameter, point)
     return ch.overlay_insitu_general(series, means)
 
@@ -102,8 +102,8 @@ def well_drilldown(spark: SparkSession, base_dir: str, wells=None, parameter: st
     the plant-wide mean of ``parameter``, the depth profile, and the field events
     of that reading as ``kind:label`` strings.
     """
-    daily = select_keys(level_daily(spark, base_dir), "well", wells)
-    series = lv.well_series(inputs.pumped(spark, base_dir), daily, wells)
+    daily = select_keys(daily_once(spark, base_dir), "well", wells)
+    series = inputs.once(lv.well_series(inputs.pumped(spark, base_dir), daily, wells), "well-series")
     own = ch.insitu_by_point(inputs.field(spark, base_dir), parameter, wells).select(
         "ts", F.col("point").alias("well"), F.col("mean").alias("insitu_mean"))
     own = own.join(series.select("well").distinct(), "well", "left_semi")

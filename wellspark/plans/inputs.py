@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellspark.functions.dates import parse_date_text
 from wellspark.functions.text import ident
 from wellspark.operators import loading
+from wellspark.plans.writing import write_table
 from wellspark.sources.tables import read_table, records_with_lineage, spread
 
 
@@ -40,47 +41,65 @@ def lab_loaded(spark: SparkSession, base_dir: str, keep: bool = False) -> loadin
 
 
 def shared(df: DataFrame) -> DataFrame:
-    """Persist a typed table for the jobs of this session.
+    """Keep a sheet table of one job, which its later steps read in several branches."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
 
-    Reports read the same typed table in several branches (bounds, default
-    selection, per-key sums, the cumulative line); persisting it (memory and
-    disk) computes it once, and Spark's cache manager hands the same data to
-    later jobs whose plans read the same table.
+    For reports that read a table in several branches (period bounds, selection, sums,
+    the cumulative line): the records are typed once, lost executors take nothing with
+    them, and no memory stays taken.  Select the columns that the report needs first.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return write_table(df.sparkSession, df, name)
 
 
 def pumped(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shared(pumped_loaded(spark, base_dir).typed)
+    return pumped_loaded(spark, base_dir).typed
 
 
 def infiltrated(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shared(infiltrated_loaded(spark, base_dir).typed)
+    return infiltrated_loaded(spark, base_dir).typed
+
+
+def pumped_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``ts, well, volume`` for reports that read them several times."""
+    return once(pumped(spark, base_dir).select("ts", "well", "volume"), "pumped-volumes")
+
+
+def infiltrated_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``ts, outlet, volume`` for reports that read them several times."""
+    return once(infiltrated(spark, base_dir).select("ts", "outlet", "volume"), "infiltrated-volumes")
 
 
 def levels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shared(levels_loaded(spark, base_dir).typed.select(*loading.LEVELS_OUT))
+    return levels_loaded(spark, base_dir).typed.select(*loading.LEVELS_OUT)
 
 
-def levels_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept level records with both their raw texts and typed columns."""
-    return shared(levels_loaded(spark, base_dir).typed)
+def _usable(typed: DataFrame, name: str) -> DataFrame:
+    """Typed records that no rule sets aside.
+
+    They are chosen from the written table: a filter on a parsed column would move down
+    to the scan and parse every value twice.
+    """
+    return once(typed, name).filter("reason IS NULL").drop("reason")
 
 
 def field(spark: SparkSession, base_dir: str) -> DataFrame:
-    return field_loaded(spark, base_dir).typed
+    raw = spread(read_table(spark, base_dir, "field_readings", ["sheet_id", "row", *loading.FIELD_COLS]))
+    return _usable(loading.field_columns(raw).select(*loading.FIELD_OUT, "reason"), "measurements")
 
 
 def lab(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lab_loaded(spark, base_dir).typed
+    raw = spread(read_table(spark, base_dir, "lab_results", ["sheet_id", "row", *loading.LAB_COLS]))
+    typed = loading.lab_columns(raw).drop("cas").withColumnRenamed("cas_number", "cas")
+    return _usable(typed.select(*loading.LAB_OUT, "reason"), "lab")
 
 
 def levels_dated(spark: SparkSession, base_dir: str) -> DataFrame:
     """De-duplicated level records whose date parses; the well may be null."""
     records = records_with_lineage(spark, base_dir, "level_readings", loading.LEVEL_COLS)
-    kept = loading.dedupe_records(records, loading.LEVEL_COLS).select(
-        "sheet_id", "row", *loading.LEVEL_COLS,
-        parse_date_text("data").alias("ts"),
-        ident("poco").alias("well"),
-    )
-    return shared(kept.filter(kept.ts.isNotNull()))
+    parsed = {"ts": parse_date_text("data"), "well": ident("poco")}
+    kept = loading.dedupe_records(records, loading.LEVEL_COLS, parsed).filter("ts IS NOT NULL")
+    return kept.select("sheet_id", "row", *loading.LEVEL_COLS, "ts", "well")

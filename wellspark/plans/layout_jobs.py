@@ -20,6 +20,7 @@ from wellspark.operators.periods import filter_period
 from wellspark.plans import inputs
 from wellspark.plans.writing import write_table
 from wellspark.session import fresh_dir
+from wellspark.sources.tables import cells as raw_cells
 from wellspark.sources.tables import read_table, sheet_lineage, sheets, uploads
 
 RECORD_TABLES = (("pumped", "pumping_log"), ("infiltrated", "infiltration_log"), ("levels", "level_readings"),
@@ -44,7 +45,7 @@ class Workbooks:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return inputs.shared(read_table(self.spark, self.base_dir, "cells", ["sheet_id", "row", "col", "text", "num", "dt"]))
+        return raw_cells(self.spark, self.base_dir)
 
     @cached_property
     def sheets(self) -> DataFrame:

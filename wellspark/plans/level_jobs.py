@@ -58,14 +58,19 @@ def latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return lv.latest_status(inputs.levels(spark, base_dir))
 
 
+def daily_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``level_daily`` for views that read it several times."""
+    return inputs.once(level_daily(spark, base_dir), "level-daily")
+
+
 def well_series(spark: SparkSession, base_dir: str, wells=None) -> DataFrame:
     """Pumped volume beside level series for the chosen wells (default all)."""
-    return lv.well_series(inputs.pumped(spark, base_dir), level_daily(spark, base_dir), wells)
+    return lv.well_series(inputs.pumped(spark, base_dir), daily_once(spark, base_dir), wells)
 
 
 def pumping_between_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per well and depth reading, the previous reading and the volume pumped in between."""
-    return drawdown.pumping_between_levels(level_daily(spark, base_dir), inputs.pumped(spark, base_dir))
+    return drawdown.pumping_between_levels(daily_once(spark, base_dir), inputs.pumped_volumes(spark, base_dir))
 
 
 def prepare_levels(spark: SparkSession, base_dir: str) -> DataFrame:

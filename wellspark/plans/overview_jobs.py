@@ -34,15 +34,13 @@ def tag_well_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dry_well_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wells dry or normal by their latest reading."""
-    return ov.dry_well_counts(inputs.levels_raw(spark, base_dir))
+    return ov.dry_well_counts(inputs.levels_dated(spark, base_dir))
 
 
 def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files, sheets, level span, samples, wells and dry wells, as one row."""
-    return ov.dataset_overview(
-        spark, uploads(spark, base_dir), sheets(spark, base_dir),
-        inputs.levels_dated(spark, base_dir), inputs.levels_raw(spark, base_dir),
-    )
+    dated = inputs.once(inputs.levels_dated(spark, base_dir), "dated-levels")
+    return ov.dataset_overview(spark, uploads(spark, base_dir), sheets(spark, base_dir), dated)
 
 
 def well_catalog(spark: SparkSession, base_dir: str, prefix: str | None = None) -> DataFrame:

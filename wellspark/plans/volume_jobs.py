@@ -35,8 +35,8 @@ def parse_locale_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_period_job(spark: SparkSession, base_dir: str, period="1m") -> DataFrame:
     """Pumped rows inside a period counted back from the latest reading."""
-    rows = filter_period(inputs.pumped(spark, base_dir), period)
-    return rows.select("sheet_id", "row", "ts", "well", "volume")
+    pumped = inputs.pumped(spark, base_dir).select("sheet_id", "row", "ts", "well", "volume")
+    return filter_period(inputs.once(pumped, "pumped-records"), period)
 
 
 def volume_by_point(spark: SparkSession, base_dir: str, wells=None) -> DataFrame:
@@ -46,23 +46,24 @@ def volume_by_point(spark: SparkSession, base_dir: str, wells=None) -> DataFrame
 
 def cumulative_volume(spark: SparkSession, base_dir: str, period="1m", wells=None) -> DataFrame:
     """The cumulative pumped line of a period, reported or computed."""
-    rows = filter_period(inputs.pumped(spark, base_dir), period)
+    rows = filter_period(inputs.pumped_volumes(spark, base_dir), period)
     return volumes.cumulative_volume(rows, "well", wells)
 
 
 def pumped_report(spark: SparkSession, base_dir: str, wells=None, period="1m") -> DataFrame:
     """Flagship: pumped volume per time and selected well, beside the cumulative line."""
-    return volumes.volume_report(inputs.pumped(spark, base_dir), "well", wells, period)
+    return volumes.volume_report(inputs.pumped_volumes(spark, base_dir), "well", wells, period)
 
 
 def infiltrated_report(spark: SparkSession, base_dir: str, outlets=None, period="1m") -> DataFrame:
     """Infiltrated volume per time and selected outlet, beside the cumulative line."""
-    return volumes.volume_report(inputs.infiltrated(spark, base_dir), "outlet", outlets, period)
+    return volumes.volume_report(inputs.infiltrated_volumes(spark, base_dir), "outlet", outlets, period)
 
 
 def cumulative_balance(spark: SparkSession, base_dir: str, period="1m") -> DataFrame:
     """Cumulative pumped beside cumulative infiltrated volume over a shared period."""
-    return volumes.cumulative_balance(inputs.pumped(spark, base_dir), inputs.infiltrated(spark, base_dir), period)
+    return volumes.cumulative_balance(
+        inputs.pumped_volumes(spark, base_dir), inputs.infiltrated_volumes(spark, base_dir), period)
 
 
 def level_vs_infiltration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,9 +76,10 @@ def pumped_report_wide(spark: SparkSession, base_dir: str, wells: list[str] | No
 
     The default selection is that of ``pumped_report``: the first 12 wells by name.
     """
+    pumped = inputs.pumped_volumes(spark, base_dir)
     if wells is None:
-        wells = [r.well for r in volumes.default_selection(inputs.pumped(spark, base_dir), "well").collect()]
-    long = pumped_report(spark, base_dir, wells, period)
+        wells = [r.well for r in volumes.default_selection(pumped, "well").collect()]
+    long = volumes.volume_report(pumped, "well", wells, period)
     return volumes.pivot_wide(long, "ts", "series", "volume", list(wells) + [volumes.CUMULATIVE]).select(
         "ts", *[F.col(f"`{w}`") for w in list(wells) + [volumes.CUMULATIVE]]
     )
