@@ -81,9 +81,13 @@ def parse(html: str) -> Element:
         nonlocal linked
         if text:
             if block := " ".join(unescape("".join(text)).split()):
-                here.blocks.append(block)
-                here.size += len(block)
-                here.in_links += min(linked, len(block))
+                # Text waits only outside dropped elements, which may begin inside its block.
+                owner = here
+                while owner.dropped:
+                    owner = owner.parent
+                owner.blocks.append(block)
+                owner.size += len(block)
+                owner.in_links += min(linked, len(block))
             text.clear()
         linked = 0
 
@@ -97,6 +101,15 @@ def parse(html: str) -> Element:
         if at.parent:
             here = at.parent
 
+    def close_dropped(name: str) -> None:
+        """Ends the innermost dropped element of an inline name, if one is open."""
+        nonlocal here
+        at = here
+        while at.dropped and at.name != name:
+            at = at.parent
+        if at.dropped:
+            here = at.parent
+
     at, n = 0, len(html)
     while at < n:
         tag = html.find("<", at)
@@ -121,8 +134,12 @@ def parse(html: str) -> Element:
         if name in INLINE:
             if name == "a":
                 links = 0 if closing else 1
-            if closing or not found[3] or not _clutter(name, found[3]):
-                continue
+            if here.dropped and (closing or name == "a"):  # a link also ends where the next one begins
+                close_dropped(name)
+            # Inside a dropped element all inline ones are followed, so that each end tag finds its own.
+            if not closing and name not in VOID and (here.dropped or found[3] and _clutter(name, found[3])):
+                here = Element(name, here, True)
+            continue
         if closing:
             if name == "br" or name == "p" and not here.dropped:
                 end_block()
