@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import uuid
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from wellspark.llm import similar
 from wellspark.llm.shingles import text_ngrams
 from wellspark.llm.similar import SimilarityRules, band_plan, drop_similar, join_similar
 
@@ -62,6 +64,23 @@ def test_links_and_classes_equal_all_pairs(spark, block):
         assert (found[i].n_links, found[i].class_id, found[i].stays) == (len(links[i]), min(group), i == min(group))
 
 
+def test_tasks_of_many_short_texts_are_bounded(spark, tmp_path, monkeypatch):
+    compare = similar.linked
+
+    def watched(sets, *rest):
+        (tmp_path / f"{len(sets)}-{uuid.uuid4()}").touch()
+        return compare(sets, *rest)
+
+    monkeypatch.setattr(similar, "linked", watched)
+    # Made-up notices from one template: 40 words, of which the last differs.
+    head = " ".join(f"w{k}" for k in range(39))
+    docs = spark.range(5000).select(F.col("id").alias("row_id"), F.col("id").alias("doc_id"), F.concat(F.lit(head + " n"), "id").alias("text"))
+    found = join_similar(docs).agg(F.min("n_links"), F.max("n_links"), F.max("class_id")).first()
+    assert tuple(found) == (4999, 4999, 0)
+    sizes = [int(f.name.split("-")[0]) for f in tmp_path.iterdir()]
+    assert len(sizes) > 1 and max(sizes) < 4500
+
+
 def test_one_of_each_class_stays(spark):
     rows = [(2, "a b c", 1), (1, "a b c", 2), (1, "a b c", 3), (None, "a b c", 4), (None, None, 5), (None, None, 6), (7, "d", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, links int")

@@ -31,13 +31,15 @@ from wellspark.llm.storage import stored
 @dataclass(frozen=True)
 class SimilarityRules:
     """``recall`` is the chance that a pair at the threshold shares a band;
-    ``block_ngrams`` bounds the n-grams of one block of a large cluster."""
+    ``block_ngrams`` and ``block_classes`` bound the n-grams and the classes of one
+    block of a large cluster: a task compares two blocks in dense tables of classes."""
 
     words: int = 5
     threshold: float = 0.8
     recall: float = 0.999
     most_false: float = 0.35  # chance that a pair at half the threshold shares a band
     block_ngrams: int = 400_000
+    block_classes: int = 2_000
 
 
 def band_plan(rules: SimilarityRules) -> tuple[int, int]:
@@ -181,7 +183,9 @@ def join_similar(rows: DataFrame, rules: SimilarityRules = SimilarityRules()) ->
     members = stored(members.withColumnRenamed("node", "row_id"), "clusters")
 
     # Blocks of a large cluster; each class goes to every task that its block is part of.
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_grams") / rules.block_ngrams).alias("blocks"))
+    blocks = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.sum("n_grams") / rules.block_ngrams, F.count(F.lit(1)) / rules.block_classes)).alias("blocks")
+    )
     spread = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("row_id"), F.col("blocks")))
     # The members grow with the corpus: they are never broadcast.
     sets = rows.select("row_id", "text").join(spread.hint("merge"), "row_id").select(
