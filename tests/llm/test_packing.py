@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from wellspark.llm.packing import PackingRules, best_cuts, pack_documents
+from wellspark.llm.tokens import default_vocabulary, encoder
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -40,7 +41,6 @@ def test_every_id_lies_in_one_piece(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [None, "", " ", "One. Two!\n\n  Three?", "long word " * 700, "x" * 5000, "é 世界 🙂 <|endoftext|>", "Same.", "Same."]
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(None, "No id.", "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string")
@@ -63,5 +63,10 @@ def test_every_id_lies_in_one_piece(spark):
     assert sum(ends.values()) > 0.85 * 64 * len(ends)
 
 
+def test_very_long_runs_of_blanks_are_encoded():
+    ids = encoder(default_vocabulary())("a" + " " * 1_500_000 + "b<|endoftext|>")
+    assert len(ids) == 1_500_002 and ids[-1] == 50256
+
+
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
