@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from wellspark.llm.quality import QualityRules, judge
+import pytest
+from pyspark.sql import functions as F
+
+from wellspark.llm.quality import judge
 
 
 def _counts(text):
@@ -34,9 +37,19 @@ def test_outliers_of_a_source_are_rejected(spark):
     tables = [(100 + i, " | ".join(prose(i).split()), "en", "sheets") for i in range(40)]
     odd = [(200, prose(200).replace(" ", "### "), "en", "web")]
     docs = spark.createDataFrame(normal + tables + odd, "doc_id long, text string, lang string, source string")
-    kept = {r.doc_id for r in judge(docs, QualityRules(least_documents=20)).collect() if r.kept}
+    kept = {r.doc_id for r in judge(docs).collect() if r.kept}
     assert kept == {r[0] for r in normal + tables}  # bars are normal in one source, marks are not in the other
 
 
+@pytest.mark.parametrize("size", [30, 499, 500])
+def test_tables_in_a_language_of_prose_are_kept_at_every_size(spark, size):
+    words = F.expr("transform(sequence(1, 60), k -> concat('w', id, 'x', k))")
+    prose = spark.range(3000).select("id", F.array_join(words, " ").alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"))
+    tables = spark.range(5000, 5000 + size).select("id", F.array_join(words, "| "), F.lit("en"), F.lit("sheets"))
+    alone = spark.range(9000, 9001).select("id", F.array_join(words, "### "), F.lit("en"), F.lit("one page"))
+    rejected = judge(prose.union(tables).union(alone)).where("NOT kept").collect()
+    assert [r.id for r in rejected] == [9000]
+
+
 def test_no_documents(spark):
     assert judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0

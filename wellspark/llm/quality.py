@@ -3,8 +3,9 @@
 What is normal differs between languages and sources, so each measure is compared
 with the quantiles of its own language and source.  The quantiles come from KLL
 sketches, which are built per task and merged: a source with a third of all rows costs
-one sketch per task.  A source with too few documents to judge by uses the merged
-sketches of its language, and a small language those of all documents.
+one sketch per task.  The quartiles of a source are blended with those of its language,
+and these with those of all documents, the less the more documents there are: a few
+dozen speak for themselves, while a single one can't set its own limits.
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ class QualityRules:
     """``least_words`` and ``most_repeated`` are the base rules for every document.
 
     A measure is out of range when it lies more than ``reach`` interquartile ranges,
-    and at least its margin, beyond the quartiles of its language and source.  A
-    source is judged by its own quantiles from ``least_documents`` on.
+    and at least its margin, beyond the quartiles of its language and source.  With
+    ``even_documents``, a source's own quartiles weigh as much as its language's; its
+    own weight grows with the square of its documents.
     """
 
     least_words: int = 50
     most_repeated: float = 0.5
     reach: float = 3.0
-    least_documents: int = 500
+    even_documents: float = 5.0
     symbols_margin: float = 0.1  # per word
     lines_margin: float = 0.3  # share of lines
     repeats_margin: float = 0.2  # share of words
@@ -106,16 +108,18 @@ def source_limits(counted: DataFrame, rules: QualityRules) -> DataFrame:
 
     merged = [F.kll_merge_agg_double(m) for m in MEASURES]
     by_lang = sketches.groupBy("_lang").agg(F.sum("n").alias("n_of_lang"), *[x.alias(m + "_of_lang") for m, x in zip(MEASURES, merged)])
-    of_all = sketches.agg(*merged).first()  # one row: a sketch per measure
-    every = sketches.join(by_lang, "_lang").withColumns({m + "_of_all": F.lit(x) for m, x in zip(MEASURES, of_all) if x})
+    n, *of_all = sketches.agg(F.sum("n"), *merged).first()  # one row: a sketch per measure
+    every = sketches.join(by_lang, "_lang").withColumns({m + "_of_all": F.lit(x if n else None).cast("binary") for m, x in zip(MEASURES, of_all)})
+    # The weight of a group's own quartiles against those of the group around it.
+    own, of_lang = (F.pow(n, F.lit(2)) / (F.pow(n, F.lit(2)) + rules.even_documents**2) for n in (F.col("n"), F.col("n_of_lang")))
     limits = []
     for m, (_, margin, low) in MEASURES.items():
-        sketch = (
-            F.when(F.col("n") >= rules.least_documents, F.col(m))
-            .when(F.col("n_of_lang") >= rules.least_documents, F.col(m + "_of_lang"))
-            .otherwise(F.col(m + "_of_all"))
-        )
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+
+        def quartile(q: float) -> Column:
+            source, lang, all_ = (F.kll_sketch_get_quantile_double(m + of, F.lit(q)) for of in ("", "_of_lang", "_of_all"))
+            return own * source + (1 - own) * (of_lang * lang + (1 - of_lang) * all_)
+
+        q1, q3 = quartile(0.25), quartile(0.75)
         slack = F.greatest(rules.reach * (q3 - q1), F.lit(getattr(rules, margin)))
         limits.append((q3 + slack).alias(m + "_high"))
         if low:
