@@ -35,14 +35,23 @@ CLOSES = {
     "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
     "option": (("option",), ("select",)), "body": (("head",), ()),
 }
-CLUTTER = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|sidebar|cookies?|consent|gdpr|notice|"
-    r"popup|modal|newsletter|subscribe|related|share|sharing|social|breadcrumbs?|menu|navbar|navigation|nav|footer|masthead|"
-    r"pagination|pager|widget|skip)(?:$|[\s_-])",
-    re.I,
+_CLUTTER_WORDS = (
+    r"(?:ads?|advert[^\W_]*|banner|sponsor[^\W_]*|promo[^\W_]*|comments?|disqus|respond|sidebar|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
+    r"subscribe|related|share|sharing|social|breadcrumbs?|menu|navbar|navigation|nav|footer|masthead|pagination|pager|skip)"
 )
+_BOX_WORDS = (
+    r"(?:site|page|posts?|articles?|entry|main|box|list|section|area|wrap(?:per)?|container|content|bar|buttons?|btn|links?|icons?|signup|form|"
+    r"slot|unit|thread|inner|outer|block|items?|top|bottom|left|right|primary|secondary|header|title|count|widgets?|to|us|\d+)"
+)
+# Names made of such words only are clutter's own; others, like social-impact, only hold one.
+CLUTTER_NAME = re.compile(rf"(?:{_BOX_WORDS}[_-]+)*{_CLUTTER_WORDS}(?:[_-]+(?:{_CLUTTER_WORDS}|{_BOX_WORDS}))*", re.I)
+CLUTTER_PART = re.compile(rf"(?:^|[\s_-])(?:{_CLUTTER_WORDS}|widget)(?:$|[\s_-])", re.I)
+COMMENTS = re.compile(r"comments|comment-?list|comments?[_-](?:list|area|section|thread|wrapper|container)|disqus_thread", re.I)
+CLUTTER_ROLES = frozenset("banner navigation menu menubar".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SHORT, SHORT_INLINE = 400, 80  # characters of a notice, and of a link or label in a line
 _TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[!?/][^>]*>)", re.S)
-_NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=\"'][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 
 @dataclass(slots=True, eq=False)
@@ -50,24 +59,33 @@ class Element:
     name: str
     parent: Element | None
     dropped: bool
+    clutter: int = 0  # whether its names only hold a word of clutter (1) or are clutter's own (2)
     score: float = 0.0
     size: int = 0  # characters of text below
     in_links: int = 0
     blocks: list[str | Element] = field(default_factory=list)
 
 
-def _clutter(name: str, attributes: str) -> bool:
+def _judge(name: str, attributes: str) -> tuple[bool, int]:
+    """Whether an element is dropped whatever it holds, and how far its names speak for clutter."""
     if name in DROPPED:
-        return True
+        return True, 0
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    for key, *values in _NAMES.findall(attributes):
-        value = "".join(values)
-        if key.lower() == "hidden" or key.lower() == "aria-hidden" and value == "true":
-            return True
-        if key.lower() in ("class", "id", "role") and CLUTTER.search(value):
-            return True
-    return False
+        return False, 0
+    clutter = 0
+    for key, *values in _ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), "".join(values)
+        if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value.lower() in CLUTTER_ROLES:
+            return True, 0
+        # Ids are often made from the text of a heading.
+        if name not in HEADINGS and (key == "class" or key == "id" and name not in INLINE):
+            if key == "class" and any(map(COMMENTS.fullmatch, value.split())):
+                return True, 0
+            if any(map(CLUTTER_NAME.fullmatch, value.split())):
+                clutter = 2
+            elif CLUTTER_PART.search(value):
+                clutter = max(clutter, 1)
+    return False, clutter
 
 
 def parse(html: str) -> Element:
@@ -76,9 +94,11 @@ def parse(html: str) -> Element:
     text: list[str] = []
     links = 0  # open links
     linked = 0
+    marks: list[tuple[str, int, int]] = []  # open inline elements from one named like clutter on: where their text begins, or -1
 
     def end_block() -> None:
         nonlocal linked
+        marks.clear()
         if text:
             if block := " ".join(unescape("".join(text)).split()):
                 # Text waits only outside dropped elements, which may begin inside its block.
@@ -136,9 +156,21 @@ def parse(html: str) -> Element:
                 links = 0 if closing else 1
             if here.dropped and (closing or name == "a"):  # a link also ends where the next one begins
                 close_dropped(name)
+            if closing:
+                if not here.dropped and any(mark[0] == name for mark in marks):
+                    while (mark := marks.pop())[0] != name:
+                        pass
+                    if mark[1] >= 0 and sum(map(len, text[mark[1] :])) <= SHORT_INLINE:
+                        del text[mark[1] :]
+                        linked = mark[2]
+                continue
             # Inside a dropped element all inline ones are followed, so that each end tag finds its own.
-            if not closing and name not in VOID and (here.dropped or found[3] and _clutter(name, found[3])):
-                here = Element(name, here, True)
+            dropped, clutter = _judge(name, found[3]) if not here.dropped else (True, 0)
+            if name not in VOID:
+                if dropped:
+                    here = Element(name, here, True)
+                elif clutter == 2 or marks:
+                    marks.append((name, len(text) if clutter == 2 else -1, linked))
             continue
         if closing:
             if name == "br" or name == "p" and not here.dropped:
@@ -162,25 +194,40 @@ def parse(html: str) -> Element:
                 break
             at = html.find(">", end.start()) + 1 or n
             continue
-        here = Element(name, here, here.dropped or _clutter(name, found[3]) or name == "header" and here.name in ("body", "html"))
+        dropped, clutter = _judge(name, found[3]) if not here.dropped else (True, 0)
+        here = Element(name, here, dropped or name == "header" and here.name in ("body", "html"), clutter)
         if not here.dropped:
             here.parent.blocks.append(here)
     end_block()
     return root
 
 
-def _score(element: Element) -> list[Element]:
-    """Scores the tree; returns its elements, inner ones first."""
-    order, stack = [], [element]
+def _is_clutter(element: Element) -> bool:
+    """Whether an element is named like clutter and reads like it: mostly links, or short."""
+    return element.clutter > 0 and (element.in_links * 2 > element.size or element.clutter == 2 and element.size <= SHORT)
+
+
+def _elements(root: Element) -> list[Element]:
+    """The elements of a tree, outer ones first."""
+    order, stack = [], [root]
     while stack:
         order.append(here := stack.pop())
         stack.extend(b for b in here.blocks if isinstance(b, Element))
-    for here in reversed(order):
+    return order
+
+
+def _score(root: Element) -> list[Element]:
+    """Takes clutter out of the tree and scores the rest; returns its elements, inner ones first."""
+    for here in reversed(_elements(root)):
+        here.blocks = [b for b in here.blocks if isinstance(b, str) or not _is_clutter(b)]
         for block in here.blocks:
             if isinstance(block, Element):
                 here.size += block.size
                 here.in_links += block.in_links
-            elif len(block) >= 25:
+    order = _elements(root)
+    for here in reversed(order):
+        for block in here.blocks:
+            if isinstance(block, str) and len(block) >= 25:
                 points = 1 + block.count(",") + block.count("، ") + min(len(block) / 100, 3)
                 # A paragraph's own element only wraps it: its container gets the points.
                 at = here.parent if here.name in ("p", "pre", "blockquote", "td", "h1", "h2", "h3", "h4", "li") and here.parent else here
