@@ -2,9 +2,11 @@
 
 Every block of text gives points to the elements around it, for its length and its
 commas, less the further up they are.  An element's score is discounted by the share of
-its text that lies in links.  The best element and those of its siblings that score
-well or read like prose are the article.  What never belongs to one (menus, headers
-and footers of the page, forms, scripts, adverts, comments) takes no part.
+its text that lies in links.  A marked article is taken with those of its siblings that
+score well or read like prose.  Without one, the article is the smallest element around
+the best one that has no more prose beside it, less the lists of links at its edges.  What
+never belongs to an article (menus, headers and footers of the page, forms, scripts,
+adverts, comments) takes no part.
 """
 
 from __future__ import annotations
@@ -49,6 +51,7 @@ CLUTTER_PART = re.compile(rf"(?:^|[\s_-])(?:{_CLUTTER_WORDS}|widget)(?:$|[\s_-])
 COMMENTS = re.compile(r"comments|comment-?list|comments?[_-](?:list|area|section|thread|wrapper|container)|disqus_thread", re.I)
 CLUTTER_ROLES = frozenset("banner navigation menu menubar".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTENT = HEADINGS | frozenset("p pre blockquote table figure ul ol dl".split())
 SHORT, SHORT_INLINE = 400, 80  # characters of a notice, and of a link or label in a line
 _TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[!?/][^>]*>)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/=\"'][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
@@ -240,6 +243,38 @@ def _score(root: Element) -> list[Element]:
     return order[::-1]
 
 
+def _is_menu(block: str | Element) -> bool:
+    return isinstance(block, Element) and block.in_links * 2 > block.size and block.name not in ("p", "table", "pre", "blockquote", *HEADINGS)
+
+
+def _is_prose(block: str | Element) -> bool:
+    size, in_links = (len(block), 0) if isinstance(block, str) else (block.size, block.in_links)
+    return size >= 80 and in_links < size / 4
+
+
+def _is_content(block: str | Element) -> bool:
+    """Whether a block beside the best element is a part of an article by its kind, however short."""
+    return isinstance(block, str) or block.name in CONTENT and block.size > 0 and block.in_links * 2 <= block.size
+
+
+def _whole_article(best: Element) -> Element:
+    """The outermost element around the best one in which more of the article lies beside it."""
+    article = here = best
+    while around := here.parent:
+        at = next(k for k, block in enumerate(around.blocks) if block is here)
+        before, after = around.blocks[:at], around.blocks[at + 1 :]
+        if any(_is_prose(block) or _is_content(block) for block in before + after):
+            article = around
+        # Menus stand at the edges; a list of links between or under headings is the article's.
+        while before and _is_menu(before[0]):
+            before.pop(0)
+        while after and _is_menu(after[-1]) and not (len(after) > 1 and isinstance(after[-2], Element) and after[-2].name in HEADINGS):
+            after.pop()
+        around.blocks = [*before, here, *after]
+        here = around
+    return article
+
+
 def _texts(element: Element) -> Iterator[str]:
     stack: list[str | Element] = [element]
     while stack:
@@ -263,8 +298,8 @@ def main_text(html: str | None) -> str:
     best = max(articles or order, key=lambda e: e.score)
     if not best.score:  # only short blocks: the whole article or page
         best = max(articles or order, key=lambda e: e.size)
-    parts: list[Element] = [best]
-    if best.parent:
+    parts: list[Element] = [best if articles else _whole_article(best)]
+    if articles and best.parent:
         parts = []
         for sibling in best.parent.blocks:
             if isinstance(sibling, Element) and (
