@@ -3,8 +3,9 @@
 Addresses, numbers and the like are also written in ways that no fixed pattern lists:
 ``(555) 010-7788``, ``4111.1111.1111.1111``, ``ann (at) example (dot) org``.  Around digits
 and at-signs, a semi-Markov conditional random field scores whole candidate segments of
-up to six words by features of the whole segment (its digits, separators, check digits)
-and of the word before it.  Dynamic programming picks boundaries and kinds together.
+up to six words by features of the whole segment (its digits, separators, check digits),
+of what it touches and of the word before it.  Words also end where a number meets a label
+or a separator, as in tables and JSON without blanks.  Dynamic programming picks boundaries and kinds together.
 Its weights are learned from examples that this module makes up.
 """
 
@@ -34,6 +35,13 @@ LONGEST = 6  # words in a segment
 _SIGNAL = re.compile(r"[0-9@]|[(\[]at[)\]]", re.I)
 _AT = re.compile(r"\s?[(\[]\s?at\s?[)\]]\s?", re.I)
 _DOT = re.compile(r"\s?[(\[]\s?dot\s?[)\]]\s?|\sdot\s", re.I)
+# Addresses and numbers with their own marks are one word; other words keep the marks that follow them.
+_WORD = re.compile(
+    r"[\w.%+-]{1,64}@[\w.-]{0,250}\w|[\w.%+-]{1,64}[\[(]at[\])][\w-]{1,64}(?:(?:\.|[\[(]dot[\])])[\w-]{1,64})*|[\[(](?:at|dot)[\])]|"
+    r"[0-9]{1,3}(?:(?:\[\.\]|\(\.\))[0-9]{1,3}){3}|[+(]{0,2}[0-9](?:[0-9().+/-]*[0-9])?|"
+    r"(?:[^\W0-9]+|[^\w\s])(?:(?![+(]{1,2}[0-9]|[\[(](?:at|dot)[\])])[^\w\s])*|\S",
+    re.I,
+)
 _CUES = {
     "email": {"email", "e-mail", "mail", "contact", "write"}, "ip": {"ip", "host", "server", "address", "from"},
     "card": {"card", "visa", "mastercard", "amex", "credit", "pan"},
@@ -71,11 +79,18 @@ def pattern_spans(text: str) -> list[Segment]:
     return found
 
 
+def _edge(neighbour: str) -> str:
+    """What a segment touches there."""
+    if not neighbour or neighbour.isspace():
+        return "blank"
+    return "letter" if neighbour.isalpha() else "digit" if neighbour.isdigit() else "joint" if neighbour in "-_./+#@" else "mark"
+
+
 def _features(segment: str, before: str) -> dict[str, list[str]]:
     """The kinds that a segment may have, each with the features that speak for or against it."""
     digits, possible = _digits(segment), {}
     letters = sum(c.isalpha() for c in segment)
-    cue = before.strip(".,:;()").lower()
+    cue = before.strip(".,:;()=|\"'[]{}").lower()
     if "@" in segment or _AT.search(segment):
         plain = _DOT.sub(".", _AT.sub("@", segment))
         whole = re.fullmatch(r"[\w.%+-]+@[\w-]+(\.[\w-]+)*\.[A-Za-z]{2,}", plain)
@@ -117,8 +132,13 @@ def _arcs(text: str, words: list[tuple[int, int]]) -> list[list[tuple[int, Segme
             if not core or len(core) > 100:
                 break
             begin = start + segment.index(core)
-            for kind, features in _features(core, before).items():
-                ends[j].append((i, (begin, begin + len(core), kind), [(kind, f) for f in features]))
+            end = begin + len(core)
+            if begin >= words[i][1] or end <= words[j][0]:  # the same without its first or last word
+                continue
+            if possible := _features(core, before):
+                edges = ["left " + _edge(text[begin - 1 : begin] if begin else ""), "right " + _edge(text[end : end + 1].strip(".") or text[end + 1 : end + 2])]
+                for kind, features in possible.items():
+                    ends[j].append((i, (begin, end, kind), [(kind, f) for f in features + edges]))
     return ends
 
 
@@ -191,9 +211,16 @@ def _example(rng: random.Random) -> tuple[str, set[Segment]]:
             f"{number(3)} {number(3)} {number(3)}", f"{number(1)}.{number(6)}", f"{number(5)} {number(5)}", f"{number(3)}.{number(3)}.{number(3)}", f"{number(3)}-{number(1)}-{number(5)}",
             f"{year} {year} {year}", f"{number(1)},{number(3)},{number(3)}", f"{number(4)}-{number(4)}", f"{number(2)} {number(2)} {number(2)} {number(2)}",
         ])
-    head = f"{word()} {cue}{rng.choice(['', ':'])} "
+    head, tail = f"{word()} {cue}{rng.choice(['', ':'])} ", f"{rng.choice(['', '.', ','])} {word()} {word()}"
+    if rng.random() < 0.4:  # in a table, a record or after a label, without blanks
+        head, tail = rng.choice([
+            (f"{word()} {cue}:", f" {word()}"), (f"{cue}=", f";{word()}={number(2)}"), (f"{word()},{cue},", f",{word()}"), (f"{word()}|", f"|{word()}"),
+            (f'{{"{word()}":"{word()}","{cue}":"', f'","{word()}":{number(3)}}}'), (f"{number(3)},", f",{number(2)}"), (f"{cue}(", f"){word()}"),
+        ])
+    elif kind == "none" and rng.random() < 0.3:  # parts of longer names and keys
+        head, tail = rng.choice([(f"{word()} {word()}", f" {word()}"), (f"{word()} ", f"{word()} {word()}"), (f"{number(3)}{word()}-", f"-{word()}{number(4)}")])
     gold = {(len(head), len(head) + len(item), kind)} if kind != "none" else set()
-    return f"{head}{item}{rng.choice(['', '.', ','])} {word()} {word()}", gold
+    return head + item + tail, gold
 
 
 @lru_cache(maxsize=1)
@@ -201,7 +228,7 @@ def train_weights(examples: int = 3000, passes: int = 6, seed: int = 4) -> dict[
     """Weights of the segment features, learned from made-up lines."""
     rng = random.Random(seed)
     lines = [_example(rng) for _ in range(examples)]
-    lattices = [(_arcs(text, [m.span() for m in re.finditer(r"\S+", text)]), gold) for text, gold in lines]
+    lattices = [(_arcs(text, [m.span() for m in _WORD.finditer(text)]), gold) for text, gold in lines]
     weights: dict = defaultdict(float)
     for number in range(passes):
         for ends, gold in lattices:
@@ -220,7 +247,7 @@ def model_spans(text: str, weights: dict) -> list[Segment]:
         for _ in range(5):
             start = max(done, max(text.rfind(c, done, start) for c in " \n\t"), 0) if start > done else start
         words, quiet = [], 0
-        for word in re.compile(r"\S+").finditer(text, start):
+        for word in _WORD.finditer(text, start):
             words.append(word.span())
             quiet = 0 if word.end() <= signal.end() or _SIGNAL.search(word[0]) else quiet + 1
             if quiet > LONGEST or len(words) >= 4096 and quiet:
@@ -235,10 +262,13 @@ def find_spans(text: str | None, weights: dict) -> tuple[list[Segment], list[Seg
     if not text or not _SIGNAL.search(text):
         return [], []
     base = pattern_spans(text)
-    taken = sorted(base)
+    taken, at, reach = sorted(base), 0, 0
     added = []
-    for start, end, kind in model_spans(text, weights):
-        if not any(a < end and start < b for a, b, _ in taken):
+    for start, end, kind in model_spans(text, weights):  # in order, none overlaps another
+        while at < len(taken) and taken[at][0] < end:
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= start:
             added.append((start, end, kind))
     return base, added
 
