@@ -36,6 +36,15 @@ def test_budgets_equal_a_plain_recursion(spark):
     assert sum(found.values()) == pytest.approx(sum(leaves.values()) * 1.4)
 
 
+@pytest.mark.parametrize("shares", [(("source", "web", 0.3),), (("source", "web", 0.3), ("lang", "de", 0.5))])
+def test_wanted_shares_are_reached(spark, shares):
+    rows = [(i, "word " * 10, "de" if i % 4 == 0 else "en", "web" if i % 10 < 1 + i % 2 else "books") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "row_id long, text string, lang string, source string")
+    chosen = choose(docs, MixingRules(budget=0.5, shares=shares)).groupBy("lang", "source").sum("tokens").collect()
+    for level, name, share in shares:
+        assert sum(r[2] for r in chosen if r[level] == "=" + name) / 20000 == pytest.approx(share, abs=0.01)
+
+
 def test_documents_are_read_up_to_the_budget(spark):
     rows = [(i, "word " * (1 + i % 9), "en" if i % 10 else None, f"s{i % 3}", i) for i in range(900)]
     rows += [(1000, None, None, None, 0), (1001, " ", "de", "s", 0), (1002, "a b", "de", "s", 0), (1002, "a b", "de", "s", 0)]
