@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.llm import (
+    alignment,
     exact_dedup,
     html_text,
     language,
@@ -19,6 +20,7 @@ from wellspark.llm import (
     secrets,
     sharding,
     similar,
+    simhash,
     spans,
 )
 from wellspark.llm.rows import numbered
@@ -100,3 +102,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = language.train(*language.labelled_sample(docs.where(~held_out), language.LanguageRules()))
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def fingerprint_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the component that near ones connect."""
+    return simhash.link_similar(_table(spark, base_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document."""
+    return alignment.align_tokens(_table(spark, base_dir, "documents"))

@@ -44,11 +44,37 @@ def encoder(vocabulary: str):
 
 
 @lru_cache(maxsize=2)
-def _slow_encoder(vocabulary: str):
+def plain_encoder(vocabulary: str):
+    """Text -> list of ids; ``END_OF_TEXT`` inside a text is text like any other."""
+    import tiktoken
+
+    encoding = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(vocabulary), special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode_ordinary(text)
+        except ValueError:  # as above
+            slow = _slow_encoder(vocabulary, special=False)
+            return slow.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+@lru_cache(maxsize=2)
+def token_bytes(vocabulary: str) -> list[bytes]:
+    """The bytes that each id stands for, in order of the ids."""
+    ranks = _ranks(vocabulary)
+    return sorted(ranks, key=ranks.get)
+
+
+@lru_cache(maxsize=4)
+def _slow_encoder(vocabulary: str, special: bool = True):
     """The same vocabulary, from the JSON file beside the rank file, for texts of any form."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
+    tokenizer = Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
+    tokenizer.encode_special_tokens = not special
+    return tokenizer
 
 
 @lru_cache(maxsize=2)
