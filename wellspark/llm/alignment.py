@@ -31,7 +31,8 @@ from wellspark.llm.storage import stored
 from wellspark.llm.tokens import default_vocabulary, plain_encoder, token_bytes
 
 LONGEST_REMEMBERED = 64  # tokens of a window; longer ones hardly come again
-MOST_REMEMBERED = 200_000  # windows; then the memory starts anew
+MOST_REMEMBERED = 50_000  # windows; then the memory starts anew
+_ROWS = 256  # documents whose ids and links a task holds at once
 
 _LINKED = "doc_id long, n_a long, n_b long, groups_sha256 string, links array<bigint>"
 _RATED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -67,21 +68,33 @@ class Aligner:
     """Aligns the ids of two vocabularies, given as the bytes of every id."""
 
     def __init__(self, bytes_a: list[bytes], bytes_b: list[bytes]):
-        self.bytes = bytes_a, bytes_b
-        self.lengths = [np.array([len(t) for t in side], np.int64) for side in self.bytes]
-        self.spaced = [np.array([t[:1] == b" " for t in side], bool) for side in self.bytes]
-        self.known: dict[tuple, tuple[str, list[int]]] = {}
+        self.sizes = [[len(token) for token in side] for side in (bytes_a, bytes_b)]
+        self.lengths = [np.array(sizes, np.int64) for sizes in self.sizes]
+        self.spaced = [np.array([t[:1] == b" " for t in side], bool) for side in (bytes_a, bytes_b)]
+        self.known: dict[tuple, tuple[str, tuple[int, ...]]] = {}
 
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, list[int]]:
+    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, tuple[int, ...]]:
         """The groups of one window, written out, and the links as ``a << 32 | b``."""
-        ends_a, ends_b = (np.cumsum(lengths[list(ids)]) for lengths, ids in zip(self.lengths, (a, b)))
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, links, i, j = [], [], 0, 0
-        for p, q in zip(last_a.tolist(), last_b.tolist()):
-            groups.append(f"{','.join(map(str, a[i : p + 1]))}|{','.join(map(str, b[j : q + 1]))}")
-            links.append(a[p] << 32 | b[q])
-            i, j = p + 1, q + 1
-        return ";".join(groups), links
+        sizes_a, sizes_b = self.sizes
+        groups, links = [], []
+        i = j = first_a = first_b = 0
+        ahead = sizes_a[a[0]] - sizes_b[b[0]]  # bytes by which a's token ends later
+        while True:
+            if ahead < 0:
+                i += 1
+                ahead += sizes_a[a[i]]
+            elif ahead > 0:
+                j += 1
+                ahead -= sizes_b[b[j]]
+            else:
+                of_a = ",".join(map(str, a[first_a : i + 1])) if i > first_a else a[i]
+                of_b = ",".join(map(str, b[first_b : j + 1])) if j > first_b else b[j]
+                groups.append(f"{of_a}|{of_b}")
+                links.append(a[i] << 32 | b[j])
+                i, j = first_a, first_b = i + 1, j + 1
+                if i == len(a):
+                    return ";".join(groups), tuple(links)
+                ahead = sizes_a[a[i]] - sizes_b[b[j]]
 
     def align(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
         """Groups and links of two encodings of the same bytes."""
@@ -117,8 +130,8 @@ def _link(vocabularies: Vocabularies):
         model, bytes_b = piece_model(vocabularies.b)
         aligner = Aligner(bytes_a, bytes_b)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part, rows = batch.slice(at, 256), []
+            for at in range(0, len(batch), _ROWS):
+                part, rows = batch.slice(at, _ROWS), []
                 for text in part.column(1).to_pylist():
                     whole = f" {text or ''}".encode()
                     a, b = (encode(f" {text}"), model.encode(text, num_threads=1)) if text else ([], [])
@@ -155,7 +168,7 @@ def count_pairs(linked: DataFrame) -> DataFrame:
 
 def _rate(pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, _ROWS) for whole in batches for k in range(0, len(whole), _ROWS)):
             links = batch.column(4)
             sizes = pc.list_value_length(links).to_numpy(zero_copy_only=False)
             at = np.searchsorted(pairs, links.flatten().to_numpy())
