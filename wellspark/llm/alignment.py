@@ -15,6 +15,7 @@ the corpus, and the table of counts is small enough for every task.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 from collections.abc import Iterator
@@ -129,17 +130,25 @@ def _link(vocabularies: Vocabularies):
         encode, bytes_a = plain_encoder(vocabularies.a), token_bytes(vocabularies.a)
         model, bytes_b = piece_model(vocabularies.b)
         aligner = Aligner(bytes_a, bytes_b)
+
+        def linked(text: str | None) -> tuple[int, int, str, np.ndarray | list]:
+            if not text:
+                return 0, 0, "", []
+            whole = f" {text}"
+            a, b = encode(whole), model.encode(text, num_threads=1)
+            if any(b"".join(map(table.__getitem__, ids)) != whole.encode() for table, ids in ((bytes_a, a), (bytes_b, b))):
+                return 0, 0, "", []
+            groups, links = aligner.align(a, b)
+            return len(a), len(b), hashlib.sha256(groups.encode()).hexdigest(), np.array(links, np.int64)
+
         for batch in batches:
             for at in range(0, len(batch), _ROWS):
-                part, rows = batch.slice(at, _ROWS), []
-                for text in part.column(1).to_pylist():
-                    whole = f" {text or ''}".encode()
-                    a, b = (encode(f" {text}"), model.encode(text, num_threads=1)) if text else ([], [])
-                    if not text or b"".join([bytes_a[k] for k in a]) != whole or b"".join([bytes_b[k] for k in b]) != whole:
-                        rows.append((0, 0, "", []))
-                        continue
-                    groups, links = aligner.align(a, b)
-                    rows.append((len(a), len(b), hashlib.sha256(groups.encode()).hexdigest(), np.array(links, np.int64)))
+                part = batch.slice(at, _ROWS)
+                gc.disable()  # the many tuples hold no cycles, and looking for some takes a tenth of the time
+                try:
+                    rows = [linked(text) for text in part.column(1).to_pylist()]
+                finally:
+                    gc.enable()
                 columns = list(zip(*rows))
                 kinds = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
