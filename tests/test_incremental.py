@@ -80,3 +80,24 @@ def test_the_first_copy_decides_what_becomes_of_a_record(spark, tmp_path):
         assert sorted((r.outlet, r.volume) for r in typed.collect()) == expected
         counts = {r.upload_id: (r.read, r.added, r.duplicates, r.quarantined) for r in incremental.run_stats(spark, out).collect()}
         assert counts == {1: (2, 1, 0, 1), 2: (2, 1, 1, 0)}
+
+
+def test_of_copies_with_equal_upload_times_the_smallest_sheet_stays(spark, tmp_path):
+    may = dt.datetime(2024, 5, 1)
+    record = ("01/02/2024", "PB-01", "1", "2", "3")
+    empty = {"infiltration_log": loading.INFILTRATED_COLS, "level_readings": loading.LEVEL_COLS}
+    tables = {
+        "uploads": ([(1, "a.xlsx", may, 1), (2, "b.xlsx", may, 1)],
+                    "upload_id long, file_name string, uploaded_at timestamp_ntz, size_bytes long"),
+        "sheets": ([(9, 1, 0, "V", False), (5, 2, 0, "V", False)],
+                   "sheet_id long, upload_id long, sheet_idx int, sheet_name string, has_charts boolean"),
+        "pumping_log": ([(9, 1, *record), (5, 1, *record)],
+                        "sheet_id long, row int, " + ", ".join(f"{c} string" for c in loading.PUMPED_COLS)),
+    } | {name: ([], "sheet_id long, row int, " + ", ".join(f"{c} string" for c in cols)) for name, cols in empty.items()}
+    base, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/{name}.parquet")
+    incremental.append_new_uploads(spark, base, out)
+    assert [r.sheet_id for r in incremental.read_typed(spark, out, "pumped").collect()] == [5]
+    counts = {r.upload_id: (r.added, r.duplicates) for r in incremental.run_stats(spark, out).filter("dataset = 'pumped'").collect()}
+    assert counts == {1: (1, 0), 2: (0, 1)}

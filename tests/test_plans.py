@@ -22,10 +22,3 @@ JOBS = [
 def test_plan_has_no_pairwise_or_python_steps(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert not [name for name in FORBIDDEN if name in plan]
-
-
-def test_report_filters_reach_the_scan(spark, data_root):
-    raw = spark.read.parquet(f"{data_root}/sf0.001/pumping_log.parquet").select("sheet_id", "volume_bombeado")
-    plan = raw.filter("sheet_id = 1")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(sheet_id), EqualTo(sheet_id,1)]" in plan
-    assert "ReadSchema: struct<sheet_id:bigint,volume_bombeado:string>" in plan

@@ -293,7 +293,7 @@ def unpivot_measurements(pruned: DataFrame, roles: DataFrame, sheets: DataFrame,
     role_cols = roles.filter(F.col("role").isin("date", "well")).select("sheet_id", "col")
     melt_candidates = p.join(is_long.select("sheet_id"), "sheet_id", "left_anti").join(role_cols, ["sheet_id", "col"], "left_anti")
     melt_candidates = melt_candidates.filter(
-        ~layouts.name_key(F.col("name")).contains("hora") & ~fold("name").startswith("obs")
+        (layouts.name_key(F.col("name")) != "hora") & ~fold("name").startswith("obs")
     )
     share = layouts.numeric_share(melt_candidates, sample).filter(F.col("share") >= threshold)
     melt_cols = melt_candidates.select("sheet_id", "col", "name").distinct().join(share.select("sheet_id", "col"), ["sheet_id", "col"], "left_semi")

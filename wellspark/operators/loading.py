@@ -153,6 +153,37 @@ def infiltrated_columns(records: DataFrame) -> DataFrame:
     ).withColumn("reason", _reason("outlet", "missing_outlet"))
 
 
+def with_read_date(records: DataFrame) -> DataFrame:
+    """Raw records with their parsed ``data`` as ``read_date``, for filters and bounds.
+
+    A filter on a parsed column moves below it, and a sum takes it apart; both then
+    parse each text once for every use.  An exploded column is left where it is.
+    """
+    return records.withColumn("_parsed", parse_date_text("data")).select("*", F.explode(F.array("_parsed")).alias("read_date")).drop("_parsed")
+
+
+def id_spans(records: DataFrame, id_text: str, name: str) -> DataFrame:
+    """Each id's first and last reading as rows of (``name``, ``ts``), from raw records.
+
+    De-duplication changes neither, so none is needed.
+    """
+    dated = with_read_date(records.select(id_text, "data"))
+    ends = dated.groupBy(id_text).agg(F.min("read_date").alias("first"), F.max("read_date").alias("last"))
+    ends = ends.filter("first IS NOT NULL").select(ident(id_text).alias(name), F.explode(F.array("first", "last")).alias("ts"))
+    return ends.filter(F.col(name).isNotNull())
+
+
+def outlet_spans(records: DataFrame, well_sheets: DataFrame) -> DataFrame:
+    """``id_spans`` of outlets.
+
+    What a record without ``saida`` means depends on the sheet of its preferred copy, so
+    those records, usually few, are loaded.
+    """
+    named = ident("saida").isNotNull()
+    rest = load_infiltrated(records.filter(~named), well_sheets).typed
+    return id_spans(records.filter(named), "saida", "outlet").unionByName(rest.select("outlet", "ts"))
+
+
 def load_infiltrated(records: DataFrame, well_sheets: DataFrame | None = None, keep: bool = False) -> Loaded:
     """Infiltrated volumes keyed by outlet.
 
@@ -200,14 +231,13 @@ def free_phase(df: DataFrame) -> DataFrame:
 
 
 def dry_depth(df: DataFrame) -> DataFrame:
-    """``dry_depth``: the note's depth when its whole status is dry, else the
+    """``dry_depth``: the note's depth (or null) when its whole status is dry, else the
     depth written in a dry water-depth cell."""
     na_terms = note_terms("na")
-    from_note = F.when(fold("obs_status") == "seco", F.col("obs_depth"))
     # only a cell that mentions a dry well can list the dry status; test that first
     mentions_dry = F.coalesce(fold("na").contains("seco"), F.lit(False))
     from_na = F.when(mentions_dry & F.array_contains(na_terms["statuses"], "Seco"), na_terms["depth"])
-    return df.withColumn("dry_depth", F.coalesce(from_note, from_na))
+    return df.withColumn("dry_depth", F.when(fold("obs_status") == "seco", F.col("obs_depth")).otherwise(from_na))
 
 
 def level_keys(records: DataFrame) -> DataFrame:

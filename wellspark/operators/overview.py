@@ -67,8 +67,8 @@ def tag_well_type(raw_wells: DataFrame) -> DataFrame:
 
 
 def well_type_counts(raw_wells: DataFrame) -> DataFrame:
-    """Distinct wells per two-character prefix."""
-    wells = raw_wells.filter(F.col("poco").isNotNull()).select(F.upper(trim_ws("poco")).alias("well")).distinct()
+    """Distinct wells per two-character prefix; a blank id is no well."""
+    wells = raw_wells.select(ident("poco").alias("well")).filter(F.col("well").isNotNull()).distinct()
     return wells.groupBy(well_prefix("well").alias("prefix")).agg(F.count(F.lit(1)).cast("bigint").alias("wells"))
 
 

@@ -34,8 +34,10 @@ def classify_insitu_scope(spark: SparkSession, base_dir: str) -> DataFrame:
     return scopes(spark, base_dir)
 
 
-def general(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ch.general_rows(inputs.field(spark, base_dir), scopes(spark, base_dir))
+def general(spark: SparkSession, base_dir: str, parameter: str | None = None) -> DataFrame:
+    """Readings of plant-wide sheets, of one parameter or all."""
+    field = inputs.field_of(spark, base_dir, parameter) if parameter else inputs.field(spark, base_dir)
+    return ch.general_rows(field, scopes(spark, base_dir))
 
 
 def exclude_summary_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def exclude_summary_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def insitu_by_point(spark: SparkSession, base_dir: str, parameter: str = "pH", points=None) -> DataFrame:
     """Mean of one parameter per reading time and point."""
-    return ch.insitu_by_point(inputs.field(spark, base_dir), parameter, points)
+    return ch.insitu_by_point(inputs.field_of(spark, base_dir, parameter), parameter, points)
 
 
 def inlet_vs_outlet(spark: SparkSession, base_dir: str, parameters=None) -> DataFrame:
@@ -55,7 +57,7 @@ def inlet_vs_outlet(spark: SparkSession, base_dir: str, parameters=None) -> Data
 
 def insitu_general_mean(spark: SparkSession, base_dir: str, parameter: str = "pH") -> DataFrame:
     """Plant-wide mean of one parameter per reading time."""
-    return ch.insitu_general_mean(general(spark, base_dir), parameter)
+    return ch.insitu_general_mean(general(spark, base_dir, parameter), parameter)
 
 
 def compare_parameters(spark: SparkSession, base_dir: str, a: str = "pH", b: str = "ORP (mV)", period="12m") -> DataFrame:
@@ -65,8 +67,8 @@ def compare_parameters(spark: SparkSession, base_dir: str, a: str = "pH", b: str
 
 def overlay_insitu_points(spark: SparkSession, base_dir: str, wells=None, parameter: str = "pH") -> DataFrame:
     """The chosen wells' series beside their own in-situ means."""
-    series = inputs.once(well_series(spark, base_dir, wells), "well-series")
-    means = ch.insitu_by_point(inputs.field(spark, base_dir), parameter, wells)
+    series = inputs.once(well_series(spark, base_dir, wells))
+    means = ch.insitu_by_point(inputs.field_of(spark, base_dir, parameter), parameter, wells)
     of_wells = means.join(series.select(F.col("well").alias("point")).distinct(), "point", "left_semi")
     return ch.overlay_insitu_points(series, of_wells)
 
@@ -75,7 +77,7 @@ def overlay_insitu_general(spark: SparkSession, base_dir: str, wells=None, param
                            point: str | None = None) -> DataFrame:
     """The chosen wells' series beside the plant-wide in-situ mean."""
     series = well_series(spark, base_dir, wells)
-    means = ch.insitu_general_mean(general(spark, base_dir), parameter, point)
+    means = ch.insitu_general_mean(general(spark, base_dir, parameter), parameter, point)
     return ch.overlay_insitu_general(series, means)
 
 
@@ -103,11 +105,11 @@ def well_drilldown(spark: SparkSession, base_dir: str, wells=None, parameter: st
     of that reading as ``kind:label`` strings.
     """
     daily = select_keys(daily_once(spark, base_dir), "well", wells)
-    series = inputs.once(lv.well_series(inputs.pumped(spark, base_dir), daily, wells), "well-series")
-    own = ch.insitu_by_point(inputs.field(spark, base_dir), parameter, wells).select(
+    series = inputs.once(lv.well_series(inputs.pumped(spark, base_dir), daily, wells))
+    own = ch.insitu_by_point(inputs.field_of(spark, base_dir, parameter), parameter, wells).select(
         "ts", F.col("point").alias("well"), F.col("mean").alias("insitu_mean"))
     own = own.join(series.select("well").distinct(), "well", "left_semi")
-    plant = ch.insitu_general_mean(general(spark, base_dir), parameter).select("ts", F.col("mean").alias("general_mean"))
+    plant = ch.insitu_general_mean(general(spark, base_dir, parameter), parameter).select("ts", F.col("mean").alias("general_mean"))
     profile = lv.well_column_profile(daily).select("ts", "well", "air", "thickness", "product_top", "lower_pump")
     events = lv.well_events(daily).groupBy("ts", "well").agg(
         F.array_sort(F.collect_list(F.concat_ws(":", "kind", "label"))).alias("events"))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellspark.functions.dates import parse_date_text
-from wellspark.functions.text import ident
+from wellspark.functions.text import collapse_ws, ident
 from wellspark.operators import loading
-from wellspark.plans.writing import write_table
+from wellspark.operators.history import History
+from wellspark.session import work_dir
 from wellspark.sources.tables import read_table, records_with_lineage, spread
 
 
@@ -45,14 +47,17 @@ def shared(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def once(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
+def once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder.
 
     For reports that read a table in several branches (period bounds, selection, sums,
     the cumulative line): the records are typed once, lost executors take nothing with
-    them, and no memory stays taken.  Select the columns that the report needs first.
+    them, and no memory stays taken.  Spark deletes the files when no DataFrame reads
+    them any more (``spark.cleaner.referenceTracking.cleanCheckpoints``).  Select the
+    rows and columns that the report needs first.
     """
-    return write_table(df.sparkSession, df, name)
+    work_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def pumped(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,37 +69,52 @@ def infiltrated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pumped_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``ts, well, volume`` for reports that read them several times."""
-    return once(pumped(spark, base_dir).select("ts", "well", "volume"), "pumped-volumes")
+    """``ts, well, volume`` of all time, for views that read them several times."""
+    return once(pumped(spark, base_dir).select("ts", "well", "volume"))
 
 
-def infiltrated_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``ts, outlet, volume`` for reports that read them several times."""
-    return once(infiltrated(spark, base_dir).select("ts", "outlet", "volume"), "infiltrated-volumes")
+def pumped_history(spark: SparkSession, base_dir: str) -> History:
+    """Pumping records by well."""
+    records = records_with_lineage(spark, base_dir, "pumping_log", loading.PUMPED_COLS)
+    return History(records, once(loading.id_spans(records, "poco", "well")), lambda rows: loading.load_pumped(rows).typed)
+
+
+def infiltrated_history(spark: SparkSession, base_dir: str) -> History:
+    """Infiltration records by outlet."""
+    records = records_with_lineage(spark, base_dir, "infiltration_log", loading.INFILTRATED_COLS)
+    by_well = loading.outlet_by_well(records)
+    return History(records, once(loading.outlet_spans(records, by_well)), lambda rows: loading.load_infiltrated(rows, by_well).typed)
 
 
 def levels(spark: SparkSession, base_dir: str) -> DataFrame:
     return levels_loaded(spark, base_dir).typed.select(*loading.LEVELS_OUT)
 
 
-def _usable(typed: DataFrame, name: str) -> DataFrame:
+def _usable(typed: DataFrame) -> DataFrame:
     """Typed records that no rule sets aside.
 
-    They are chosen from the written table: a filter on a parsed column would move down
+    They are chosen from the kept table: a filter on a parsed column would move down
     to the scan and parse every value twice.
     """
-    return once(typed, name).filter("reason IS NULL").drop("reason")
+    return once(typed).filter("reason IS NULL").drop("reason")
 
 
 def field(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = spread(read_table(spark, base_dir, "field_readings", ["sheet_id", "row", *loading.FIELD_COLS]))
-    return _usable(loading.field_columns(raw).select(*loading.FIELD_OUT, "reason"), "measurements")
+    return _usable(loading.field_columns(raw).select(*loading.FIELD_OUT, "reason"))
+
+
+def field_of(spark: SparkSession, base_dir: str, parameter: str) -> DataFrame:
+    """Typed readings of one parameter: the others are dropped before anything is parsed."""
+    raw = read_table(spark, base_dir, "field_readings", ["sheet_id", "row", *loading.FIELD_COLS])
+    chosen = raw.filter(F.lower(collapse_ws("parametro")) == parameter.strip().lower())
+    return loading.field_columns(spread(chosen)).filter("reason IS NULL").select(*loading.FIELD_OUT)
 
 
 def lab(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = spread(read_table(spark, base_dir, "lab_results", ["sheet_id", "row", *loading.LAB_COLS]))
     typed = loading.lab_columns(raw).drop("cas").withColumnRenamed("cas_number", "cas")
-    return _usable(typed.select(*loading.LAB_OUT, "reason"), "lab")
+    return _usable(typed.select(*loading.LAB_OUT, "reason"))
 
 
 def levels_dated(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_once(spark: SparkSession, base_dir: str) -> DataFrame:
     """``level_daily`` for views that read it several times."""
-    return inputs.once(level_daily(spark, base_dir), "level-daily")
+    return inputs.once(level_daily(spark, base_dir))
 
 
 def well_series(spark: SparkSession, base_dir: str, wells=None) -> DataFrame:

@@ -39,7 +39,7 @@ def dry_well_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files, sheets, level span, samples, wells and dry wells, as one row."""
-    dated = inputs.once(inputs.levels_dated(spark, base_dir), "dated-levels")
+    dated = inputs.once(inputs.levels_dated(spark, base_dir))
     return ov.dataset_overview(spark, uploads(spark, base_dir), sheets(spark, base_dir), dated)
 
 

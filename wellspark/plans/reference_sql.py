@@ -243,7 +243,7 @@ FROM ({LEVELS_DATED}) GROUP BY 1
 
 WELL_TYPE_COUNTS = f"""
 SELECT substring(w, 1, 2) AS prefix, CAST(count(*) AS BIGINT) AS wells
-FROM (SELECT DISTINCT upper({trim('poco')}) AS w FROM level_readings WHERE poco IS NOT NULL) GROUP BY 1
+FROM (SELECT DISTINCT upper({trim('poco')}) AS w FROM level_readings) WHERE w <> '' GROUP BY 1
 """
 
 TAG_WELL_TYPE = f"""

@@ -11,7 +11,7 @@ from wellspark.functions.dates import month_label
 from wellspark.functions.numbers import locale_number
 from wellspark.operators.chemistry import is_summary_volume
 from wellspark.operators import loading, volumes
-from wellspark.operators.periods import filter_period
+from wellspark.operators.history import History
 from wellspark.plans import inputs
 from wellspark.plans.writing import write_loaded
 from wellspark.sources.tables import read_table, records_with_lineage
@@ -35,8 +35,7 @@ def parse_locale_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_period_job(spark: SparkSession, base_dir: str, period="1m") -> DataFrame:
     """Pumped rows inside a period counted back from the latest reading."""
-    pumped = inputs.pumped(spark, base_dir).select("sheet_id", "row", "ts", "well", "volume")
-    return filter_period(inputs.once(pumped, "pumped-records"), period)
+    return inputs.pumped_history(spark, base_dir).within(period).select("sheet_id", "row", "ts", "well", "volume")
 
 
 def volume_by_point(spark: SparkSession, base_dir: str, wells=None) -> DataFrame:
@@ -46,24 +45,33 @@ def volume_by_point(spark: SparkSession, base_dir: str, wells=None) -> DataFrame
 
 def cumulative_volume(spark: SparkSession, base_dir: str, period="1m", wells=None) -> DataFrame:
     """The cumulative pumped line of a period, reported or computed."""
-    rows = filter_period(inputs.pumped_volumes(spark, base_dir), period)
-    return volumes.cumulative_volume(rows, "well", wells)
+    rows = inputs.pumped_history(spark, base_dir).within(period).select("ts", "well", "volume")
+    return volumes.cumulative_volume(inputs.once(rows), "well", wells)
+
+
+def _report(history: History, key: str, keys, period) -> DataFrame:
+    """A volume report that types only the rows of its period."""
+    rows = inputs.once(history.within(period).select("ts", key, "volume"))
+    return volumes.volume_report(rows, key, keys, "all", whole=history.spans)
 
 
 def pumped_report(spark: SparkSession, base_dir: str, wells=None, period="1m") -> DataFrame:
     """Flagship: pumped volume per time and selected well, beside the cumulative line."""
-    return volumes.volume_report(inputs.pumped_volumes(spark, base_dir), "well", wells, period)
+    return _report(inputs.pumped_history(spark, base_dir), "well", wells, period)
 
 
 def infiltrated_report(spark: SparkSession, base_dir: str, outlets=None, period="1m") -> DataFrame:
     """Infiltrated volume per time and selected outlet, beside the cumulative line."""
-    return volumes.volume_report(inputs.infiltrated_volumes(spark, base_dir), "outlet", outlets, period)
+    return _report(inputs.infiltrated_history(spark, base_dir), "outlet", outlets, period)
 
 
 def cumulative_balance(spark: SparkSession, base_dir: str, period="1m") -> DataFrame:
     """Cumulative pumped beside cumulative infiltrated volume over a shared period."""
-    return volumes.cumulative_balance(
-        inputs.pumped_volumes(spark, base_dir), inputs.infiltrated_volumes(spark, base_dir), period)
+    pumped, infiltrated = inputs.pumped_history(spark, base_dir), inputs.infiltrated_history(spark, base_dir)
+    times = pumped.spans.select("ts").unionByName(infiltrated.spans.select("ts"))
+    sides = [(pumped, "well"), (infiltrated, "outlet")]
+    rows = [inputs.once(side.within(period, times).select("ts", key, "volume")) for side, key in sides]
+    return volumes.cumulative_balance(*rows, "all")
 
 
 def level_vs_infiltration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,10 +84,10 @@ def pumped_report_wide(spark: SparkSession, base_dir: str, wells: list[str] | No
 
     The default selection is that of ``pumped_report``: the first 12 wells by name.
     """
-    pumped = inputs.pumped_volumes(spark, base_dir)
+    history = inputs.pumped_history(spark, base_dir)
     if wells is None:
-        wells = [r.well for r in volumes.default_selection(pumped, "well").collect()]
-    long = volumes.volume_report(pumped, "well", wells, period)
+        wells = [r.well for r in volumes.default_selection(history.spans, "well").collect()]
+    long = _report(history, "well", wells, period)
     return volumes.pivot_wide(long, "ts", "series", "volume", list(wells) + [volumes.CUMULATIVE]).select(
         "ts", *[F.col(f"`{w}`") for w in list(wells) + [volumes.CUMULATIVE]]
     )

@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: zone-less timestamps are compared in UTC, AQE
-# re-plans joins and coalesces small shuffles, skewed joins are split.
+# re-plans joins and coalesces small shuffles, skewed joins are split.  Intermediate
+# tables (checkpoints) are deleted once no DataFrame reads them.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -113,15 +113,18 @@ def append_new_uploads(spark: SparkSession, base_dir: str, out_dir: str, until=N
     for dataset, (table, cols) in DATASETS.items():
         raw = read_table(spark, base_dir, table, ["sheet_id", "row", *cols]).join(lineage, "sheet_id")
         tagged = _tagged(dataset, raw).withColumn("record_key", content_key(cols))
-        order = F.struct("uploaded_at", "upload_id", "sheet_id", "row")
-        first = tagged.groupBy("record_key").agg(F.min(order).alias("_first"))
+        # Uploads are counted in their own order; of copies with equal upload times, the
+        # load jobs keep the one of the smallest sheet.
+        order, preference = F.struct("uploaded_at", "upload_id", "sheet_id", "row"), F.struct("uploaded_at", "sheet_id", "row")
+        first = tagged.groupBy("record_key").agg(F.min(order).alias("_first"), F.min(preference).alias("_kept"))
         if runs:
             before = [_read_runs(spark, out_dir, name, runs).select("record_key") for name in (dataset, f"{dataset}_quarantine")]
             first = first.join(before[0].unionByName(before[1]), "record_key", "left_anti")
         tagged = tagged.join(first, "record_key", "left")
         valid, new_content = F.col("reason").isNull(), F.coalesce(F.col("_first") == order, F.lit(False))
-        tagged = tagged.withColumn("_added", valid & new_content).persist()
-        _typed(dataset, tagged.filter("_added")).write.parquet(f"{out_dir}/{dataset}/run={run_id}")
+        stays = valid & F.coalesce(F.col("_kept") == preference, F.lit(False))
+        tagged = tagged.withColumns({"_added": valid & new_content, "_stays": stays}).persist()
+        _typed(dataset, tagged.filter("_stays")).write.parquet(f"{out_dir}/{dataset}/run={run_id}")
         aside = tagged.filter(~valid).select("sheet_id", "row", "upload_id", "reason", *cols, "record_key")
         aside.write.parquet(f"{out_dir}/{dataset}_quarantine/run={run_id}")
         stats = tagged.groupBy("upload_id").agg(
