@@ -6,8 +6,7 @@ sheets at once with joins, aggregates and windows keyed by ``sheet_id``.
 
 Row windows are only used over one row per sheet row (never per cell); an xlsx
 sheet holds at most 1,048,576 rows, so such a group is bounded by the file
-format.  Blank-row stop rules need no window at all: each non-blank row marks
-the next k rows as covered, and the first uncovered non-blank row is the stop.
+format.
 """
 
 from __future__ import annotations
@@ -45,11 +44,15 @@ def stop_rows(cells: DataFrame, start: DataFrame, gap: int) -> DataFrame:
     """
     rows = cells.select("sheet_id", "row").distinct().join(start, "sheet_id")
     rows = rows.filter(F.col("row") >= F.col("base"))
-    marks = rows.select("sheet_id", "row").unionByName(start.select("sheet_id", F.col("base").alias("row")))
-    covered = marks.select("sheet_id", F.explode(F.sequence(F.col("row") + 1, F.col("row") + gap)).alias("row")).distinct()
-    candidates = rows.filter(F.col("row") >= F.col("first")).select("sheet_id", "row")
-    uncovered = candidates.join(covered, ["sheet_id", "row"], "left_anti")
-    return uncovered.groupBy("sheet_id").agg(F.min("row").alias("stop"))
+    before = F.coalesce(F.lag("row").over(Window.partitionBy("sheet_id").orderBy("row")), F.col("base"))
+    after_gap = rows.withColumn("before", before).filter((F.col("row") >= F.col("first")) & (F.col("row") - F.col("before") > gap))
+    return after_gap.groupBy("sheet_id").agg(F.min("row").alias("stop"))
+
+
+def _with_a_row(found: DataFrame, stops: DataFrame) -> DataFrame:
+    """``sheet_id`` of the sheets that have one of the ``found`` rows before their stop."""
+    first = found.groupBy("sheet_id").agg(F.min("row").alias("row")).join(stops, "sheet_id", "left")
+    return first.filter(F.col("stop").isNull() | (F.col("row") < F.col("stop"))).select("sheet_id")
 
 
 def _suffix_repeats(names: DataFrame, by: list[str]) -> DataFrame:
@@ -308,14 +311,28 @@ def _at(cells: DataFrame, row: int | None = None, col: int | None = None) -> Dat
     return out
 
 
-def level_blocks(cells: DataFrame) -> DataFrame:
-    """Side-by-side weekly campaigns: one record per (sheet, block column, row)."""
+def _level_blocks(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The dated blocks of each sheet, and where its rows stop."""
     starts = _at(cells, row=1).filter(fold("text").isin("id do poco", "poco")).select("sheet_id", F.col("col").alias("block_col"))
     dates = _at(cells, row=1).filter(F.col("dt").isNotNull()).select("sheet_id", (F.col("col") - 1).alias("block_col"), F.col("dt").alias("ts"))
     blocks = starts.join(dates, ["sheet_id", "block_col"])
     sheets = blocks.select("sheet_id").distinct()
     start = sheets.select("sheet_id", F.lit(2).alias("base"), F.lit(3).alias("first"))
-    stops = stop_rows(cells.join(sheets, "sheet_id", "left_semi"), start, LEVEL_GAP_ROWS)
+    return blocks, stop_rows(cells.join(sheets, "sheet_id", "left_semi"), start, LEVEL_GAP_ROWS)
+
+
+def level_block_sheets(cells: DataFrame) -> DataFrame:
+    """``sheet_id`` of the sheets in which ``level_blocks`` finds a record: a well
+    suffices, so no record is put together."""
+    blocks, stops = _level_blocks(cells)
+    columns = blocks.select("sheet_id", F.col("block_col").alias("col"))
+    wells = cells.filter((F.col("row") >= 3) & (trim_ws(cell_text()) != "")).join(columns, ["sheet_id", "col"], "left_semi")
+    return _with_a_row(wells, stops)
+
+
+def level_blocks(cells: DataFrame) -> DataFrame:
+    """Side-by-side weekly campaigns: one record per (sheet, block column, row)."""
+    blocks, stops = _level_blocks(cells)
     offsets = blocks.select("sheet_id", "block_col", "ts", F.explode(F.sequence(F.lit(0), F.lit(5))).alias("k")).withColumn(
         "col", F.col("block_col") + F.col("k")
     )
@@ -351,8 +368,8 @@ def _measure_of(text: Column) -> Column:
     return F.when(f.isin("na", "no", "fl"), f)
 
 
-def level_matrix(cells: DataFrame) -> DataFrame:
-    """Level matrices: one record per well row and campaign date, blank readings kept."""
+def _level_matrix(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The dated measure columns of each matrix, and where its rows stop."""
     measures = _at(cells, row=1).select("sheet_id", "col", _measure_of(F.col("text")).alias("measure")).filter(
         F.col("measure").isNotNull()
     )
@@ -364,7 +381,20 @@ def level_matrix(cells: DataFrame) -> DataFrame:
     ).select("sheet_id", "col", "measure", "ts")
     sheets = header.select("sheet_id").distinct()
     start = sheets.select("sheet_id", F.lit(2).alias("base"), F.lit(3).alias("first"))
-    stops = stop_rows(cells.join(sheets, "sheet_id", "left_semi"), start, LEVEL_GAP_ROWS)
+    return header, stop_rows(cells.join(sheets, "sheet_id", "left_semi"), start, LEVEL_GAP_ROWS)
+
+
+def level_matrix_sheets(cells: DataFrame) -> DataFrame:
+    """``sheet_id`` of the sheets in which ``level_matrix`` finds a record."""
+    header, stops = _level_matrix(cells)
+    wells = _at(cells, col=1).filter((F.col("row") >= 3) & (trim_ws(cell_text()) != ""))
+    return _with_a_row(wells.join(header, "sheet_id", "left_semi"), stops)
+
+
+def level_matrix(cells: DataFrame) -> DataFrame:
+    """Level matrices: one record per well row and campaign date, blank readings kept."""
+    header, stops = _level_matrix(cells)
+    sheets = header.select("sheet_id").distinct()
     wells = (
         _at(cells, col=1).filter(F.col("row") >= 3)
         .join(sheets, "sheet_id", "left_semi")

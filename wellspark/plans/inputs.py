@@ -7,7 +7,6 @@ use.  ``base_dir`` is the folder holding ``<table>.parquet`` files.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +41,6 @@ def lab_loaded(spark: SparkSession, base_dir: str, keep: bool = False) -> loadin
     return loading.load_lab_results(spread(raw), keep)
 
 
-def shared(df: DataFrame) -> DataFrame:
-    """Keep a sheet table of one job, which its later steps read in several branches."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def once(df: DataFrame) -> DataFrame:
     """``df`` computed now and kept in the shared checkpoint folder.
 

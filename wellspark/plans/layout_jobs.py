@@ -1,9 +1,8 @@
 """Jobs that recover tables from sheet cells and report on the ingestion.
 
 ``Workbooks`` holds the intermediate tables of one folder of uploads (cells,
-generic tables, layouts, routes).  Each is built once per job, persisted, and
-shared by the steps that need it, so a report that reads the layouts three
-times plans and computes them once.
+generic tables, layouts, routes).  What a job reads several times is computed once and
+kept as a checkpoint, which Spark deletes when the result is no longer used.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from wellspark.operators import ingest, layouts
 from wellspark.operators.chemistry import is_summary_measurement
 from wellspark.operators.periods import filter_period
 from wellspark.plans import inputs
-from wellspark.plans.writing import write_table
-from wellspark.session import fresh_dir
 from wellspark.sources.tables import cells as raw_cells
 from wellspark.sources.tables import read_table, sheet_lineage, sheets, uploads
 
@@ -35,13 +32,9 @@ class Workbooks:
         self.base_dir = base_dir
 
     def stage(self, *names: str) -> None:
-        """Write these tables and read the written ones from here on.
-
-        For jobs whose later steps read them many times: each step then has a short plan.
-        """
-        folder = fresh_dir(self.spark, "workbook-tables")
+        """Compute these tables now: later steps read them many times, with short plans."""
         for name in names:
-            setattr(self, name, write_table(self.spark, getattr(self, name), name, folder))
+            setattr(self, name, inputs.once(getattr(self, name)))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -61,11 +54,16 @@ class Workbooks:
 
     @cached_property
     def table(self) -> DataFrame:
-        return inputs.shared(layouts.extract_table(self.cells))
+        return layouts.extract_table(self.cells)
 
     @cached_property
     def pruned(self) -> DataFrame:
-        return inputs.shared(layouts.prune_table(self.table))
+        """For jobs that read it several times; ``pruned_once`` for the others."""
+        return inputs.once(self.pruned_once)
+
+    @property
+    def pruned_once(self) -> DataFrame:
+        return layouts.prune_table(self.table)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -81,15 +79,15 @@ class Workbooks:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return inputs.shared(layouts.level_blocks(self.cells))
+        return layouts.level_blocks(self.cells)
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return inputs.shared(layouts.level_matrix(self.cells))
+        return layouts.level_matrix(self.cells)
 
     @cached_property
     def stacked(self) -> DataFrame:
-        return inputs.shared(layouts.insitu_blocks(self.cells))
+        return layouts.insitu_blocks(self.cells)
 
     @cached_property
     def visit_rows(self) -> DataFrame:
@@ -111,30 +109,35 @@ class Workbooks:
     @cached_property
     def named_blocks(self) -> DataFrame:
         """Level blocks of the sheets that are named as level sheets."""
-        return inputs.shared(layouts.level_blocks(self.cells_named(ingest.LEVEL_SHEET)))
+        return layouts.level_blocks(self.cells_named(ingest.LEVEL_SHEET))
 
     @cached_property
-    def named_matrix(self) -> DataFrame:
-        """Level matrices of the sheets that are named as level sheets or start like one."""
+    def matrix_cells(self) -> DataFrame:
+        """The cells of the sheets that are named as level sheets or start like a matrix."""
         by_content = self.cells.join(ingest.level_content_sheets(self.cells), "sheet_id", "left_semi")
         other = self.sheets.filter(fold("sheet_name") != ingest.LEVEL_SHEET).select("sheet_id")
-        chosen = self.cells_named(ingest.LEVEL_SHEET).unionByName(by_content.join(other, "sheet_id", "left_semi"))
-        return inputs.shared(layouts.level_matrix(chosen))
+        return self.cells_named(ingest.LEVEL_SHEET).unionByName(by_content.join(other, "sheet_id", "left_semi"))
+
+    @cached_property
+    def named_matrix(self) -> DataFrame:
+        return layouts.level_matrix(self.matrix_cells)
 
     @cached_property
     def named_stacked(self) -> DataFrame:
         """Stacked blocks of the sheets that are named as in-situ sheets."""
-        return inputs.shared(layouts.insitu_blocks(self.cells_named(ingest.INSITU_SHEET)))
+        return inputs.once(layouts.insitu_blocks(self.cells_named(ingest.INSITU_SHEET)))
 
     @cached_property
     def layout(self) -> DataFrame:
-        return inputs.shared(ingest.detect_layout(self.sheets, self.cells, self.named_blocks, self.named_matrix,
-                                                  self.named_stacked))
+        level_cells = self.cells_named(ingest.LEVEL_SHEET)
+        return inputs.once(ingest.detect_layout(
+            self.sheets, self.cells, layouts.level_block_sheets(level_cells), layouts.level_matrix_sheets(level_cells),
+            self.named_stacked))
 
     @cached_property
     def data_sheets(self) -> DataFrame:
         """The layout of the sheets that are no charts."""
-        return inputs.shared(self.layout.join(self.skipped.select("sheet_id"), "sheet_id", "left_anti"))
+        return inputs.once(self.layout.join(self.skipped.select("sheet_id"), "sheet_id", "left_anti"))
 
     def readable(self, *names: str) -> DataFrame:
         """``sheet_id`` of the data sheets with one of these layouts."""
@@ -162,11 +165,12 @@ class Workbooks:
         counts = (
             per(self.named_blocks, "level_blocks")
             .unionByName(per(self.named_matrix, "level_matrix"))
-            .unionByName(per(self.named_matrix, "level_content"))
             .unionByName(per(self.named_stacked, "insitu_blocks"))
             .unionByName(per(self.table.select("sheet_id", "row").distinct(), "generic"))
         )
-        return self.layout.join(counts, ["sheet_id", "layout"]).select("sheet_id", "rows")
+        # Sheets that only start like a level matrix are read as one.
+        chosen = self.layout.replace("level_content", "level_matrix", "layout")
+        return chosen.join(counts, ["sheet_id", "layout"]).select("sheet_id", "rows")
 
     @cached_property
     def measurement_flags(self) -> DataFrame:
@@ -192,12 +196,12 @@ def extract_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prune_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generic tables without blank cells, Unnamed or empty columns."""
-    return Workbooks(spark, base_dir).pruned
+    return Workbooks(spark, base_dir).pruned_once
 
 
 def infer_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells of date-named columns parsed day first."""
-    return layouts.infer_dates(Workbooks(spark, base_dir).pruned)
+    return layouts.infer_dates(Workbooks(spark, base_dir).pruned_once)
 
 
 def infer_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +222,7 @@ def drop_calendar_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolve_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Role columns of every generic table."""
-    return Workbooks(spark, base_dir).roles
+    return layouts.resolve_columns(layouts.headers_of(Workbooks(spark, base_dir).pruned_once))
 
 
 def detect_measurement_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,7 +289,7 @@ def ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct records of each routed dataset across sheets and files."""
     wb = Workbooks(spark, base_dir)
-    return ingest.merge_datasets(wb.pruned, wb.routes, wb.lineage)
+    return ingest.merge_datasets(wb.pruned_once, wb.routes, wb.lineage)
 
 
 def latest_file(spark: SparkSession, base_dir: str) -> str | None:

@@ -18,7 +18,6 @@ from wellspark.sources.tables import read_table, records_with_lineage, spread
 def clean_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """The generic table of every data sheet with typed dates and numbers."""
     wb = Workbooks(spark, base_dir)
-    wb.stage("pruned", "layout")
     return layouts.clean_table(wb.pruned).join(wb.readable("generic"), "sheet_id", "left_semi")
 
 
@@ -66,7 +65,7 @@ def ingest_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or fresh_dir(spark, "ingest")
     wb = Workbooks(spark, base_dir)
-    wb.stage("table", "pruned", "roles", "named_blocks", "named_matrix", "named_stacked", "layout", "data_sheets")
+    wb.stage("table", "roles", "named_blocks", "named_matrix")
 
     def records(table: str, columns: list[str], from_cells: DataFrame) -> DataFrame:
         held = records_with_lineage(spark, base_dir, table, columns)
