@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg math".split())  # their content is no markup of the page
-DROPPED = RAW | frozenset("nav footer aside form button select dialog menu head object audio video canvas".split())
+DROPPED = RAW | frozenset("nav footer aside button select dialog menu head object audio video canvas".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby rt rp s samp "
     "small span strike strong sub sup time tt u var wbr".split()
@@ -48,10 +48,18 @@ _BOX_WORDS = (
 # Names made of such words only are clutter's own; others, like social-impact, only hold one.
 CLUTTER_NAME = re.compile(rf"(?:{_BOX_WORDS}[_-]+)*{_CLUTTER_WORDS}(?:[_-]+(?:{_CLUTTER_WORDS}|{_BOX_WORDS}))*", re.I)
 CLUTTER_PART = re.compile(rf"(?:^|[\s_-])(?:{_CLUTTER_WORDS}|widget)(?:$|[\s_-])", re.I)
-COMMENTS = re.compile(r"comments|comment-?list|comments?[_-](?:list|area|section|thread|wrapper|container)|disqus_thread", re.I)
+# Names that mean nothing but clutter, so that what bears them goes at any length.
+ALWAYS_CLUTTER = re.compile(
+    r"(?:(?:site|posts?|articles?|entry|reader|user|left|right|top|bottom)[_-])*"
+    r"(?:comments?|comment-?list|disqus|respond|sidebar|advert[^\W_]*|ads?|sponsored|(?:cookies?|gdpr|consent)[_-](?:banner|notice|consent|bar|popup|box))"
+    r"(?:[_-](?:list|area|section|thread|wrapper|container|box|body|content|text|items?|inner|outer|block|slot|unit|left|right|\d+))*", re.I,
+)
 CLUTTER_ROLES = frozenset("banner navigation menu menubar".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTENT = HEADINGS | frozenset("p pre blockquote table figure ul ol dl".split())
+# What an element's text decides: names that only hold a word of clutter or are made of
+# such words, forms, and headers that stand outside an article.
+PART_OF_NAME, OWN_NAME, FORM, HEADER = 1, 2, 3, 4
 SHORT, SHORT_INLINE = 400, 80  # characters of a notice, and of a link or label in a line
 _TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[!?/][^>]*>)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/=\"'][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
@@ -62,7 +70,7 @@ class Element:
     name: str
     parent: Element | None
     dropped: bool
-    clutter: int = 0  # whether its names only hold a word of clutter (1) or are clutter's own (2)
+    clutter: int = 0  # how it is judged once its text is known: see _is_clutter
     score: float = 0.0
     size: int = 0  # characters of text below
     in_links: int = 0
@@ -73,6 +81,8 @@ def _judge(name: str, attributes: str) -> tuple[bool, int]:
     """Whether an element is dropped whatever it holds, and how far its names speak for clutter."""
     if name in DROPPED:
         return True, 0
+    if name == "form":
+        return False, FORM
     if not attributes or name in ("html", "body", "article", "main"):
         return False, 0
     clutter = 0
@@ -82,12 +92,12 @@ def _judge(name: str, attributes: str) -> tuple[bool, int]:
             return True, 0
         # Ids are often made from the text of a heading.
         if name not in HEADINGS and (key == "class" or key == "id" and name not in INLINE):
-            if key == "class" and any(map(COMMENTS.fullmatch, value.split())):
+            if name not in INLINE and any(map(ALWAYS_CLUTTER.fullmatch, value.split())):
                 return True, 0
             if any(map(CLUTTER_NAME.fullmatch, value.split())):
-                clutter = 2
+                clutter = OWN_NAME
             elif CLUTTER_PART.search(value):
-                clutter = max(clutter, 1)
+                clutter = max(clutter, PART_OF_NAME)
     return False, clutter
 
 
@@ -172,8 +182,8 @@ def parse(html: str) -> Element:
             if name not in VOID:
                 if dropped:
                     here = Element(name, here, True)
-                elif clutter == 2 or marks:
-                    marks.append((name, len(text) if clutter == 2 else -1, linked))
+                elif clutter == OWN_NAME or marks:
+                    marks.append((name, len(text) if clutter == OWN_NAME else -1, linked))
             continue
         if closing:
             if name == "br" or name == "p" and not here.dropped:
@@ -198,6 +208,8 @@ def parse(html: str) -> Element:
             at = html.find(">", end.start()) + 1 or n
             continue
         dropped, clutter = _judge(name, found[3]) if not here.dropped else (True, 0)
+        if name == "header" and not _in_article(here):
+            clutter = HEADER
         here = Element(name, here, dropped or name == "header" and here.name in ("body", "html"), clutter)
         if not here.dropped:
             here.parent.blocks.append(here)
@@ -205,9 +217,23 @@ def parse(html: str) -> Element:
     return root
 
 
-def _is_clutter(element: Element) -> bool:
-    """Whether an element is named like clutter and reads like it: mostly links, or short."""
-    return element.clutter > 0 and (element.in_links * 2 > element.size or element.clutter == 2 and element.size <= SHORT)
+def _in_article(element: Element | None) -> bool:
+    while element and element.name not in ("article", "main"):
+        element = element.parent
+    return element is not None
+
+
+def _is_clutter(element: Element, page: int) -> bool:
+    """Whether an element is clutter by its text; ``page``: characters of the whole page.
+
+    One that is named like clutter is if it is mostly links, or short.  A form is unless
+    it wraps most of the page, and a header outside the article unless it has the title.
+    """
+    if element.clutter == FORM:
+        return element.size * 2 <= page
+    if element.clutter == HEADER:
+        return all(inside.name != "h1" for inside in _elements(element))
+    return element.clutter > 0 and (element.in_links * 2 > element.size or element.clutter == OWN_NAME and element.size <= SHORT)
 
 
 def _elements(root: Element) -> list[Element]:
@@ -221,8 +247,10 @@ def _elements(root: Element) -> list[Element]:
 
 def _score(root: Element) -> list[Element]:
     """Takes clutter out of the tree and scores the rest; returns its elements, inner ones first."""
-    for here in reversed(_elements(root)):
-        here.blocks = [b for b in here.blocks if isinstance(b, str) or not _is_clutter(b)]
+    elements = _elements(root)
+    page = sum(here.size for here in elements)
+    for here in reversed(elements):
+        here.blocks = [b for b in here.blocks if isinstance(b, str) or not _is_clutter(b, page)]
         for block in here.blocks:
             if isinstance(block, Element):
                 here.size += block.size
@@ -306,6 +334,7 @@ def main_text(html: str | None) -> str:
                 sibling is best
                 or sibling.score >= max(10, best.score / 5) and sibling.name not in ("ul", "ol")
                 or sibling.name in ("p", "h1") and sibling.size >= 80 and sibling.in_links < sibling.size / 4
+                or best.parent.name == "main" and _is_content(sibling)
             ):
                 parts.append(sibling)
     return "\n".join(text for part in parts for text in _texts(part))

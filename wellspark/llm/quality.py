@@ -68,18 +68,16 @@ def add_counts(docs: DataFrame) -> DataFrame:
     # Each step is a column of its own, so that arrays are built once per row.
     df = docs.withColumn("_text", text).withColumn("_words", F.transform(_words(F.col("_text")), lambda w: F.xxhash64(w)))
     df = df.withColumn("n_words", F.size("_words").cast("long")).withColumn("_lines", _duplicate_lines(F.col("_text")))
-    # A run's hash above, its place below: equal runs become neighbours when sorted.
-    df = df.withColumn("_bits", F.expr("length(bin(n_words))"))
+    # Equal runs become neighbours when sorted by their hash.
     runs = F.expr(
         "transform(sequence(0, size(_words) - 3), "
-        "i -> shiftleft(xxhash64(_words[i], _words[i + 1], _words[i + 2]), _bits) | cast(i AS bigint))"
+        "i -> named_struct('run', xxhash64(_words[i], _words[i + 1], _words[i + 2]), 'place', i))"
     )
-    df = df.withColumn("_runs", F.when(F.col("n_words") >= _WINDOW, F.sort_array(runs)).otherwise(F.array().cast("array<bigint>")))
+    none = F.array().cast("array<struct<run: bigint, place: int>>")
+    df = df.withColumn("_runs", F.when(F.col("n_words") >= _WINDOW, F.sort_array(runs)).otherwise(none))
     df = df.withColumn("_again", F.expr(
-        "sort_array(transform(filter(_runs, (x, i) -> "
-        "(i > 0 AND shiftrightunsigned(_runs[greatest(i - 1, 0)], _bits) = shiftrightunsigned(x, _bits)) OR "
-        "(i < size(_runs) - 1 AND shiftrightunsigned(_runs[least(i + 1, size(_runs) - 1)], _bits) = shiftrightunsigned(x, _bits))), "
-        "x -> x & (shiftleft(1L, _bits) - 1)))"
+        "sort_array(transform(filter(_runs, (x, i) -> (i > 0 AND _runs[greatest(i - 1, 0)].run = x.run) OR "
+        "(i < size(_runs) - 1 AND _runs[least(i + 1, size(_runs) - 1)].run = x.run)), x -> cast(x.place AS bigint)))"
     ))
     covered = F.expr(
         "aggregate(_again, named_struct('n', 0L, 'at', -3L), "
