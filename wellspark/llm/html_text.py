@@ -144,9 +144,11 @@ def parse(html: str) -> Element:
             here = at.parent
 
     at, n = 0, len(html)
+    last_end = html.rfind(">")  # no tag is whole after it
     while at < n:
         tag = html.find("<", at)
-        found = _TAG.match(html, tag) if tag >= 0 else None
+        whole = 0 <= tag < last_end or html.startswith("<!--", tag) and tag >= 0
+        found = _TAG.match(html, tag) if whole else None
         stop = tag if tag >= 0 else n
         if stop > at and not here.dropped:
             text.append(html[at:stop])
@@ -154,7 +156,7 @@ def parse(html: str) -> Element:
         if tag < 0:
             break
         if not found:  # a lone "<", or a tag that the page's end cuts off
-            if html.find(">", tag) < 0 and re.match(r"</?[a-zA-Z!]", html[tag : tag + 3]):
+            if tag > last_end and re.match(r"</?[a-zA-Z!]", html[tag : tag + 3]):
                 break
             if not here.dropped:
                 text.append("<")

@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from wellspark.llm.spans import SPANS
 
 KINDS = ["email", "ip", "card", "phone"]
+# An address is found from its @ and a number from its first digit, so that a long run of
+# letters or digits is read once and not again from each of its characters.
+_BEFORE_AT = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_FROM_AT = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -69,11 +72,25 @@ def _valid(kind: str, text: str) -> bool:
     return kind != "phone" or 9 <= len(_digits(text)) <= 15
 
 
+def _emails(text: str) -> list[Segment]:
+    found, free = [], 0  # where the next address may begin
+    at = text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        size = len(before) - len(before.rstrip(_BEFORE_AT))
+        match = _FROM_AT.match(text, at) if size else None
+        free = match.end() if match else at + 1
+        if match:
+            found.append((at - size, free, "email"))
+        at = text.find("@", free)
+    return found
+
+
 def pattern_spans(text: str) -> list[Segment]:
     """Start, end and kind of every match of the fixed patterns that passes its check."""
-    found = []
+    found = _emails(text)
     for kind, pattern in PATTERNS.items():
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+        if kind == "phone" and "+" not in text:
             continue
         found += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if _valid(kind, m[0])]
     return found

@@ -11,7 +11,9 @@ parts cost no more.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,12 +60,15 @@ def weak_parts(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int,
     """Parts that may belong to a credential, outside the known spans."""
     found = []
     named = ":" in text or "=" in text
+    known = sorted(known)
+    starts, furthest = [a for a, _, _ in known], list(accumulate((b for _, b, _ in known), max))
     for role, pattern in _WEAK.items():
         if not named and not (role == "secret" and known):  # alone, a long word opens nothing
             continue
         for m in pattern.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a < end and start < b for a, b, _ in known):
+            before = bisect_left(starts, end)  # spans that begin before this part's end
+            if not before or furthest[before - 1] <= start:
                 found.append((start, end, role))
     return found
 
