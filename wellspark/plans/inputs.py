@@ -102,7 +102,9 @@ def field_of(spark: SparkSession, base_dir: str, parameter: str) -> DataFrame:
     """Typed readings of one parameter: the others are dropped before anything is parsed."""
     raw = read_table(spark, base_dir, "field_readings", ["sheet_id", "row", *loading.FIELD_COLS])
     chosen = raw.filter(F.lower(collapse_ws("parametro")) == parameter.strip().lower())
-    return loading.field_columns(spread(chosen)).filter("reason IS NULL").select(*loading.FIELD_OUT)
+    typed = loading.field_columns(spread(chosen)).select(*loading.FIELD_OUT, "reason")
+    # Filters stay above the generated rows; below, they would parse every value again.
+    return typed.select(F.inline(F.array(F.struct("*")))).filter("reason IS NULL").drop("reason")
 
 
 def lab(spark: SparkSession, base_dir: str) -> DataFrame:
