@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.functions.dates import month_label
 from wellspark.operators.loading import with_read_date
 from wellspark.operators.periods import in_period, period_dates
 
@@ -36,3 +37,22 @@ class History:
         start, end = period_dates(times if times is not None else self.spans, period)
         dated = with_read_date(self.records)
         return self.typed(dated.filter(in_period(F.col("read_date"), start, end)).drop("read_date"))
+
+
+@dataclass(frozen=True)
+class StoredHistory:
+    """Typed ``rows`` partitioned by ``month`` (``yyyy-MM``), and their ``spans``.
+
+    The bounds of a period come from the spans; only the folders of its months are read.
+    """
+
+    rows: DataFrame
+    spans: DataFrame
+
+    def within(self, period, times: DataFrame | None = None) -> DataFrame:
+        """The rows of a period, counted back from the latest of ``times`` (default: of the spans)."""
+        if period == "all":
+            return self.rows.drop("month")
+        start, end = period_dates(times if times is not None else self.spans, period)
+        months = F.col("month").between(month_label(start), month_label(end))
+        return self.rows.filter(months & in_period(F.col("ts"), start, end)).drop("month")

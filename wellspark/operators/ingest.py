@@ -230,36 +230,45 @@ def union_measurements(rows_layout: DataFrame, crosstab: DataFrame, measurement_
     return out.filter(F.col("well").isNotNull() & F.col("ts").isNotNull()).withColumn("well", F.upper(trim_ws("well")))
 
 
-def role_cells(pruned: DataFrame, roles: DataFrame, role: str, alias: str) -> DataFrame:
-    chosen = roles.filter(F.col("role") == role).select("sheet_id", F.col("col").alias(f"_{alias}_col"))
-    return pruned.join(chosen, "sheet_id").filter(F.col("col") == F.col(f"_{alias}_col")).select(
-        "sheet_id", "row", *[F.col(c).alias(f"{alias}_{c}") for c in layouts.CELL]
-    )
+def rows_by_column(pruned: DataFrame, roles: DataFrame) -> DataFrame:
+    """One row per sheet row: ``at`` maps its columns to their cells; ``date`` and ``well``
+    are the cells of these roles.
+
+    A row is bounded by its sheet's columns, so any cell of it is looked up without a join.
+    """
+    at_role = lambda role: F.min(F.when(F.col("role") == role, F.col("col"))).alias(f"{role}_col")
+    role_columns = roles.groupBy("sheet_id").agg(at_role("date"), at_role("well"))
+    cell = F.struct("col", F.struct(*layouts.CELL).alias("cell"))
+    rows = pruned.groupBy("sheet_id", "row").agg(F.map_from_entries(F.collect_list(cell)).alias("at"))
+    at = F.col("at")
+    return rows.join(role_columns, "sheet_id", "left").withColumns({"date": at[F.col("date_col")], "well": at[F.col("well_col")]})
+
+
+def columns_to_melt(pruned: DataFrame, roles: DataFrame) -> DataFrame:
+    """``sheet_id, col, name`` of the columns without a date or well role."""
+    taken = roles.filter(F.col("role").isin("date", "well")).select("sheet_id", "col")
+    return layouts.headers_of(pruned).join(taken, ["sheet_id", "col"], "left_anti")
+
+
+def _melted(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """``rows`` once for each of their sheet's ``columns``, as ``melt``, with its cell."""
+    per_sheet = columns.groupBy("sheet_id").agg(F.collect_list(F.struct("col", "name")).alias("melts"))
+    each = rows.join(per_sheet, "sheet_id").withColumn("melt", F.explode("melts"))
+    return each.withColumn("cell", F.col("at")[F.col("melt.col")])
 
 
 def prepare_insitu(pruned: DataFrame, roles: DataFrame, insitu_sheets: DataFrame) -> DataFrame:
     """Wide in-situ tables as long readings: every non-role column forced to a number."""
     p = pruned.join(insitu_sheets, "sheet_id", "left_semi")
-    rows = p.select("sheet_id", "row").distinct()
-    date = role_cells(p, roles, "date", "d")
-    well = role_cells(p, roles, "well", "w")
-    has_well = roles.filter(F.col("role") == "well").select("sheet_id").withColumn("_has_well", F.lit(True))
-    role_cols = roles.filter(F.col("role").isin("date", "well")).select("sheet_id", "col")
-    params = p.select("sheet_id", "col", "name").distinct().join(role_cols, ["sheet_id", "col"], "left_anti").filter(
-        ~layouts.name_key(F.col("name")).contains("hora")
+    columns = columns_to_melt(p, roles).filter(~layouts.name_key(F.col("name")).contains("hora"))
+    rows = rows_by_column(p, roles).select(
+        "sheet_id", "row", "at",
+        layouts.cell_date(F.col("date.text"), F.col("date.dt")).alias("ts"),
+        F.when(F.col("well_col").isNotNull(), F.upper(trim_ws(layouts.cell_text("well.")))).otherwise(F.lit("GERAL")).alias("point"),
     )
-    keyed = (
-        rows.join(date, ["sheet_id", "row"], "left").join(well, ["sheet_id", "row"], "left").join(has_well, "sheet_id", "left")
-        .select(
-            "sheet_id", "row",
-            layouts.cell_date(F.col("d_text"), F.col("d_dt")).alias("ts"),
-            F.when(F.col("_has_well"), F.upper(trim_ws(layouts.cell_text("w_")))).otherwise(F.lit("GERAL")).alias("point"),
-        )
-    )
-    grid = keyed.join(params, "sheet_id").join(p.select("sheet_id", "row", "col", "text", "num"), ["sheet_id", "row", "col"], "left")
-    return grid.select(
-        "sheet_id", "row", "ts", "point", F.col("name").alias("parameter"),
-        layouts.cell_number(F.col("text"), F.col("num")).alias("value"),
+    return _melted(rows, columns).select(
+        "sheet_id", "row", "ts", "point", F.col("melt.name").alias("parameter"),
+        layouts.cell_number(F.col("cell.text"), F.col("cell.num")).alias("value"),
     )
 
 
@@ -268,39 +277,32 @@ LONG_VALUE_KEYS = ["valor", "value", "resultado", "medicao", "medida", "dados"]
 
 def unpivot_measurements(pruned: DataFrame, roles: DataFrame, sheets: DataFrame, threshold: float = 0.4,
                          sample: int = 30) -> DataFrame:
-    """Detailed in-situ tables as long readings, melting only mostly numeric columns."""
+    """Detailed in-situ tables as long readings, melting only mostly numeric columns.
+
+    A table that names its parameters in one column and their values in another is long
+    already: its value column is the only one to melt.
+    """
     p = pruned.join(sheets, "sheet_id", "left_semi")
-    headers = p.select("sheet_id", "col", "name").distinct().withColumn("k", layouts.name_key(F.col("name")))
-    long_cols = headers.groupBy("sheet_id").agg(
-        F.min(F.when(F.col("k").contains("param"), F.col("col"))).alias("param_col"),
-        F.min(F.when(F.col("k").isin(*LONG_VALUE_KEYS), F.col("col"))).alias("value_col"),
-    )
-    rows = p.select("sheet_id", "row").distinct()
-    date = role_cells(p, roles, "date", "d")
-    well = role_cells(p, roles, "well", "w")
-    keyed = rows.join(date, ["sheet_id", "row"], "left").join(well, ["sheet_id", "row"], "left").select(
-        "sheet_id", "row", layouts.cell_date(F.col("d_text"), F.col("d_dt")).alias("ts"),
-        F.upper(trim_ws(layouts.cell_text("w_"))).alias("point"),
+    key = layouts.name_key(F.col("name"))
+    long = layouts.headers_of(p).groupBy("sheet_id").agg(
+        F.min(F.when(key.contains("param"), F.col("col"))).alias("param_col"),
+        F.min(F.when(key.isin(*LONG_VALUE_KEYS), F.col("col"))).alias("value_col"),
+    ).filter("param_col != value_col")
+
+    wide = p.join(long.select("sheet_id"), "sheet_id", "left_anti").filter((key != "hora") & ~fold("name").startswith("obs"))
+    columns = columns_to_melt(wide, roles)
+    numeric = layouts.numeric_share(wide, sample).filter(F.col("share") >= threshold)
+    columns = columns.join(numeric, ["sheet_id", "col"], "left_semi").select("sheet_id", "col", "name")
+    columns = columns.unionByName(long.select("sheet_id", F.col("value_col").alias("col"), F.lit(None).cast("string").alias("name")))
+
+    rows = rows_by_column(p, roles).select(
+        "sheet_id", "row", "at",
+        layouts.cell_date(F.col("date.text"), F.col("date.dt")).alias("ts"),
+        F.upper(trim_ws(layouts.cell_text("well."))).alias("point"),
     ).filter(F.col("ts").isNotNull())
-    is_long = long_cols.filter(F.col("param_col").isNotNull() & F.col("value_col").isNotNull() & (F.col("param_col") != F.col("value_col")))
-    cells = p.select("sheet_id", "row", "col", "text", "num", "dt")
-    long_rows = (
-        keyed.join(is_long, "sheet_id")
-        .join(cells.select("sheet_id", "row", F.col("col").alias("param_col"), trim_ws(layouts.cell_text()).alias("parameter")), ["sheet_id", "row", "param_col"], "left")
-        .join(cells.select("sheet_id", "row", F.col("col").alias("value_col"), layouts.cell_number(F.col("text"), F.col("num")).alias("value")), ["sheet_id", "row", "value_col"], "left")
-        .select("sheet_id", "row", "ts", "point", "parameter", "value")
-    )
-    role_cols = roles.filter(F.col("role").isin("date", "well")).select("sheet_id", "col")
-    melt_candidates = p.join(is_long.select("sheet_id"), "sheet_id", "left_anti").join(role_cols, ["sheet_id", "col"], "left_anti")
-    melt_candidates = melt_candidates.filter(
-        (layouts.name_key(F.col("name")) != "hora") & ~fold("name").startswith("obs")
-    )
-    share = layouts.numeric_share(melt_candidates, sample).filter(F.col("share") >= threshold)
-    melt_cols = melt_candidates.select("sheet_id", "col", "name").distinct().join(share.select("sheet_id", "col"), ["sheet_id", "col"], "left_semi")
-    wide_rows = (
-        keyed.join(melt_cols, "sheet_id")
-        .join(cells, ["sheet_id", "row", "col"], "left")
-        .select("sheet_id", "row", "ts", "point", F.col("name").alias("parameter"),
-                layouts.cell_number(F.col("text"), F.col("num")).alias("value"))
+    named = rows.join(long, "sheet_id", "left").withColumn("named", F.col("at")[F.col("param_col")])
+    parameter = F.when(F.col("param_col").isNotNull(), trim_ws(layouts.cell_text("named."))).otherwise(F.col("melt.name"))
+    return _melted(named, columns).select(
+        "sheet_id", "row", "ts", "point", parameter.alias("parameter"),
+        layouts.cell_number(F.col("cell.text"), F.col("cell.num")).alias("value"),
     )
-    return long_rows.unionByName(wide_rows)

@@ -137,15 +137,20 @@ def bucket_of(ts: Column, rule: str) -> Column:
     raise ValueError(f"unknown rule {rule!r}")
 
 
-def _calendar(first: Column, last: Column, rule: str) -> Column:
-    if rule == "hour":
-        return F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
-    if rule == "day":
-        return F.sequence(first, last, F.expr("INTERVAL 1 DAY"))
-    if rule == "week":
-        return F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
-    starts = F.sequence(F.trunc(F.to_date(first), "month"), F.trunc(F.to_date(last), "month"), F.expr("INTERVAL 1 MONTH"))
-    return F.transform(starts, lambda s: F.last_day(s).cast("timestamp_ntz"))
+def _months(first: Column, last: Column) -> Column:
+    """The first days of all months from one time to another."""
+    return F.sequence(F.trunc(F.to_date(first), "month"), F.trunc(F.to_date(last), "month"), F.expr("INTERVAL 1 MONTH"))
+
+
+def _buckets_of_month(month: Column, first: Column, last: Column, rule: str) -> Column:
+    """The labels of a month's buckets, from ``first`` to ``last``."""
+    end = F.last_day(month)
+    if rule == "month":
+        return F.array(end.cast("timestamp_ntz"))
+    start = F.next_day(F.date_sub(month, 1), "Sun") if rule == "week" else month
+    stop = F.timestamp_add("HOUR", F.lit(23 if rule == "hour" else 0), end.cast("timestamp_ntz"))
+    step = {"hour": "1 HOUR", "day": "1 DAY", "week": "7 DAYS"}[rule]
+    return F.sequence(F.greatest(first, start.cast("timestamp_ntz")), F.least(last, stop), F.expr(f"INTERVAL {step}"))
 
 
 def _aggregate(agg: str) -> Column:
@@ -173,7 +178,10 @@ def resample(df: DataFrame, rule: str = "day", agg: str = "mean", series=SERIES)
     )
     filled = b.groupBy(*series, "bucket").agg(_aggregate(agg).alias("value"), state.alias("state"))
     span = filled.groupBy(*series).agg(F.min("bucket").alias("_first"), F.max("bucket").alias("_last"))
-    calendar = span.select(*series, F.explode(_calendar(F.col("_first"), F.col("_last"), rule)).alias("bucket"))
+    # Month by month: a year mistyped as 9024 makes many rows, but no array of millions of hours.
+    months = span.withColumn("_month", F.explode(_months(F.col("_first"), F.col("_last"))))
+    buckets = _buckets_of_month(F.col("_month"), F.col("_first"), F.col("_last"), rule)
+    calendar = months.select(*series, F.explode(buckets).alias("bucket"))
     out = calendar.join(filled, [*series, "bucket"], "left")
     if agg in ("sum", "count"):
         out = out.withColumn("value", F.coalesce("value", F.lit(0.0)))

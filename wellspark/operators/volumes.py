@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.functions.dates import month_label
 from wellspark.functions.text import fold
 from wellspark.operators.periods import filter_period, period_dates, in_period, running_sum
 
@@ -53,6 +54,25 @@ def volume_by_point(df: DataFrame, key: str = "well", keys=None, bounded: bool =
     return chosen.groupBy("ts", key).agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"))
 
 
+def monthly_volumes(df: DataFrame, key: str = "well") -> DataFrame:
+    """Per month and key: ``volume``, its ``readings``, and the first and last reading time.
+
+    ``volume`` is 0 if no reading has one.  The pseudo-well of reported totals is a key too.
+    """
+    return df.groupBy(month_label("ts").alias("month"), key).agg(
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"), F.count(F.lit(1)).cast("bigint").alias("readings"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+
+
+def add_months(sums: DataFrame, key: str = "well") -> DataFrame:
+    """``monthly_volumes`` of separate sets of rows as those of all rows."""
+    return sums.groupBy("month", key).agg(
+        F.sum("volume").alias("volume"), F.sum("readings").alias("readings"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+    )
+
+
 def cumulative_volume(period_rows: DataFrame, key: str = "well", keys=None) -> DataFrame:
     """``ts, cumulative, source`` for rows already inside a period."""
     reported = (

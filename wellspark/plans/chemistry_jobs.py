@@ -16,8 +16,12 @@ from wellspark.sources.tables import read_table
 
 
 def load_field_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type probe readings into long measurements; write them and their quarantine."""
-    return write_loaded(spark, inputs.field_loaded(spark, base_dir, keep=True), "measurements", out_dir)
+    """Type probe readings into long measurements; write them and their quarantine.
+
+    The files are partitioned by parameter, for views of one of them.
+    """
+    loaded = inputs.field_loaded(spark, base_dir, keep=True)
+    return write_loaded(spark, loaded, "measurements", out_dir, by={"parameter_key": F.lower("parameter")})
 
 
 def load_lab_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,9 +49,13 @@ def exclude_summary_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.exclude_summary_rows(inputs.pumped(spark, base_dir), inputs.field(spark, base_dir))
 
 
-def insitu_by_point(spark: SparkSession, base_dir: str, parameter: str = "pH", points=None) -> DataFrame:
-    """Mean of one parameter per reading time and point."""
-    return ch.insitu_by_point(inputs.field_of(spark, base_dir, parameter), parameter, points)
+def insitu_by_point(spark: SparkSession, base_dir: str, parameter: str = "pH", points=None,
+                    loaded: str | None = None) -> DataFrame:
+    """Mean of one parameter per reading time and point.
+
+    ``loaded``, the output folder of ``load_field_readings``, spares typing the readings.
+    """
+    return ch.insitu_by_point(inputs.field_of(spark, base_dir, parameter, loaded), parameter, points)
 
 
 def inlet_vs_outlet(spark: SparkSession, base_dir: str, parameters=None) -> DataFrame:

@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from wellspark.functions.dates import parse_date_text
 from wellspark.functions.text import collapse_ws, ident
 from wellspark.operators import loading
-from wellspark.operators.history import History
+from wellspark.operators.history import History, StoredHistory
 from wellspark.session import work_dir
 from wellspark.sources.tables import read_table, records_with_lineage, spread
+from wellspark.streaming import incremental
+
+
+MEASUREMENTS = ("sheet_id bigint, row int, ts timestamp_ntz, point string, parameter string, value double, status string, "
+                "parameter_key string")
 
 
 def pumped_loaded(spark: SparkSession, base_dir: str, keep: bool = False) -> loading.Loaded:
@@ -67,14 +72,19 @@ def pumped_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
     return once(pumped(spark, base_dir).select("ts", "well", "volume"))
 
 
-def pumped_history(spark: SparkSession, base_dir: str) -> History:
-    """Pumping records by well."""
+def pumped_history(spark: SparkSession, base_dir: str, loaded: str | None = None) -> History | StoredHistory:
+    """Pumping records by well, from the upload tables or from the folder ``loaded`` that
+    ``append_new_uploads`` keeps up to date."""
+    if loaded:
+        return incremental.volume_history(spark, loaded, "pumped")
     records = records_with_lineage(spark, base_dir, "pumping_log", loading.PUMPED_COLS)
     return History(records, once(loading.id_spans(records, "poco", "well")), lambda rows: loading.load_pumped(rows).typed)
 
 
-def infiltrated_history(spark: SparkSession, base_dir: str) -> History:
-    """Infiltration records by outlet."""
+def infiltrated_history(spark: SparkSession, base_dir: str, loaded: str | None = None) -> History | StoredHistory:
+    """Infiltration records by outlet; ``loaded`` as for ``pumped_history``."""
+    if loaded:
+        return incremental.volume_history(spark, loaded, "infiltrated")
     records = records_with_lineage(spark, base_dir, "infiltration_log", loading.INFILTRATED_COLS)
     by_well = loading.outlet_by_well(records)
     return History(records, once(loading.outlet_spans(records, by_well)), lambda rows: loading.load_infiltrated(rows, by_well).typed)
@@ -98,8 +108,15 @@ def field(spark: SparkSession, base_dir: str) -> DataFrame:
     return _usable(loading.field_columns(raw).select(*loading.FIELD_OUT, "reason"))
 
 
-def field_of(spark: SparkSession, base_dir: str, parameter: str) -> DataFrame:
-    """Typed readings of one parameter: the others are dropped before anything is parsed."""
+def field_of(spark: SparkSession, base_dir: str, parameter: str, loaded: str | None = None) -> DataFrame:
+    """Typed readings of one parameter: the others are dropped before anything is parsed.
+
+    With the output folder of ``load_field_readings`` as ``loaded``, only the files of
+    that parameter are read.
+    """
+    if loaded:
+        stored = spark.read.schema(MEASUREMENTS).parquet(f"{loaded}/measurements")
+        return stored.filter(F.col("parameter_key") == parameter.strip().lower()).drop("parameter_key")
     raw = read_table(spark, base_dir, "field_readings", ["sheet_id", "row", *loading.FIELD_COLS])
     chosen = raw.filter(F.lower(collapse_ws("parametro")) == parameter.strip().lower())
     typed = loading.field_columns(spread(chosen)).select(*loading.FIELD_OUT, "reason")

@@ -11,10 +11,11 @@ from wellspark.functions.dates import month_label
 from wellspark.functions.numbers import locale_number
 from wellspark.operators.chemistry import is_summary_volume
 from wellspark.operators import loading, volumes
-from wellspark.operators.history import History
+from wellspark.operators.history import History, StoredHistory
 from wellspark.plans import inputs
 from wellspark.plans.writing import write_loaded
 from wellspark.sources.tables import read_table, records_with_lineage
+from wellspark.streaming import incremental
 
 
 def load_pumped(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,25 +50,48 @@ def cumulative_volume(spark: SparkSession, base_dir: str, period="1m", wells=Non
     return volumes.cumulative_volume(inputs.once(rows), "well", wells)
 
 
-def _report(history: History, key: str, keys, period) -> DataFrame:
+def _report(history: History | StoredHistory, key: str, keys, period) -> DataFrame:
     """A volume report that types only the rows of its period."""
     rows = inputs.once(history.within(period).select("ts", key, "volume"))
     return volumes.volume_report(rows, key, keys, "all", whole=history.spans)
 
 
-def pumped_report(spark: SparkSession, base_dir: str, wells=None, period="1m") -> DataFrame:
-    """Flagship: pumped volume per time and selected well, beside the cumulative line."""
-    return _report(inputs.pumped_history(spark, base_dir), "well", wells, period)
+def pumped_report(spark: SparkSession, base_dir: str, wells=None, period="1m", loaded: str | None = None) -> DataFrame:
+    """Flagship: pumped volume per time and selected well, beside the cumulative line.
+
+    With the folder of ``append_new_uploads`` as ``loaded``, only its monthly sums and the
+    typed rows of the period are read.
+    """
+    return _report(inputs.pumped_history(spark, base_dir, loaded), "well", wells, period)
+
+
+def infiltrated_report(spark: SparkSession, base_dir: str, outlets=None, period="1m", loaded: str | None = None) -> DataFrame:
+    """Infiltrated volume per time and selected outlet, beside the cumulative line.
+
+    ``loaded`` as for ``pumped_report``.
+    """
+    return _report(inputs.infiltrated_history(spark, base_dir, loaded), "outlet", outlets, period)
 
 
-def infiltrated_report(spark: SparkSession, base_dir: str, outlets=None, period="1m") -> DataFrame:
-    """Infiltrated volume per time and selected outlet, beside the cumulative line."""
-    return _report(inputs.infiltrated_history(spark, base_dir), "outlet", outlets, period)
+def monthly_volumes(spark: SparkSession, base_dir: str, loaded: str | None = None) -> DataFrame:
+    """Pumped and infiltrated volume per month and well or outlet, with its number of readings.
+
+    The month-end table of a remediation system.  ``loaded`` as for ``pumped_report``: the
+    sums are then kept up to date by every run and only added up here.
+    """
+    if loaded:
+        sides = [incremental.read_months(spark, loaded, name) for name in ("pumped", "infiltrated")]
+    else:
+        sides = [volumes.monthly_volumes(inputs.pumped(spark, base_dir), "well"),
+                 volumes.monthly_volumes(inputs.infiltrated(spark, base_dir), "outlet")]
+    named = [side.select(F.lit(name).alias("dataset"), "month", F.col(key).alias("id"), "volume", "readings", "first_ts", "last_ts")
+             for side, (name, key) in zip(sides, incremental.VOLUME_KEYS.items())]
+    return named[0].unionByName(named[1])
 
 
-def cumulative_balance(spark: SparkSession, base_dir: str, period="1m") -> DataFrame:
+def cumulative_balance(spark: SparkSession, base_dir: str, period="1m", loaded: str | None = None) -> DataFrame:
     """Cumulative pumped beside cumulative infiltrated volume over a shared period."""
-    pumped, infiltrated = inputs.pumped_history(spark, base_dir), inputs.infiltrated_history(spark, base_dir)
+    pumped, infiltrated = [side(spark, base_dir, loaded) for side in (inputs.pumped_history, inputs.infiltrated_history)]
     times = pumped.spans.select("ts").unionByName(infiltrated.spans.select("ts"))
     sides = [(pumped, "well"), (infiltrated, "outlet")]
     rows = [inputs.once(side.within(period, times).select("ts", key, "volume")) for side, key in sides]

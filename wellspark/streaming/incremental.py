@@ -10,7 +10,13 @@ Each run takes the uploads after the last committed one, in
   too: as in the load jobs, the first copy decides what becomes of a record;
 * writes the typed rows of new records to ``<dataset>/run=<id>``, the invalid
   records to ``<dataset>_quarantine/run=<id>``, and the counts per upload to
-  ``_stats/run=<id>``.
+  ``_stats/run=<id>``;
+* for the volume datasets, writes each well's or outlet's sums per month to
+  ``<dataset>_months/run=<id>``.  No record is stored twice, so the sums of all runs add up.
+
+Records are partitioned by the month of their reading.  Copies have the same date, so
+a run looks for earlier copies only in the months it brings, and a report over a
+period reads only the months it covers.
 
 Only after all writes succeed does the run write its commit marker
 ``_commits/run=<id>`` holding the new watermark.  Readers see committed runs
@@ -29,8 +35,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import epoch_micros
-from wellspark.operators import loading
+from wellspark.functions.dates import epoch_micros, month_label
+from wellspark.operators import loading, volumes
+from wellspark.operators.history import StoredHistory
 from wellspark.sources.tables import read_table, sheet_lineage
 
 DATASETS = {
@@ -43,6 +50,9 @@ MARKER = "run_id string, last_uploaded_micros bigint, last_upload_id bigint"
 # A level record before remarks are carried along its well.
 LEVEL_RECORD = ["sheet_id", "row", "ts", "well", "na_val", "na_remark", "no_val", "no_remark", "fl_val", "fl_remark",
                 "obs_phase", "obs_status", "dry_depth"]
+# What a row of a volume dataset belongs to.
+VOLUME_KEYS = {"pumped": "well", "infiltrated": "outlet"}
+_KINDS = {"sheet_id": "bigint", "row": "int", "upload_id": "bigint", "ts": "timestamp_ntz", "volume": "double", "dry_depth": "double"}
 STATS = ["upload_id", "dataset", "read", "added", "duplicates", "quarantined"]
 
 
@@ -69,8 +79,29 @@ def _paths(out_dir: str, folder: str, runs: list[dict]) -> list[str]:
     return [f"{out_dir}/{folder}/run={r['run_id']}" for r in runs]
 
 
+def _columns(folder: str) -> list[str]:
+    """The stored columns of a dataset or its quarantine."""
+    dataset = folder.removesuffix("_quarantine")
+    if folder != dataset:
+        return ["sheet_id", "row", "upload_id", "reason", *DATASETS[dataset][1], "record_key", "month"]
+    out = {"pumped": loading.PUMPED_OUT, "infiltrated": loading.INFILTRATED_OUT, "levels": LEVEL_RECORD}[dataset]
+    return [*out, "record_key", "month"]
+
+
+def _kind(column: str) -> str:
+    return "double" if column.endswith("_val") else _KINDS.get(column, "string")
+
+
+def _write_run(df: DataFrame, out_dir: str, folder: str, run_id: str) -> None:
+    """One folder per month, each with as few files as its size allows."""
+    rows = df.select(*[F.col(c).cast(_kind(c)).alias(c) for c in _columns(folder)])
+    rows.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(f"{out_dir}/{folder}/run={run_id}")
+
+
 def _read_runs(spark: SparkSession, out_dir: str, folder: str, runs: list[dict]) -> DataFrame:
-    return spark.read.parquet(*_paths(out_dir, folder, runs))
+    """The rows of some runs; the schema is given, as a run without rows has no file."""
+    schema = ", ".join(f"{c} {_kind(c)}" for c in _columns(folder))
+    return spark.read.schema(schema).parquet(*_paths(out_dir, folder, runs))
 
 
 def _tagged(dataset: str, records: DataFrame) -> DataFrame:
@@ -83,10 +114,17 @@ def _tagged(dataset: str, records: DataFrame) -> DataFrame:
 
 
 def _typed(dataset: str, records: DataFrame) -> DataFrame:
-    """The columns to store of valid tagged records."""
-    if dataset == "levels":
-        return loading.level_columns(records).select(*LEVEL_RECORD, "record_key")
-    return records.select(*(loading.PUMPED_OUT if dataset == "pumped" else loading.INFILTRATED_OUT), "record_key")
+    """Valid tagged records with the columns to store."""
+    return loading.level_columns(records) if dataset == "levels" else records
+
+
+def _stored_keys(spark: SparkSession, out_dir: str, dataset: str, runs: list[dict], raw: DataFrame) -> DataFrame:
+    """Content keys of earlier runs that ``raw`` records can repeat: those of their months."""
+    dates = loading.with_read_date(raw.select("data").distinct())
+    months = [r.month for r in dates.select(month_label("read_date").alias("month")).distinct().collect()]  # bounded by the calendar
+    same_month = F.col("month").isNull() | F.col("month").isin([m for m in months if m])
+    typed, aside = [_read_runs(spark, out_dir, folder, runs) for folder in (dataset, f"{dataset}_quarantine")]
+    return typed.filter(same_month).select("record_key").unionByName(aside.filter(same_month).select("record_key"))
 
 
 def _new_uploads(spark: SparkSession, base_dir: str, runs: list[dict], until=None) -> DataFrame:
@@ -112,21 +150,22 @@ def append_new_uploads(spark: SparkSession, base_dir: str, out_dir: str, until=N
     lineage = sheet_lineage(spark, base_dir).join(new.select("upload_id"), "upload_id", "left_semi")
     for dataset, (table, cols) in DATASETS.items():
         raw = read_table(spark, base_dir, table, ["sheet_id", "row", *cols]).join(lineage, "sheet_id")
-        tagged = _tagged(dataset, raw).withColumn("record_key", content_key(cols))
+        tagged = _tagged(dataset, raw).withColumns({"record_key": content_key(cols), "month": month_label("ts")})
         # Uploads are counted in their own order; of copies with equal upload times, the
         # load jobs keep the one of the smallest sheet.
         order, preference = F.struct("uploaded_at", "upload_id", "sheet_id", "row"), F.struct("uploaded_at", "sheet_id", "row")
         first = tagged.groupBy("record_key").agg(F.min(order).alias("_first"), F.min(preference).alias("_kept"))
         if runs:
-            before = [_read_runs(spark, out_dir, name, runs).select("record_key") for name in (dataset, f"{dataset}_quarantine")]
-            first = first.join(before[0].unionByName(before[1]), "record_key", "left_anti")
+            first = first.join(_stored_keys(spark, out_dir, dataset, runs, raw), "record_key", "left_anti")
         tagged = tagged.join(first, "record_key", "left")
         valid, new_content = F.col("reason").isNull(), F.coalesce(F.col("_first") == order, F.lit(False))
         stays = valid & F.coalesce(F.col("_kept") == preference, F.lit(False))
         tagged = tagged.withColumns({"_added": valid & new_content, "_stays": stays}).persist()
-        _typed(dataset, tagged.filter("_stays")).write.parquet(f"{out_dir}/{dataset}/run={run_id}")
-        aside = tagged.filter(~valid).select("sheet_id", "row", "upload_id", "reason", *cols, "record_key")
-        aside.write.parquet(f"{out_dir}/{dataset}_quarantine/run={run_id}")
+        _write_run(_typed(dataset, tagged.filter("_stays")), out_dir, dataset, run_id)
+        _write_run(tagged.filter(~valid), out_dir, f"{dataset}_quarantine", run_id)
+        if dataset in VOLUME_KEYS:
+            sums = volumes.monthly_volumes(tagged.filter("_stays"), VOLUME_KEYS[dataset])
+            sums.write.parquet(f"{out_dir}/{dataset}_months/run={run_id}")
         stats = tagged.groupBy("upload_id").agg(
             F.count(F.lit(1)).alias("read"),
             F.count_if("_added").alias("added"),
@@ -150,5 +189,19 @@ def run_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_typed(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
     """The typed table of a dataset as of the last committed run."""
-    typed = _read_runs(spark, out_dir, dataset, committed_runs(spark, out_dir)).drop("record_key")
+    typed = _read_runs(spark, out_dir, dataset, committed_runs(spark, out_dir)).drop("record_key", "month")
     return loading.carried_levels(typed).select(*loading.LEVELS_OUT) if dataset == "levels" else typed
+
+
+def read_months(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
+    """Volumes per month and well or outlet as of the last committed run."""
+    runs = spark.read.parquet(*_paths(out_dir, f"{dataset}_months", committed_runs(spark, out_dir)))
+    return volumes.add_months(runs, VOLUME_KEYS[dataset])
+
+
+def volume_history(spark: SparkSession, out_dir: str, dataset: str) -> StoredHistory:
+    """A volume dataset for reports over a period: they read the months they cover."""
+    rows = _read_runs(spark, out_dir, dataset, committed_runs(spark, out_dir)).drop("record_key")
+    key = VOLUME_KEYS[dataset]
+    ends = read_months(spark, out_dir, dataset).select(key, F.explode(F.array("first_ts", "last_ts")).alias("ts"))
+    return StoredHistory(rows, ends)
