@@ -64,3 +64,11 @@ def test_documents_are_read_up_to_the_budget(spark):
     mixed = mix_documents(docs, rules)
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert mix_documents(docs.limit(0), rules).count() == 0
+
+
+def test_the_split_of_the_files_plays_no_part(spark):
+    rows = [(i % 700, f"{i % 700} " * (1 + i % 700 % 9), "en", f"s{i % 2}", i) for i in range(1000)]  # some rows come twice
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, place long").drop("place")
+    rules = MixingRules(budget=0.4, parts=8)
+    picked = [sorted(map(tuple, mix_documents(part, rules).collect())) for part in (docs.coalesce(1), docs.repartition(7), docs.orderBy("text"))]
+    assert picked[0] == picked[1] == picked[2] and 200 < len(picked[0]) < 600

@@ -7,6 +7,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from wellspark.session import work_dir
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -26,5 +27,10 @@ def test_stages_follow_each_other(spark, tmp_path):
         docs = spark.read.parquet(str(tmp_path / f"stage{k}"))
         sizes.append(docs.count())
     assert sizes[:3] == [32, 31, 30]
-    packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    corpus_pipeline.run(spark, str(tmp_path))  # removes what the stages above left
+    tables = lambda: set(os.listdir(work_dir(spark).removeprefix("file:")))
+    before = tables()
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    packed = {r.doc_id for r in pieces.collect()}
     assert packed and packed <= set(range(30))
+    assert [name.rsplit("-", 1)[0] for name in tables() - before] == ["packing"]

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,14 +75,32 @@ class LanguageModel:
         return self.names[best], float(chances[best]), bool(chances[best] >= self.least_score)
 
 
-def train(counts: np.ndarray, labels: list[str], rules: LanguageRules = LanguageRules()) -> LanguageModel:
-    """A model from subword counts (a row per text) and their languages."""
+@dataclass(frozen=True)
+class SubwordShares:
+    """The shares of the buckets in each text, of which only those above 0 are held:
+    text ``i`` has ``share[k]`` in ``bucket[k]`` for ``k`` from ``start[i]`` to ``start[i + 1]``."""
+
+    start: np.ndarray
+    bucket: np.ndarray
+    share: np.ndarray
+    buckets: int
+
+    def rows(self, texts: np.ndarray) -> np.ndarray:
+        """Some texts as a table with a column per bucket."""
+        table = np.zeros((len(texts), self.buckets), np.float32)
+        for row, text in zip(table, texts):
+            own = slice(self.start[text], self.start[text + 1])
+            row[self.bucket[own]] = self.share[own]
+        return table
+
+
+def train(texts: SubwordShares, labels: list[str], rules: LanguageRules = LanguageRules()) -> LanguageModel:
+    """A model from the subwords of texts and their languages."""
     names = sorted(set(labels))
     if not names:
         return LanguageModel([], np.zeros((rules.buckets, 0)))
     rng = np.random.default_rng(rules.seed)
     order = rng.permutation(len(labels))
-    x = (counts / np.maximum(1, counts.sum(1, keepdims=True))).astype(np.float32)
     y = np.searchsorted(names, labels)
     held, learn = np.split(order, [len(order) // 5])
     embeddings = rng.normal(0, 0.1, (rules.buckets, rules.width)).astype(np.float32)
@@ -91,17 +110,18 @@ def train(counts: np.ndarray, labels: list[str], rules: LanguageRules = Language
         rng.shuffle(learn)
         for at in range(0, len(learn), rules.batch):
             own = learn[at : at + rules.batch]
-            hidden = x[own] @ embeddings
+            x = texts.rows(own)
+            hidden = x @ embeddings
             error = _softmax(hidden @ weights)
             error[np.arange(len(own)), y[own]] -= 1
             error /= len(own)
-            step = x[own].T @ (error @ weights.T)
+            step = x.T @ (error @ weights.T)
             weights -= rate * 0.1 * hidden.T @ error
             embeddings -= rate * step
     table = (embeddings @ weights).astype(np.float64)
     if not len(held):
         return LanguageModel(names, table)
-    inputs = x[held] @ table
+    inputs = np.concatenate([texts.rows(held[at : at + 1024]) @ table for at in range(0, len(held), 1024)])
     loss = lambda t: -np.log(_softmax(inputs * t)[np.arange(len(held)), y[held]] + 1e-12).mean()
     temperature = min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 5.0), key=loss)
     chances = _softmax(inputs * temperature)
@@ -113,12 +133,12 @@ def train(counts: np.ndarray, labels: list[str], rules: LanguageRules = Language
     return LanguageModel(names, table, temperature, float(least) if len(good) < len(held) else 1 / len(names))
 
 
-def labelled_sample(labelled: DataFrame, rules: LanguageRules) -> tuple[np.ndarray, list[str]]:
-    """Subword counts and languages of about ``sample`` random texts per language."""
+def labelled_sample(labelled: DataFrame, rules: LanguageRules) -> tuple[SubwordShares, list[str]]:
+    """The subwords and languages of about ``sample`` random texts per language."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
     if not sizes:
-        return np.zeros((0, rules.buckets)), []
+        return SubwordShares(np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.float32), rules.buckets), []
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rules.sample / n))])
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(rules.seed)), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
@@ -131,10 +151,12 @@ def labelled_sample(labelled: DataFrame, rules: LanguageRules) -> tuple[np.ndarr
 
     found = drawn.select("lang", "text").mapInArrow(count, "lang string, hit array<int>, times array<int>")
     found = found.limit(2 * rules.sample * len(sizes)).toArrow()
-    counts = np.zeros((found.num_rows, rules.buckets), np.float32)
-    for row, hit, times in zip(counts, found["hit"], found["times"]):
-        row[hit.values.to_numpy()] = times.values.to_numpy()
-    return counts, found["lang"].to_pylist()
+    sizes = pc.list_value_length(found["hit"]).to_numpy()
+    times = pc.list_flatten(found["times"]).to_numpy()
+    start = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    total = np.diff(np.concatenate([[0], np.cumsum(times, dtype=np.int64)])[start])  # 0 for an empty text
+    share = (times / np.repeat(total, sizes)).astype(np.float32)
+    return SubwordShares(start, pc.list_flatten(found["hit"]).to_numpy(), share, rules.buckets), found["lang"].to_pylist()
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -113,15 +113,21 @@ def split_budget(leaves: DataFrame, rules: MixingRules) -> DataFrame:
 def choose(rows: DataFrame, rules: MixingRules = MixingRules()) -> DataFrame:
     """``row_id`` and ``epoch`` of the chosen documents, with their leaf and ``tokens``.
 
-    ``rows`` has a unique ``row_id``, ``lang``, ``source`` and ``text``.  Tokens are
-    counted as words.  Null names are a name of their own.  A document without words is
-    in no epoch.  A leaf ends with the document that reaches its budget.
+    ``rows`` has a unique ``row_id``, ``lang``, ``source`` and ``text``, and usually
+    ``doc_id``.  Tokens are counted as words.  Null names are a name of their own.  A
+    document without words is in no epoch.  A leaf ends with the document that reaches
+    its budget.
+
+    The seeded orders follow from ``doc_id`` and text, so the same documents are chosen
+    however their files are split.  Rows equal in both are next to each other in an
+    order; which of them is taken first makes no difference to the mixture.
     """
     text = text_of(rows)
+    content = [text, *[rows[c].cast("long") for c in rows.columns if c == "doc_id"]]
     docs = stored(
         rows.select(
             "row_id", form_of(text).alias("domain"), _name(F.col("lang")).alias("lang"), _name(F.col("source")).alias("source"),
-            F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+")).cast("long").alias("tokens"),
+            F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+")).cast("long").alias("tokens"), F.xxhash64(*content).alias("content"),
         ).where("tokens > 0"),
         "mixture-rows",
     )
@@ -132,7 +138,7 @@ def choose(rows: DataFrame, rules: MixingRules = MixingRules()) -> DataFrame:
     read = docs.join(plan, LEVELS).withColumn("epoch", F.explode(begun))
     read = read.withColumn("left", F.col("budget") - F.col("epoch") * F.col("supply"))
     whole = read.where("left >= supply")
-    order = F.xxhash64("row_id", F.lit(rules.seed), "epoch")
+    order = F.xxhash64("content", F.lit(rules.seed), "epoch")
     cut = read.where("left < supply").withColumns({"order": order, "part": F.pmod(order, F.lit(rules.parts))})
     # Only the part in which the budget ends has to be sorted by document.
     sums = cut.groupBy(*LEVELS, "part").agg(F.sum("tokens").alias("in_part"))
@@ -149,5 +155,6 @@ def choose(rows: DataFrame, rules: MixingRules = MixingRules()) -> DataFrame:
 def mix_documents(docs: DataFrame, rules: MixingRules = MixingRules()) -> DataFrame:
     """The chosen documents, one row for each epoch in which one is read; all columns stay."""
     rows = numbered(docs)
-    picked = choose(rows.select("row_id", "document.lang", "document.source", "document.text"), rules)
+    known = ["doc_id"] if "doc_id" in docs.columns else []
+    picked = choose(rows.select("row_id", *[f"document.{c}" for c in ("lang", "source", "text", *known)]), rules)
     return rows.join(picked.select("row_id").hint("merge"), "row_id").select("document.*")

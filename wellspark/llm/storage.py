@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.session import fresh_dir
 
-_records: list[list[str]] = []
+_open = threading.local()  # each thread records its own tables
+
+
+def _records() -> list[list[str]]:
+    return vars(_open).setdefault("records", [])
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -19,7 +24,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the planner knows the table's size.
     """
     path = fresh_dir(df.sparkSession, name)
-    for record in _records:
+    for record in _records():
         record.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -29,11 +34,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def recorded() -> Iterator[list[str]]:
     """The folders of all tables that are stored inside the block."""
     record: list[str] = []
-    _records.append(record)
+    _records().append(record)
     try:
         yield record
     finally:
-        _records.remove(record)
+        _records().pop()
 
 
 def remove(spark: SparkSession, record: list[str]) -> None:
