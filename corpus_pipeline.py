@@ -7,6 +7,7 @@ then the intermediate tables of the stage before are deleted.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import wraps
 
@@ -20,16 +21,22 @@ from wellspark.llm.similar import drop_similar
 from wellspark.llm.storage import recorded, remove, stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-_tables_of_last_stage: list[str] = []
+# The tables of the last stage begun over each folder.  Every thread has its own, so pipelines
+# that run side by side leave each other's tables alone.
+_unfinished = threading.local()
+
+
+def _remove_finished(spark: SparkSession, base_dir: str) -> None:
+    remove(spark, vars(_unfinished).pop(base_dir, []))
 
 
 def _stage(work: Stage) -> Stage:
     @wraps(work)
     def begin(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-        remove(spark, _tables_of_last_stage)
+        _remove_finished(spark, base_dir)
         with recorded() as made:
             result = work(spark, docs, base_dir)
-        _tables_of_last_stage.extend(made)
+        vars(_unfinished)[base_dir] = made
         return result
 
     return begin
@@ -75,9 +82,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; returns the packed pieces."""
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet")
+    """All stages over the documents of a folder; returns the packed pieces.
+
+    Only the table of these pieces is left in the checkpoint folder.
+    """
+    docs, before = spark.read.parquet(f"{base_dir}/documents.parquet"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, base_dir), name.replace(" ", "-"))
-    remove(spark, _tables_of_last_stage)
+        result = stage(spark, docs, base_dir)
+        with recorded() as written:
+            docs = stored(result, name.replace(" ", "-"))
+        remove(spark, before)
+        before = written
+    _remove_finished(spark, base_dir)
     return docs
