@@ -209,10 +209,10 @@ def merge_datasets(pruned: DataFrame, routes: DataFrame, lineage: DataFrame) ->
     return merged.select("dataset", "keep.sheet_id", "keep.row", "copies")
 
 
-def prefer_source(datasets: DataFrame, lineage: DataFrame, preferred_file: str) -> DataFrame:
+def prefer_source(datasets: DataFrame, lineage: DataFrame, preferred_file: str | None) -> DataFrame:
     """Per dataset, the sheets of the preferred file when it has any, else all sheets."""
     tagged = datasets.join(lineage.select("sheet_id", "file_name"), "sheet_id", "left").withColumn(
-        "is_preferred", F.coalesce(F.col("file_name") == preferred_file, F.lit(False))
+        "is_preferred", F.coalesce(F.col("file_name") == F.lit(preferred_file), F.lit(False))
     )
     has = tagged.groupBy("dataset").agg(F.max(F.col("is_preferred").cast("int")).alias("has_preferred"))
     out = tagged.join(has, "dataset").filter((F.col("has_preferred") == 0) | F.col("is_preferred"))

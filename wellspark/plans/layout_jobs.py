@@ -292,16 +292,19 @@ def merge_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.merge_datasets(wb.pruned_once, wb.routes, wb.lineage)
 
 
-def latest_file(spark: SparkSession, base_dir: str) -> str | None:
-    """The file name of the most recent upload (the default preferred file)."""
-    row = uploads(spark, base_dir).orderBy(F.col("uploaded_at").desc(), F.col("upload_id").desc()).select("file_name").first()
+def main_file(spark: SparkSession, base_dir: str, recorded: DataFrame) -> str | None:
+    """The default preferred file: the earliest upload with volumes or levels."""
+    held = recorded.filter(F.col("dataset").isin("pumped", "infiltrated", "levels")).select("sheet_id")
+    with_data = sheets(spark, base_dir).join(held, "sheet_id", "left_semi").select("upload_id")
+    found = uploads(spark, base_dir).join(with_data, "upload_id", "left_semi").orderBy("uploaded_at", "upload_id")
+    row = found.select("file_name").first()
     return row[0] if row else None
 
 
 def prefer_source(spark: SparkSession, base_dir: str, preferred_file: str | None = None) -> DataFrame:
     """Each dataset from the preferred file when it has one, else from all files."""
-    preferred_file = preferred_file if preferred_file is not None else latest_file(spark, base_dir)
     wb = Workbooks(spark, base_dir)
+    preferred_file = preferred_file if preferred_file is not None else main_file(spark, base_dir, wb.recorded)
     return ingest.prefer_source(wb.recorded.select("dataset", "sheet_id"), wb.lineage, preferred_file)
 
 
