@@ -101,7 +101,8 @@ def _write_run(df: DataFrame, out_dir: str, folder: str, run_id: str) -> None:
 def _read_runs(spark: SparkSession, out_dir: str, folder: str, runs: list[dict]) -> DataFrame:
     """The rows of some runs; the schema is given, as a run without rows has no file."""
     schema = ", ".join(f"{c} {_kind(c)}" for c in _columns(folder))
-    return spark.read.schema(schema).parquet(*_paths(out_dir, folder, runs))
+    rows = spark.read.schema(schema).option("basePath", f"{out_dir}/{folder}").parquet(*_paths(out_dir, folder, runs))
+    return rows.select(*_columns(folder))
 
 
 def _tagged(dataset: str, records: DataFrame) -> DataFrame:
