@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.session import fresh_dir
-from wellspark.sources.tables import sheet_lineage
+from wellspark.sources.tables import sheet_lineage, stream_path
 from wellspark.streaming import incremental
 from wellspark.streaming import levels as level_stream
 from wellspark.streaming import pumped as pumped_stream
@@ -31,8 +31,8 @@ def stream_load_pumped(spark: SparkSession, base_dir: str, out_dir: str | None =
 def stream_level_status(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream level readings; return each well's latest reading with carried remarks."""
     out_dir = out_dir or fresh_dir(spark, "stream-levels")
-    query = level_stream.start(spark, base_dir, _lineage(spark, base_dir), out_dir, f"{out_dir}/_checkpoint",
-                               glob="level_readings.parquet")
+    query = level_stream.start(spark, stream_path(base_dir, "level_readings"), _lineage(spark, base_dir), out_dir,
+                               f"{out_dir}/_checkpoint", glob="*")
     query.awaitTermination()
     return level_stream.read_status(spark, out_dir)
 
