@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from wellspark.plans import stream_jobs
+from wellspark.plans import stream_jobs, volume_jobs
 
 # Records made up for the test.
 TABLES = {
@@ -34,6 +34,12 @@ def base(request, spark, tmp_path):
     return str(tmp_path)
 
 
+def test_pumping_stream(spark, base):
+    got = stream_jobs.stream_load_pumped(spark, base)
+    assert sorted(got.collect()) == sorted(volume_jobs.prepare_pumped(spark, base).select(*got.columns).collect())
+    assert got.count() == 2
+
+
 def test_level_stream(spark, base):
     row = stream_jobs.stream_level_status(spark, base).collect()
     assert [(r.well, r.ts, r.na_status) for r in row] == [("PB-01", dt.datetime(2024, 1, 2), "Seco")]

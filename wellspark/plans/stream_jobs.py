@@ -22,8 +22,8 @@ def stream_load_pumped(spark: SparkSession, base_dir: str, out_dir: str | None =
     checkpoint; running again with the same folder resumes where it stopped.
     """
     out_dir = out_dir or fresh_dir(spark, "stream-pumped")
-    query = pumped_stream.start(spark, base_dir, _lineage(spark, base_dir), out_dir, f"{out_dir}/_checkpoint",
-                                glob="pumping_log.parquet")
+    query = pumped_stream.start(spark, stream_path(base_dir, "pumping_log"), _lineage(spark, base_dir), out_dir,
+                                f"{out_dir}/_checkpoint", glob="*")
     query.awaitTermination()
     return pumped_stream.read_table(spark, out_dir)
 
