@@ -94,14 +94,18 @@ def connected_wells(levels: DataFrame, least_days: int = 3) -> DataFrame:
     """How the depths to water of two wells of one site move together.
 
     ``levels`` has ``sheet_id, ts, well, na``.  Wells in a common sheet are of one site;
-    their daily means are compared over all days that both have, from any sheet.
+    their daily means are compared over all days that both have, from any sheet.  A month of
+    a well is one row with a place for each day, so that far fewer rows meet per pair.
     """
     daily = levels.groupBy("well", F.to_date("ts").alias("day")).agg(F.avg("na").alias("level"))
+    on_day = [F.max(F.when(F.dayofmonth("day") == d, F.col("level"))) for d in range(1, 32)]
+    months = daily.groupBy("well", F.trunc("day", "month").alias("month")).agg(F.array(*on_day).alias("levels"))
     listed = levels.select("sheet_id", "well").distinct()
     a, b = [listed.select("sheet_id", F.col("well").alias(f"well_{side}")) for side in "ab"]
     pairs = a.join(b, "sheet_id").filter("well_a < well_b").select("well_a", "well_b").distinct()
-    of = lambda side: daily.select(F.col("well").alias(f"well_{side}"), "day", F.col("level").alias(side))
-    both = pairs.join(of("a"), "well_a").join(of("b"), ["well_b", "day"])
+    of = lambda side: months.select(F.col("well").alias(f"well_{side}"), "month", F.col("levels").alias(side))
+    met = pairs.join(of("a"), "well_a").join(of("b"), ["well_b", "month"])
+    both = met.select("well_a", "well_b", F.inline(F.arrays_zip("a", "b"))).filter("a IS NOT NULL AND b IS NOT NULL")
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     found = both.groupBy("well_a", "well_b").agg(

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from wellspark.functions.dates import epoch_micros, month_label
 from wellspark.operators import loading, volumes
 from wellspark.operators.history import StoredHistory
-from wellspark.sources.tables import read_table, sheet_lineage
+from wellspark.sources.tables import broadcast_few, read_table, sheet_lineage
 
 DATASETS = {
     "pumped": ("pumping_log", loading.PUMPED_COLS),
@@ -149,6 +149,7 @@ def append_new_uploads(spark: SparkSession, base_dir: str, out_dir: str, until=N
         return spark.createDataFrame([], "upload_id bigint, dataset string, read bigint, added bigint, duplicates bigint, quarantined bigint")
     run_id = uuid.uuid4().hex
     lineage = sheet_lineage(spark, base_dir).join(new.select("upload_id"), "upload_id", "left_semi")
+    lineage = broadcast_few(lineage, lineage)
     for dataset, (table, cols) in DATASETS.items():
         raw = read_table(spark, base_dir, table, ["sheet_id", "row", *cols]).join(lineage, "sheet_id")
         tagged = _tagged(dataset, raw).withColumns({"record_key": content_key(cols), "month": month_label("ts")})
