@@ -88,7 +88,7 @@ def note_terms(c) -> Column:
     t = trim_ws(c)
     empty = t.isNull() | t.isin("", "-")
     raw_parts = F.filter(F.split(t, NOTE_SPLIT), lambda p: trim_ws(p) != "")
-    parts = F.transform(raw_parts, lambda p: F.struct(trim_ws(p).alias("text"), fold(p).alias("key")))
+    parts = F.transform(F.when(~empty, raw_parts), lambda p: F.struct(trim_ws(p).alias("text"), fold(p).alias("key")))
 
     def phases_of(p):
         found = [F.when(p["key"].contains(stem), F.lit(label)) for stem, label in PHASE_STEMS]
@@ -104,18 +104,19 @@ def note_terms(c) -> Column:
         own = F.array(F.struct(p["text"].alias("label"), p["key"].alias("key")))
         return F.when(any_stem, found).otherwise(own)
 
-    phases = F.array_distinct(F.flatten(F.transform(parts, phases_of)))
-    statuses = _first_of_each(F.flatten(F.transform(parts, statuses_of)))
     depth_text = F.regexp_extract(fold(t), DEPTH, 1)
-    depth = F.when(depth_text != "", F.regexp_replace(depth_text, ",", ".").try_cast("double"))
+    depth = F.when(~empty & (depth_text != ""), F.regexp_replace(depth_text, ",", ".").try_cast("double"))
     no_list = F.array().cast("array<string>")
-    phases = F.when(empty, no_list).otherwise(phases)
-    statuses = F.when(empty, no_list).otherwise(statuses)
-    depth = F.when(empty, F.lit(None).cast("double")).otherwise(depth)
-    return F.struct(
-        phases.alias("phases"),
-        statuses.alias("statuses"),
-        depth.alias("depth"),
-        F.when(F.size(phases) > 0, F.array_join(phases, " | ")).alias("phase_text"),
-        F.when(F.size(statuses) > 0, F.array_join(statuses, " | ")).alias("status_text"),
-    )
+
+    def joined(terms: Column) -> Column:
+        return F.when(F.size(terms) > 0, F.array_join(terms, " | "))
+
+    # Each step is a transform of one element, which keeps its result for all that use it.
+    lists = F.transform(F.array(parts), lambda ps: F.struct(
+        F.coalesce(F.array_distinct(F.flatten(F.transform(ps, phases_of))), no_list).alias("phases"),
+        F.coalesce(_first_of_each(F.flatten(F.transform(ps, statuses_of))), no_list).alias("statuses"),
+    ))
+    return F.transform(lists, lambda n: F.struct(
+        n["phases"].alias("phases"), n["statuses"].alias("statuses"), depth.alias("depth"),
+        joined(n["phases"]).alias("phase_text"), joined(n["statuses"]).alias("status_text"),
+    ))[0]
