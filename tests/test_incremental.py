@@ -82,6 +82,16 @@ def test_the_first_copy_decides_what_becomes_of_a_record(spark, tmp_path):
         assert counts == {1: (2, 1, 0, 1), 2: (2, 1, 1, 0)}
 
 
+def test_copies_of_a_record_are_merged_before_they_move(spark):
+    may, june = dt.datetime(2024, 5, 1), dt.datetime(2024, 6, 1)
+    record = ("01/02/2024", "PB-01", "1", "2", "3")
+    copies = [(9, 4, 1, june, *record), (7, 2, 2, may, *record), (5, 3, 3, may, *record)]
+    columns = ", ".join(f"{c} string" for c in loading.PUMPED_COLS)
+    raw = spark.createDataFrame(copies, f"sheet_id long, row int, upload_id long, uploaded_at timestamp_ntz, {columns}")
+    [content] = incremental._contents(raw, loading.PUMPED_COLS, []).collect()
+    assert (content.ts, content._first.sheet_id, content._kept.sheet_id) == (dt.datetime(2024, 2, 1), 7, 5)
+
+
 def test_of_copies_with_equal_upload_times_the_smallest_sheet_stays(spark, tmp_path):
     may = dt.datetime(2024, 5, 1)
     record = ("01/02/2024", "PB-01", "1", "2", "3")

@@ -35,7 +35,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import epoch_micros, month_label
+from wellspark.functions.dates import epoch_micros, month_label, parse_date_text
 from wellspark.operators import loading, volumes
 from wellspark.operators.history import StoredHistory
 from wellspark.sources.tables import broadcast_few, read_table, sheet_lineage
@@ -92,10 +92,18 @@ def _kind(column: str) -> str:
     return "double" if column.endswith("_val") else _KINDS.get(column, "string")
 
 
-def _write_run(df: DataFrame, out_dir: str, folder: str, run_id: str) -> None:
-    """One folder per month, each with as few files as its size allows."""
-    rows = df.select(*[F.col(c).cast(_kind(c)).alias(c) for c in _columns(folder)])
-    rows.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(f"{out_dir}/{folder}/run={run_id}")
+def _write_run(by_month: DataFrame, out_dir: str, folder: str, run_id: str) -> None:
+    """One folder per month, each with as few files as its size allows (see ``_by_month``)."""
+    rows = by_month.select(*[F.col(c).cast(_kind(c)).alias(c) for c in _columns(folder)])
+    rows.write.partitionBy("month").parquet(f"{out_dir}/{folder}/run={run_id}")
+
+
+def _by_month(dated: DataFrame) -> DataFrame:
+    """Records dealt by the month of their reading.
+
+    They move as raw text: typed columns and content keys take more room and are added after.
+    """
+    return dated.withColumn("month", month_label("ts")).hint("rebalance", F.col("month"))
 
 
 def _read_runs(spark: SparkSession, out_dir: str, folder: str, runs: list[dict]) -> DataFrame:
@@ -107,11 +115,8 @@ def _read_runs(spark: SparkSession, out_dir: str, folder: str, runs: list[dict])
 
 def _tagged(dataset: str, records: DataFrame) -> DataFrame:
     """Records with the load rules' quarantine ``reason`` and what it is judged by."""
-    if dataset == "pumped":
-        return loading.pumped_columns(records)
-    if dataset == "infiltrated":
-        return loading.infiltrated_columns(records.join(loading.outlet_by_well(records), "sheet_id", "left"))
-    return loading.level_keys(records)
+    rules = {"pumped": loading.pumped_columns, "infiltrated": loading.infiltrated_columns, "levels": loading.level_keys}
+    return rules[dataset](records)
 
 
 def _typed(dataset: str, records: DataFrame) -> DataFrame:
@@ -119,6 +124,25 @@ def _typed(dataset: str, records: DataFrame) -> DataFrame:
     return loading.level_columns(records) if dataset == "levels" else records
 
 
+def _contents(records: DataFrame, cols: list[str], of_sheet: list[str]) -> DataFrame:
+    """One row per distinct content with its parsed ``ts``, its ``_first`` and its ``_kept`` copy.
+
+    Uploads are counted in their own order; of copies with equal upload times, the load
+    jobs keep the one of the smallest sheet.  ``of_sheet`` names further columns of a copy.
+    """
+    contents = records.groupBy(*cols).agg(
+        F.min(F.struct("uploaded_at", "upload_id", "sheet_id", "row", *of_sheet)).alias("_first"),
+        F.min(F.struct("uploaded_at", "sheet_id", "row", "upload_id", *of_sheet)).alias("_kept"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    # Tied to ``copies``, the date is parsed once per content, after the shuffle.
+    return contents.withColumn("ts", F.when(F.col("copies") > 0, parse_date_text("data"))).drop("copies")
+
+
+def _count(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias(name))
+
+
 def _stored_keys(spark: SparkSession, out_dir: str, dataset: str, runs: list[dict], raw: DataFrame) -> DataFrame:
     """Content keys of earlier runs that ``raw`` records can repeat: those of their months."""
     dates = loading.with_read_date(raw.select("data").distinct())
@@ -151,31 +175,33 @@ def append_new_uploads(spark: SparkSession, base_dir: str, out_dir: str, until=N
     lineage = sheet_lineage(spark, base_dir).join(new.select("upload_id"), "upload_id", "left_semi")
     lineage = broadcast_few(lineage, lineage)
     for dataset, (table, cols) in DATASETS.items():
-        raw = read_table(spark, base_dir, table, ["sheet_id", "row", *cols]).join(lineage, "sheet_id")
-        tagged = _tagged(dataset, raw).withColumns({"record_key": content_key(cols), "month": month_label("ts")})
-        # Uploads are counted in their own order; of copies with equal upload times, the
-        # load jobs keep the one of the smallest sheet.
-        order, preference = F.struct("uploaded_at", "upload_id", "sheet_id", "row"), F.struct("uploaded_at", "sheet_id", "row")
-        first = tagged.groupBy("record_key").agg(F.min(order).alias("_first"), F.min(preference).alias("_kept"))
+        raw = read_table(spark, base_dir, table, ["sheet_id", "row", *cols])
+        of_sheet = ["_by_well"] if dataset == "infiltrated" else []
+        copies = lineage
+        if of_sheet:
+            copies = broadcast_few(lineage.join(loading.outlet_by_well(raw), "sheet_id", "left"), lineage)
+        records = raw.join(copies, "sheet_id")
+        # Only one row per content is shuffled and kept, not every copy.
+        contents = _contents(records, cols, of_sheet)
         if runs:
-            first = first.join(_stored_keys(spark, out_dir, dataset, runs, raw), "record_key", "left_anti")
-        tagged = tagged.join(first, "record_key", "left")
-        valid, new_content = F.col("reason").isNull(), F.coalesce(F.col("_first") == order, F.lit(False))
-        stays = valid & F.coalesce(F.col("_kept") == preference, F.lit(False))
-        tagged = tagged.withColumns({"_added": valid & new_content, "_stays": stays}).persist()
-        _write_run(_typed(dataset, tagged.filter("_stays")), out_dir, dataset, run_id)
-        _write_run(tagged.filter(~valid), out_dir, f"{dataset}_quarantine", run_id)
+            stored = _stored_keys(spark, out_dir, dataset, runs, raw.join(lineage, "sheet_id", "left_semi"))
+            contents = contents.withColumn("record_key", content_key(cols)).join(stored, "record_key", "left_anti").drop("record_key")
+        contents = contents.persist()
+        kept = contents.select("_kept.*", *cols, "ts").join(lineage.select("sheet_id", "file_name", "sheet_name"), "sheet_id")
+        typed = _typed(dataset, _tagged(dataset, _by_month(kept)).filter("reason IS NULL"))
+        _write_run(typed.withColumn("record_key", content_key(cols)), out_dir, dataset, run_id)
+        added = _count(_tagged(dataset, contents.select("_first.*", *cols, "ts")).filter("reason IS NULL"), "added")
+        aside = _by_month(_tagged(dataset, records).filter("reason IS NOT NULL"))
+        _write_run(aside.withColumn("record_key", content_key(cols)), out_dir, f"{dataset}_quarantine", run_id)
+        written = [{"run_id": run_id}]
         if dataset in VOLUME_KEYS:
-            sums = volumes.monthly_volumes(tagged.filter("_stays"), VOLUME_KEYS[dataset])
+            sums = volumes.monthly_volumes(_read_runs(spark, out_dir, dataset, written), VOLUME_KEYS[dataset])
             sums.write.parquet(f"{out_dir}/{dataset}_months/run={run_id}")
-        stats = tagged.groupBy("upload_id").agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count_if("_added").alias("added"),
-            F.count_if(valid & ~F.col("_added")).alias("duplicates"),
-            F.count_if(~valid).alias("quarantined"),
-        )
+        quarantined = _count(_read_runs(spark, out_dir, f"{dataset}_quarantine", written), "quarantined")
+        stats = _count(records, "read").join(added, "upload_id", "left").join(quarantined, "upload_id", "left")
+        stats = stats.fillna(0, ["added", "quarantined"]).withColumn("duplicates", F.expr("read - added - quarantined"))
         stats.write.mode("overwrite").parquet(f"{out_dir}/_stats/run={run_id}/dataset={dataset}")
-        tagged.unpersist()
+        contents.unpersist()
     marker = spark.createDataFrame([(run_id, bound["micros"], bound["upload_id"])], MARKER)
     marker.coalesce(1).write.mode("overwrite").json(f"{out_dir}/_commits/run={run_id}")
     new.unpersist()
