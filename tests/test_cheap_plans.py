@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from wellspark.functions.dates import parse_date_text
+from wellspark.operators import loading
+from wellspark.plans import inputs, level_jobs
 from wellspark.sources.tables import broadcast_few
 
 
@@ -28,3 +30,43 @@ def test_records_are_not_shuffled_by_sheet(spark):
         assert "BroadcastHashJoin" in _plan(joined) and joined.count() == 100
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _folder(spark, path, pumped=(), levels=()) -> str:
+    """Upload tables with one sheet that holds these records."""
+    at = dt.datetime(2024, 6, 1)
+    tables = {
+        "uploads": ([(1, "a.xlsx", at, 1)], "upload_id long, file_name string, uploaded_at timestamp_ntz, size_bytes long"),
+        "sheets": ([(1, 1, 0, "S", False)],
+                   "sheet_id long, upload_id long, sheet_idx int, sheet_name string, has_charts boolean"),
+    }
+    for name, rows, cols in (("pumping_log", pumped, loading.PUMPED_COLS), ("level_readings", levels, loading.LEVEL_COLS)):
+        records = [(1, i, *r) for i, r in enumerate(rows)]
+        tables[name] = (records, "sheet_id long, row int, " + ", ".join(f"{c} string" for c in cols))
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+def test_a_date_is_parsed_once_though_records_are_chosen_by_it(spark, tmp_path):
+    base = _folder(spark, tmp_path, pumped=[("1/2/2024", "PB-01", None, None, "3"), ("?", "PB-01", None, None, "4")])
+    volumes = inputs.pumped(spark, base).select("ts", "well", "volume")
+    assert [r.volume for r in volumes.collect()] == [3.0]
+    optimized = _plan(volumes).split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("$3-$2-$1$4") == 1
+
+
+def test_level_records_are_typed_once_before_remarks_are_carried(spark, tmp_path):
+    levels = [("1/2/2024", "PM-07", "seco", None, None, None, None), ("8/2/2024", "PM-07", None, None, None, None, None)]
+    base = _folder(spark, tmp_path, levels=levels)
+    for job in (level_jobs.carry_status_forward, level_jobs.level_daily):
+        carried = job(spark, base)
+        assert [r.na_status for r in carried.collect()] == ["Seco", "Seco"]
+        assert "level_readings" not in _plan(carried)
+
+
+def test_depths_need_no_remarks(spark, tmp_path):
+    levels = [("1/2/2024", "PM-07", "3,5", None, None, None, "odor"), ("8/2/2024", "PM-07", "seco", "2,5", None, None, None)]
+    depths = inputs.level_depths(spark, _folder(spark, tmp_path, levels=levels))
+    assert sorted((r.na_val or 0.0, r.no_val or 0.0) for r in depths.collect()) == [(0.0, 2.5), (3.5, 0.0)]
+    assert "Window" not in _plan(depths) and "oleos" not in _plan(depths).split("== Optimized Logical Plan ==")[1]

@@ -116,7 +116,12 @@ def note_terms(c) -> Column:
         F.coalesce(F.array_distinct(F.flatten(F.transform(ps, phases_of))), no_list).alias("phases"),
         F.coalesce(_first_of_each(F.flatten(F.transform(ps, statuses_of))), no_list).alias("statuses"),
     ))
-    return F.transform(lists, lambda n: F.struct(
+    terms = F.transform(lists, lambda n: F.struct(
         n["phases"].alias("phases"), n["statuses"].alias("statuses"), depth.alias("depth"),
         joined(n["phases"]).alias("phase_text"), joined(n["statuses"]).alias("status_text"),
     ))[0]
+    # Most notes are blank: those skip the lists.
+    no_text = F.lit(None).cast("string")
+    blank = F.struct(no_list.alias("phases"), no_list.alias("statuses"), F.lit(None).cast("double").alias("depth"),
+                     no_text.alias("phase_text"), no_text.alias("status_text"))
+    return F.when(empty, blank).otherwise(terms)

@@ -27,12 +27,16 @@ def _first_non_null(c: str, order: Column) -> Column:
 
 
 def level_daily(levels: DataFrame) -> DataFrame:
-    """Per (ts, well): mean depths, first non-null remarks, phase, dry depth, base level."""
+    """Per (ts, well): mean depths, first non-null remarks, phase, dry depth, base level.
+
+    Of ``levels`` without remarks (``ts``, ``well`` and the depths alone), the depths.
+    """
+    depths = [F.avg(f"{m}_val").alias(m) for m in ("na", "no", "fl")]
+    if "na_status" not in levels.columns:
+        return levels.groupBy("ts", "well").agg(*depths).withColumn("base_level", F.coalesce("no", "na"))
     order = F.struct("sheet_id", "row")
     daily = levels.groupBy("ts", "well").agg(
-        F.avg("na_val").alias("na"),
-        F.avg("no_val").alias("no"),
-        F.avg("fl_val").alias("fl"),
+        *depths,
         *[_first_non_null(c, order) for c in ("na_status", "no_status", "fl_status", "fl_phase", "obs_status", "dry_depth")],
     )
     return daily.withColumn(

@@ -63,9 +63,14 @@ def daily_once(spark: SparkSession, base_dir: str) -> DataFrame:
     return inputs.once(level_daily(spark, base_dir))
 
 
+def depths_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The depths of ``level_daily`` for views that read them several times."""
+    return inputs.once(lv.level_daily(inputs.level_depths(spark, base_dir)))
+
+
 def well_series(spark: SparkSession, base_dir: str, wells=None) -> DataFrame:
     """Pumped volume beside level series for the chosen wells (default all)."""
-    return lv.well_series(inputs.pumped(spark, base_dir), daily_once(spark, base_dir), wells)
+    return lv.well_series(inputs.pumped(spark, base_dir), depths_once(spark, base_dir), wells)
 
 
 def pumping_between_levels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def well_catalog(spark: SparkSession, base_dir: str, prefix: str | None = None) -> DataFrame:
     """Distinct real wells of the pumped and level tables."""
-    return ov.well_catalog(inputs.pumped(spark, base_dir), inputs.levels(spark, base_dir), prefix)
+    return ov.well_catalog(inputs.pumped(spark, base_dir), inputs.level_depths(spark, base_dir), prefix)
 
 
 def dimension_values(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def cumulative_balance(spark: SparkSession, base_dir: str, period="1m", loaded:
 
 def level_vs_infiltration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean depth to water beside total infiltrated volume per reading time."""
-    return volumes.level_vs_infiltration(inputs.levels(spark, base_dir), inputs.infiltrated(spark, base_dir))
+    return volumes.level_vs_infiltration(inputs.level_depths(spark, base_dir), inputs.infiltrated(spark, base_dir))
 
 
 def pumped_report_wide(spark: SparkSession, base_dir: str, wells: list[str] | None = None, period="1m") -> DataFrame:

@@ -47,9 +47,6 @@ DATASETS = {
 }
 # The watermark is kept in microseconds since 1970: text formats cut times to milliseconds.
 MARKER = "run_id string, last_uploaded_micros bigint, last_upload_id bigint"
-# A level record before remarks are carried along its well.
-LEVEL_RECORD = ["sheet_id", "row", "ts", "well", "na_val", "na_remark", "no_val", "no_remark", "fl_val", "fl_remark",
-                "obs_phase", "obs_status", "dry_depth"]
 # What a row of a volume dataset belongs to.
 VOLUME_KEYS = {"pumped": "well", "infiltrated": "outlet"}
 _KINDS = {"sheet_id": "bigint", "row": "int", "upload_id": "bigint", "ts": "timestamp_ntz", "volume": "double", "dry_depth": "double"}
@@ -84,7 +81,7 @@ def _columns(folder: str) -> list[str]:
     dataset = folder.removesuffix("_quarantine")
     if folder != dataset:
         return ["sheet_id", "row", "upload_id", "reason", *DATASETS[dataset][1], "record_key", "month"]
-    out = {"pumped": loading.PUMPED_OUT, "infiltrated": loading.INFILTRATED_OUT, "levels": LEVEL_RECORD}[dataset]
+    out = {"pumped": loading.PUMPED_OUT, "infiltrated": loading.INFILTRATED_OUT, "levels": loading.LEVEL_RECORD}[dataset]
     return [*out, "record_key", "month"]
 
 
