@@ -20,7 +20,7 @@ def load_levels(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 def carry_status_forward(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each kept reading's remark per measure, carried from earlier readings when blank."""
-    return inputs.levels(spark, base_dir).select("sheet_id", "row", "na_status", "no_status", "fl_status")
+    return inputs.level_remarks(spark, base_dir).select("sheet_id", "row", "na_status", "no_status", "fl_status")
 
 
 def derive_free_phase(spark: SparkSession, base_dir: str) -> DataFrame:
