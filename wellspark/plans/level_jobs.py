@@ -75,7 +75,7 @@ def well_series(spark: SparkSession, base_dir: str, wells=None) -> DataFrame:
 
 def pumping_between_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per well and depth reading, the previous reading and the volume pumped in between."""
-    return drawdown.pumping_between_levels(daily_once(spark, base_dir), inputs.pumped_volumes(spark, base_dir))
+    return drawdown.pumping_between_levels(depths_once(spark, base_dir), inputs.pumped_volumes(spark, base_dir))
 
 
 def prepare_levels(spark: SparkSession, base_dir: str) -> DataFrame:
