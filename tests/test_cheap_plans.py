@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from wellspark.functions.dates import parse_date_text
+from wellspark.functions.text import trim_ws
 from wellspark.operators import loading
 from wellspark.plans import inputs, level_jobs
 from wellspark.sources.tables import broadcast_few
@@ -70,3 +71,10 @@ def test_depths_need_no_remarks(spark, tmp_path):
     depths = inputs.level_depths(spark, _folder(spark, tmp_path, levels=levels))
     assert sorted((r.na_val or 0.0, r.no_val or 0.0) for r in depths.collect()) == [(0.0, 2.5), (3.5, 0.0)]
     assert "Window" not in _plan(depths) and "oleos" not in _plan(depths).split("== Optimized Logical Plan ==")[1]
+
+
+def test_text_without_white_space_at_its_ends_is_not_trimmed(spark):
+    texts = ["PB-01", " PB-01\t", "\u00a0água ", "x\u3000", " ", "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "c string").select(trim_ws("c").alias("t"))
+    assert [r.t for r in got.collect()] == ["PB-01", "PB-01", "água", "x", "", "", None]
+    assert "ELSE btrim(" in _plan(got)

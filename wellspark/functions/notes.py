@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wellspark.functions.numbers import grouped_number
+from wellspark.functions.numbers import grouped_number_of
 from wellspark.functions.text import fold, memoized_by_name, trim_ws
 
 NOT_MEASURED = "Não medido"
@@ -46,7 +46,7 @@ def phase_of(c) -> Column:
 
 def reading_value_of(t: Column) -> Column:
     """The numeric depth of an already trimmed reading, or null."""
-    return F.when(t.isin("", "-"), F.lit(None)).otherwise(grouped_number(t))
+    return F.when(t.isin("", "-"), F.lit(None)).otherwise(grouped_number_of(t))
 
 
 def reading_status_of(t: Column, f: Column, value: Column) -> Column:
@@ -67,7 +67,7 @@ def reading_value(c) -> Column:
 def reading_status(c) -> Column:
     """The remark of a raw reading: not measured, a phase, dry, or the trimmed text."""
     t = trim_ws(c)
-    return reading_status_of(t, fold(c), grouped_number(t))
+    return reading_status_of(t, fold(c), grouped_number_of(t))
 
 
 def _first_of_each(terms: Column) -> Column:
@@ -78,50 +78,61 @@ def _first_of_each(terms: Column) -> Column:
     )
 
 
+def _labels(key: Column, stems) -> Column:
+    """The labels of the stems that a folded text contains, in the order of ``stems``."""
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(key.contains(stem), F.array(F.lit(label))).otherwise(none) for stem, label in stems])
+
+
+def _statuses(text: Column, key: Column) -> Column:
+    """The statuses of one remark: those of its stems, or its own text if it has no stem at all."""
+    any_stem = None
+    for stem, _ in PHASE_STEMS + STATUS_STEMS:
+        any_stem = key.contains(stem) if any_stem is None else any_stem | key.contains(stem)
+    return F.when(any_stem, _labels(key, STATUS_STEMS)).otherwise(F.array(text))
+
+
+def _several_remarks(t: Column) -> Column:
+    """``struct(phases, statuses)`` of a note that joins remarks; each term is kept once."""
+    raw_parts = F.filter(F.split(t, NOTE_SPLIT), lambda p: trim_ws(p) != "")
+    parts = F.transform(raw_parts, lambda p: F.struct(trim_ws(p).alias("text"), fold(p).alias("key")))
+
+    def keyed(p):
+        return F.transform(_statuses(p["text"], p["key"]), lambda s: F.struct(s.alias("label"), fold(s).alias("key")))
+
+    return F.transform(F.array(parts), lambda ps: F.struct(
+        F.array_distinct(F.flatten(F.transform(ps, lambda p: _labels(p["key"], PHASE_STEMS)))).alias("phases"),
+        F.transform(F.array(F.flatten(F.transform(ps, keyed))), _first_of_each)[0].alias("statuses"),
+    ))[0]
+
+
 @memoized_by_name
 def note_terms(c) -> Column:
     """``struct(phases, statuses, depth, phase_text, status_text)`` of a note.
 
-    Each part is folded once; phases and statuses are read from the folded
-    parts, and a part without any stem keeps its own trimmed text.
+    A part without any stem keeps its own trimmed text.  Most notes are blank or a single
+    remark, which needs no lists of parts.
     """
     t = trim_ws(c)
     empty = t.isNull() | t.isin("", "-")
-    raw_parts = F.filter(F.split(t, NOTE_SPLIT), lambda p: trim_ws(p) != "")
-    parts = F.transform(F.when(~empty, raw_parts), lambda p: F.struct(trim_ws(p).alias("text"), fold(p).alias("key")))
-
-    def phases_of(p):
-        found = [F.when(p["key"].contains(stem), F.lit(label)) for stem, label in PHASE_STEMS]
-        return F.filter(F.array(*found), lambda x: x.isNotNull())
-
-    def statuses_of(p):
-        found = F.filter(
-            F.array(*[F.when(p["key"].contains(stem), F.struct(F.lit(label).alias("label"), F.lit(label.lower()).alias("key")))
-                      for stem, label in STATUS_STEMS]),
-            lambda x: x.isNotNull(),
-        )
-        any_stem = F.exists(F.array(*[F.lit(stem) for stem, _ in PHASE_STEMS + STATUS_STEMS]), lambda stem: p["key"].contains(stem))
-        own = F.array(F.struct(p["text"].alias("label"), p["key"].alias("key")))
-        return F.when(any_stem, found).otherwise(own)
-
-    depth_text = F.regexp_extract(fold(t), DEPTH, 1)
-    depth = F.when(~empty & (depth_text != ""), F.regexp_replace(depth_text, ",", ".").try_cast("double"))
-    no_list = F.array().cast("array<string>")
 
     def joined(terms: Column) -> Column:
         return F.when(F.size(terms) > 0, F.array_join(terms, " | "))
 
+    def lists(n: Column) -> Column:
+        single = F.struct(_labels(n["key"], PHASE_STEMS).alias("phases"), _statuses(n["text"], n["key"]).alias("statuses"))
+        return F.struct(
+            F.when(n["text"].rlike(NOTE_SPLIT), _several_remarks(n["text"])).otherwise(single).alias("terms"),
+            F.when(n["key"].contains("prof"), F.regexp_extract(n["key"], DEPTH, 1)).alias("depth"),
+        )
+
     # Each step is a transform of one element, which keeps its result for all that use it.
-    lists = F.transform(F.array(parts), lambda ps: F.struct(
-        F.coalesce(F.array_distinct(F.flatten(F.transform(ps, phases_of))), no_list).alias("phases"),
-        F.coalesce(_first_of_each(F.flatten(F.transform(ps, statuses_of))), no_list).alias("statuses"),
-    ))
-    terms = F.transform(lists, lambda n: F.struct(
-        n["phases"].alias("phases"), n["statuses"].alias("statuses"), depth.alias("depth"),
-        joined(n["phases"]).alias("phase_text"), joined(n["statuses"]).alias("status_text"),
+    read = F.transform(F.transform(F.array(F.struct(t.alias("text"), fold(c).alias("key"))), lists), lambda n: F.struct(
+        n["terms"]["phases"].alias("phases"), n["terms"]["statuses"].alias("statuses"),
+        F.when(n["depth"] != "", F.regexp_replace(n["depth"], ",", ".").try_cast("double")).alias("depth"),
+        joined(n["terms"]["phases"]).alias("phase_text"), joined(n["terms"]["statuses"]).alias("status_text"),
     ))[0]
-    # Most notes are blank: those skip the lists.
-    no_text = F.lit(None).cast("string")
+    no_list, no_text = F.array().cast("array<string>"), F.lit(None).cast("string")
     blank = F.struct(no_list.alias("phases"), no_list.alias("statuses"), F.lit(None).cast("double").alias("depth"),
                      no_text.alias("phase_text"), no_text.alias("status_text"))
-    return F.when(empty, blank).otherwise(terms)
+    return F.when(empty, blank).otherwise(read)
