@@ -7,7 +7,7 @@ import datetime as dt
 from wellspark.functions.dates import parse_date_text
 from wellspark.functions.text import trim_ws
 from wellspark.operators import loading
-from wellspark.plans import inputs, level_jobs
+from wellspark.plans import inputs, level_jobs, overview_jobs
 from wellspark.sources.tables import broadcast_few
 
 
@@ -33,7 +33,7 @@ def test_records_are_not_shuffled_by_sheet(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def _folder(spark, path, pumped=(), levels=()) -> str:
+def _folder(spark, path, pumped=(), levels=(), field=()) -> str:
     """Upload tables with one sheet that holds these records."""
     at = dt.datetime(2024, 6, 1)
     tables = {
@@ -41,7 +41,9 @@ def _folder(spark, path, pumped=(), levels=()) -> str:
         "sheets": ([(1, 1, 0, "S", False)],
                    "sheet_id long, upload_id long, sheet_idx int, sheet_name string, has_charts boolean"),
     }
-    for name, rows, cols in (("pumping_log", pumped, loading.PUMPED_COLS), ("level_readings", levels, loading.LEVEL_COLS)):
+    for name, rows, cols in (("pumping_log", pumped, loading.PUMPED_COLS), ("level_readings", levels, loading.LEVEL_COLS),
+                             ("field_readings", field, loading.FIELD_COLS), ("infiltration_log", (), loading.INFILTRATED_COLS),
+                             ("lab_results", (), loading.LAB_COLS)):
         records = [(1, i, *r) for i, r in enumerate(rows)]
         tables[name] = (records, "sheet_id long, row int, " + ", ".join(f"{c} string" for c in cols))
     for name, (rows, schema) in tables.items():
@@ -78,3 +80,12 @@ def test_text_without_white_space_at_its_ends_is_not_trimmed(spark):
     got = spark.createDataFrame([(t,) for t in texts], "c string").select(trim_ws("c").alias("t"))
     assert [r.t for r in got.collect()] == ["PB-01", "PB-01", "água", "x", "", "", None]
     assert "ELSE btrim(" in _plan(got)
+
+
+def test_ranking_values_does_not_load_the_records_again(spark, tmp_path):
+    base = _folder(spark, tmp_path, pumped=[("1/2/2024", "PB-02", None, None, "3"), ("1/2/2024", "PB-01", None, None, "3")],
+                   field=[("1/2/2024", None, "media", "pH", "7")])
+    values = overview_jobs.dimension_values(spark, base)
+    assert sorted((r.dimension, r.value, r["rank"]) for r in values.collect()) == [
+        ("point", "MEDIA", 1), ("well", "PB-01", 1), ("well", "PB-02", 2)]
+    assert "pumping_log" not in _plan(values) and "field_readings" not in _plan(values)

@@ -49,11 +49,14 @@ def well_catalog(spark: SparkSession, base_dir: str, prefix: str | None = None)
 
 
 def dimension_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sorted values of every selectable dimension with the default selection marked."""
-    pumped = inputs.pumped(spark, base_dir)
-    infiltrated = inputs.infiltrated(spark, base_dir)
-    field = inputs.field(spark, base_dir)
-    lab = inputs.lab(spark, base_dir)
+    """Sorted values of every selectable dimension with the default selection marked.
+
+    The distinct values are kept, since ranking reads them twice and the records are many.
+    """
+    pumped = inputs.once(inputs.pumped(spark, base_dir).select("well").distinct())
+    infiltrated = inputs.once(inputs.infiltrated(spark, base_dir).select("outlet").distinct())
+    field = inputs.once(inputs.field(spark, base_dir, ["point"]).distinct())
+    lab = inputs.once(inputs.lab(spark, base_dir, ["parameter", "sample_id"]).distinct())
     return ov.dimension_values({
         "well": (pumped.filter(fold("well") != ACUMULADO).select("well"), 12),
         "outlet": (infiltrated.filter(fold("outlet") != ACUMULADO).select("outlet"), 12),
