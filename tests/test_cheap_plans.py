@@ -7,7 +7,7 @@ import datetime as dt
 from wellspark.functions.dates import parse_date_text
 from wellspark.functions.text import trim_ws
 from wellspark.operators import loading
-from wellspark.plans import inputs, level_jobs, overview_jobs
+from wellspark.plans import chemistry_jobs, inputs, level_jobs, overview_jobs
 from wellspark.sources.tables import broadcast_few
 
 
@@ -89,3 +89,11 @@ def test_ranking_values_does_not_load_the_records_again(spark, tmp_path):
     assert sorted((r.dimension, r.value, r["rank"]) for r in values.collect()) == [
         ("point", "MEDIA", 1), ("well", "PB-01", 1), ("well", "PB-02", 2)]
     assert "pumping_log" not in _plan(values) and "field_readings" not in _plan(values)
+
+
+def test_overlaying_the_plant_mean_loads_the_series_once(spark, tmp_path):
+    base = _folder(spark, tmp_path, pumped=[("1/2/2024", "PB-01", None, None, "3")],
+                   field=[("1/2/2024", None, "entrada", "pH", "7"), ("2/2/2024", None, "entrada", "pH", "8")])
+    overlay = chemistry_jobs.overlay_insitu_general(spark, base)
+    assert sorted((r.well or "", r.pumped or 0.0, r.general_mean) for r in overlay.collect()) == [("", 0.0, 8.0), ("PB-01", 3.0, 7.0)]
+    assert "pumping_log" not in _plan(overlay)
