@@ -8,7 +8,8 @@ from wellspark.functions.dates import parse_date_text
 from wellspark.functions.text import trim_ws
 from wellspark.operators import loading
 from wellspark.plans import chemistry_jobs, inputs, level_jobs, overview_jobs
-from wellspark.sources.tables import broadcast_few
+from wellspark.session import METHOD_LIMIT
+from wellspark.sources.tables import broadcast_few, spread
 
 
 def _plan(df) -> str:
@@ -97,3 +98,15 @@ def test_overlaying_the_plant_mean_loads_the_series_once(spark, tmp_path):
     overlay = chemistry_jobs.overlay_insitu_general(spark, base)
     assert sorted((r.well or "", r.pumped or 0.0, r.general_mean) for r in overlay.collect()) == [("", 0.0, 8.0), ("PB-01", 3.0, 7.0)]
     assert "pumping_log" not in _plan(overlay)
+
+
+def test_typing_runs_as_compiled_code(spark):
+    spark.conf.unset(METHOD_LIMIT)
+    try:
+        spread(spark.range(3))
+        assert spark.conf.get(METHOD_LIMIT) == "8000"
+        spark.conf.set(METHOD_LIMIT, "20000")
+        spread(spark.range(3))
+        assert spark.conf.get(METHOD_LIMIT) == "20000"
+    finally:
+        spark.conf.unset(METHOD_LIMIT)
