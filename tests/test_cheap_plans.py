@@ -110,3 +110,13 @@ def test_typing_runs_as_compiled_code(spark):
         assert spark.conf.get(METHOD_LIMIT) == "20000"
     finally:
         spark.conf.unset(METHOD_LIMIT)
+
+
+def test_a_meter_number_is_read_once(spark):
+    rows = [("1/2/2024", "PB-01", "1,5", "nm", "3"), ("1/2/2024", "PB-01", "", "7", None)]
+    schema = ", ".join(f"{c} string" for c in loading.PUMPED_COLS)
+    typed = loading.pumped_columns(spark.createDataFrame(rows, schema))
+    meters = typed.select("meter_am_val", "meter_am_status", "meter_pm_val", "meter_pm_status")
+    assert [tuple(r) for r in meters.collect()] == [(1.5, None, None, "nm"), (None, "Não medido", 7.0, None)]
+    optimized = _plan(meters).split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("RLIKE") == 4  # both shapes of a number, for each meter
