@@ -120,3 +120,10 @@ def test_a_meter_number_is_read_once(spark):
     assert [tuple(r) for r in meters.collect()] == [(1.5, None, None, "nm"), (None, "Não medido", 7.0, None)]
     optimized = _plan(meters).split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("RLIKE") == 4  # both shapes of a number, for each meter
+
+
+def test_the_drilldown_types_probe_readings_once(spark, tmp_path):
+    base = _folder(spark, tmp_path, pumped=[("1/2/2024", "PB-01", None, None, "3")], field=[("1/2/2024", None, "PB-01", "pH", "7")])
+    view = chemistry_jobs.well_drilldown(spark, base)
+    assert [(r.well, r.pumped, r.insitu_mean, r.general_mean) for r in view.collect()] == [("PB-01", 3.0, 7.0, None)]
+    assert "leitura" not in _plan(view).split("== Physical Plan ==")[1]
