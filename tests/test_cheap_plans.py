@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from wellspark.functions.dates import parse_date_text
 from wellspark.functions.text import trim_ws
 from wellspark.operators import loading
+from wellspark.operators.volumes import monthly_volumes
 from wellspark.plans import chemistry_jobs, inputs, level_jobs, overview_jobs
 from wellspark.session import METHOD_LIMIT
 from wellspark.sources.tables import broadcast_few, spread
@@ -127,3 +130,11 @@ def test_the_drilldown_types_probe_readings_once(spark, tmp_path):
     view = chemistry_jobs.well_drilldown(spark, base)
     assert [(r.well, r.pumped, r.insitu_mean, r.general_mean) for r in view.collect()] == [("PB-01", 3.0, 7.0, None)]
     assert "leitura" not in _plan(view).split("== Physical Plan ==")[1]
+
+
+def test_months_are_labelled_after_they_are_summed(spark):
+    readings = spark.createDataFrame([("2024-01-31 23:00:00", "A", 1.5), ("2024-01-01 00:00:00", "A", 2.0)],
+                                     "ts string, well string, volume double")
+    sums = monthly_volumes(readings.withColumn("ts", F.col("ts").cast("timestamp_ntz")))
+    assert [(r.month, r.volume, r.readings) for r in sums.collect()] == [("2024-01", 3.5, 2)]
+    assert "date_format(cast(ts" not in _plan(sums)

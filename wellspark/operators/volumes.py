@@ -58,11 +58,13 @@ def monthly_volumes(df: DataFrame, key: str = "well") -> DataFrame:
     """Per month and key: ``volume``, its ``readings``, and the first and last reading time.
 
     ``volume`` is 0 if no reading has one.  The pseudo-well of reported totals is a key too.
+    Readings are grouped by the first day of their month, and only the sums get its label.
     """
-    return df.groupBy(month_label("ts").alias("month"), key).agg(
+    sums = df.groupBy(F.trunc("ts", "month").alias("_first_day"), key).agg(
         F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"), F.count(F.lit(1)).cast("bigint").alias("readings"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
     )
+    return add_months(sums.withColumn("month", month_label("_first_day")), key)
 
 
 def add_months(sums: DataFrame, key: str = "well") -> DataFrame:
